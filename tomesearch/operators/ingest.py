@@ -174,8 +174,13 @@ def failure_reason(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataF
     return last
 
 
-def ledger_lines_for(decisions: DataFrame, work: DataFrame, attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
-    """New ledger rows of a run: one per decision and one per distinct invalid line."""
+def ledger_lines_for(decisions: DataFrame, work: DataFrame, attempts: DataFrame, retries: int = DEFAULT_RETRIES,
+                     ledger: DataFrame | None = None) -> DataFrame:
+    """New ledger rows of a run: one per decision and one per distinct invalid line.
+
+    Invalid lines already in the given ledger are not listed again, so a rerun
+    adds nothing.
+    """
     reasons = failure_reason(attempts.join(decisions.filter(F.col("status") == "failed").select("book_id"), "book_id", "left_semi"), retries)
     d = decisions.select("book_id", "status").join(reasons, "book_id", "left")
     outcome = d.select(
@@ -183,7 +188,10 @@ def ledger_lines_for(decisions: DataFrame, work: DataFrame, attempts: DataFrame,
         "status",
         F.when(F.col("status") == "failed", F.coalesce("reason", F.lit("no attempt"))).alias("reason"),
     )
-    bad = invalid_lines(work).select("raw_id", F.lit("failed").alias("status"), F.lit(INVALID_REASON).alias("reason"))
+    bad = invalid_lines(work)
+    if ledger is not None:
+        bad = bad.join(done_ids(ledger), "raw_id", "left_anti")
+    bad = bad.select("raw_id", F.lit("failed").alias("status"), F.lit(INVALID_REASON).alias("reason"))
     return outcome.unionByName(bad)
 
 

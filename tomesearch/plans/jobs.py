@@ -33,8 +33,8 @@ class IndexBuild:
 def index_rebuild(spark: SparkSession, lake_files: DataFrame, out_root: str, layout: str = "json") -> IndexBuild:
     """Read all lake bodies, count terms per book and replace the stored index and indexed-id list.
 
-    The postings are computed once and written from a checkpointed copy, so the
-    index, the indexed ids and the stats do not rescan the lake.
+    The id list and the file count read only the lake paths (the content
+    column is pruned), and the vocabulary stats read the written index back.
     """
     bodies = scan_bodies(lake_files)
     postings = ix.term_frequencies(bodies)
@@ -115,7 +115,7 @@ def ingest_run(spark: SparkSession, work: DataFrame, ledger_root: str, attempts:
     decided = spark.read.parquet(staged)
     downloads = decided.filter(F.col("status") == "downloaded")
     lake_store.append_lake(downloads, lake_root, run_id())
-    lines = ig.ledger_lines_for(decided, work, attempts, retries)
+    lines = ig.ledger_lines_for(decided, work, attempts, retries, ledger)
     ledger_store.append_ledger(lines, ledger_root)
     return IngestRun(decided, lake_store.read_lake(spark, lake_root), ledger_store.read_ledger(spark, ledger_root))
 
