@@ -41,7 +41,18 @@ def parse_queries(log: DataFrame, mode: str | None = None) -> DataFrame:
         *[c for c in ("q", "op", "author", "lang", "asked_at") if c in log.columns],
     )
     sig = F.concat_ws("|", F.col("mode"), F.array_join(F.sort_array("words"), " "))
-    return parsed.withColumn("qkey", F.when(~F.col("blank"), sig))
+    keyed = parsed.withColumn("qkey", F.when(~F.col("blank"), sig))
+    return keyed.withColumns(signature_ids(F.col("qkey")))
+
+
+def signature_ids(text: Column) -> dict[str, Column]:
+    """Two independent 64-bit hashes of a signature text.
+
+    Search shuffles these fixed-width ids instead of the text, which can hold
+    dozens of words; 128 bits make a collision between distinct signatures
+    vanishingly unlikely at any realistic number of queries.
+    """
+    return {"sig1": F.xxhash64(text), "sig2": F.xxhash64(F.lit("\u0001"), text)}
 
 
 def normalized_query(words: Column) -> Column:
@@ -49,16 +60,16 @@ def normalized_query(words: Column) -> Column:
     return F.array_join(words, " ")
 
 
-def _exploded_terms(parsed: DataFrame, key: str) -> DataFrame:
+def _exploded_terms(parsed: DataFrame, keys: list[str]) -> DataFrame:
     distinct_words = F.array_distinct("words")
     return parsed.select(
-        key,
+        *keys,
         "mode",
         F.size(distinct_words).cast("long").alias("n_terms"),
         "words",
         F.explode(distinct_words).alias("term"),
     ).select(
-        key,
+        *keys,
         "mode",
         "n_terms",
         "term",
@@ -69,7 +80,7 @@ def _exploded_terms(parsed: DataFrame, key: str) -> DataFrame:
 def query_terms(log: DataFrame) -> DataFrame:
     """One row per (query_id, term) with weight, mode and n_terms; blank queries give one error row."""
     parsed = parse_queries(log)
-    ok = _exploded_terms(parsed.filter(~F.col("blank")), "query_id")
+    ok = _exploded_terms(parsed.filter(~F.col("blank")), ["query_id"])
     errors = parsed.filter(F.col("blank")).select(
         "query_id",
         F.lit(None).cast("string").alias("term"),
@@ -80,31 +91,57 @@ def query_terms(log: DataFrame) -> DataFrame:
     return ok.select("query_id", "term", "weight", "mode", "n_terms").unionByName(errors)
 
 
+SIG = ["sig1", "sig2"]
+
+
 def signature_terms(parsed: DataFrame) -> DataFrame:
-    """Distinct (qkey, mode, n_terms, term, weight) over the non-blank queries."""
-    sigs = parsed.filter(~F.col("blank")).select("qkey", "mode", "words").dropDuplicates(["qkey"])
-    return _exploded_terms(sigs, "qkey")
+    """Distinct (sig1, sig2, mode, n_terms, term, weight) over the non-blank queries."""
+    sigs = parsed.filter(~F.col("blank")).select(*SIG, "mode", "words").dropDuplicates(SIG)
+    return _exploded_terms(sigs, SIG)
 
 
 def signature_matches(sig_terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """(qkey, book_id, score) of every match, before any cut.
+    """(sig1, sig2, book_id, score) of every match, before any cut.
 
-    AND keeps books holding every distinct query term (terms absent from the
-    index therefore empty the query); OR keeps books holding any.
+    AND keeps books holding every distinct query term; OR keeps books holding
+    any. An AND signature with a term absent from the index (a stop word, say)
+    can match nothing, so it is dropped before its postings are joined.
     """
-    joined = sig_terms.join(postings.select("term", "book_id", "tf"), "term")
-    per_book = joined.groupBy("qkey", "mode", "n_terms", "book_id").agg(
+    index_terms = postings.select("term").distinct()
+    present = (
+        sig_terms.filter(F.col("mode") == "and")
+        .join(index_terms, "term", "left_semi")
+        .groupBy(*SIG, "n_terms")
+        .agg(F.count(F.lit(1)).alias("n_present"))
+        .filter(F.col("n_present") == F.col("n_terms"))
+        .select(*SIG)
+    )
+    usable = sig_terms.filter(F.col("mode") == "or").unionByName(
+        sig_terms.filter(F.col("mode") == "and").join(present, SIG, "left_semi")
+    )
+    # need: how many distinct terms a book must hold (all for AND, one for OR);
+    # every grouping key is a fixed-width long.
+    need = F.when(F.col("mode") == "or", F.lit(1)).otherwise(F.col("n_terms")).cast("long")
+    narrow = usable.select(*SIG, need.alias("need"), "term", "weight")
+    # Only the postings of query terms move, and they move once, by book: the
+    # term join then keeps that layout and the per-(signature, book) sum runs
+    # without shuffling the (much larger) join output.
+    relevant = postings.select("term", "book_id", "tf").join(
+        narrow.select("term").distinct(), "term", "left_semi"
+    ).repartition("book_id")
+    joined = narrow.join(relevant, "term")
+    per_book = joined.groupBy(*SIG, "need", "book_id").agg(
         F.count(F.lit(1)).alias("matched"),
         F.sum(F.col("weight") * F.col("tf")).alias("score"),
     )
-    keep = (F.col("mode") == "or") | (F.col("matched") == F.col("n_terms"))
-    return per_book.filter(keep).select("qkey", "book_id", F.col("score").cast("long"))
+    keep = F.col("matched") >= F.col("need")
+    return per_book.filter(keep).select(*SIG, "book_id", F.col("score").cast("long"))
 
 
 def fan_out(per_key: DataFrame, parsed: DataFrame) -> DataFrame:
     """Attach per-signature rows to every log row with that signature."""
-    ids = parsed.filter(~F.col("blank")).select("query_id", "qkey")
-    return ids.join(per_key, "qkey").drop("qkey")
+    ids = parsed.filter(~F.col("blank")).select("query_id", *SIG)
+    return ids.join(per_key, SIG).drop(*SIG)
 
 
 def search_matches(log: DataFrame, postings: DataFrame, mode: str | None = None) -> DataFrame:
@@ -114,9 +151,9 @@ def search_matches(log: DataFrame, postings: DataFrame, mode: str | None = None)
     return fan_out(matches, parsed).select("query_id", "book_id", "score")
 
 
-def top_k(matches: DataFrame, key: str, k: int = TOP_K) -> DataFrame:
+def top_k(matches: DataFrame, keys: list[str], k: int = TOP_K) -> DataFrame:
     """The k best rows per key: score descending, then book_id ascending; rank 1..k."""
-    w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc("book_id"))
+    w = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc("book_id"))
     ranked = matches.withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
 
@@ -130,7 +167,7 @@ def enrich(hits: DataFrame, books: DataFrame) -> DataFrame:
 def signature_top_hits(parsed: DataFrame, postings: DataFrame, books: DataFrame | None, k: int = TOP_K) -> DataFrame:
     """Top-k hits per signature, enriched when a catalog is given."""
     matches = signature_matches(signature_terms(parsed), postings)
-    top = top_k(matches, "qkey", k)
+    top = top_k(matches, SIG, k)
     return enrich(top, books) if books is not None else top
 
 
@@ -158,15 +195,18 @@ def search_filtered(log: DataFrame, postings: DataFrame, books: DataFrame, k: in
     ignoring case. A filter drops books lacking the field.
     """
     parsed = parse_queries(log)
-    fkey = F.concat_ws(
+    ftext = F.concat_ws(
         "\u0001", "qkey", F.coalesce(F.concat(F.lit("a"), "author"), F.lit("")),
         F.coalesce(F.concat(F.lit("l"), "lang"), F.lit("")),
     )
-    keyed = parsed.filter(~F.col("blank")).withColumn("fkey", fkey)
-    filters = keyed.select("fkey", "qkey", F.col("author").alias("f_author"), F.col("lang").alias("f_lang")).dropDuplicates(["fkey"])
+    fkeys = {"f1": F.xxhash64(ftext), "f2": F.xxhash64(F.lit("\u0001"), ftext)}
+    keyed = parsed.filter(~F.col("blank")).withColumns(fkeys)
+    filters = keyed.select(
+        "f1", "f2", *SIG, F.col("author").alias("f_author"), F.col("lang").alias("f_lang")
+    ).dropDuplicates(["f1", "f2"])
     matches = signature_matches(signature_terms(parsed), postings)
     meta = books.select("book_id", "title", "author", "language")
-    candidates = filters.join(matches, "qkey").join(meta, "book_id", "left")
+    candidates = filters.join(matches, SIG).join(meta, "book_id", "left")
     author_ok = F.col("f_author").isNull() | F.coalesce(
         _contains_ci(F.col("author"), F.col("f_author")), F.lit(False)
     )
@@ -174,9 +214,9 @@ def search_filtered(log: DataFrame, postings: DataFrame, books: DataFrame, k: in
         F.lower(F.upper("language")) == F.lower(F.upper("f_lang")), F.lit(False)
     )
     kept = candidates.filter(author_ok & lang_ok)
-    top = top_k(kept, "fkey", k)
-    ids = keyed.select("query_id", "fkey")
-    return ids.join(top, "fkey").select(
+    top = top_k(kept, ["f1", "f2"], k)
+    ids = keyed.select("query_id", "f1", "f2")
+    return ids.join(top, ["f1", "f2"]).select(
         "query_id", "rank", "book_id", "score", "title", "author", "language"
     )
 
@@ -193,18 +233,18 @@ def search_response(log: DataFrame, postings: DataFrame, books: DataFrame, k: in
     """
     parsed = parse_queries(log)
     top = signature_top_hits(parsed, postings, books, k)
-    docs = top.groupBy("qkey").agg(
+    docs = top.groupBy(*SIG).agg(
         F.sort_array(
             F.collect_list(F.struct("rank", F.col("book_id").alias("id"), "title", "author", F.col("language").alias("lang")))
         ).alias("ranked")
     ).select(
-        "qkey",
+        *SIG,
         F.transform("ranked", lambda d: F.struct(
             d["id"].alias("id"), d["title"].alias("title"), d["author"].alias("author"), d["lang"].alias("lang")
         )).alias("docs"),
     )
     empty = F.array().cast("array<struct<id:bigint,title:string,author:string,lang:string>>")
-    out = parsed.join(docs, "qkey", "left")
+    out = parsed.join(docs, SIG, "left")
     return out.select(
         "query_id",
         F.col("q").alias("query"),
@@ -220,8 +260,8 @@ def search_response(log: DataFrame, postings: DataFrame, books: DataFrame, k: in
 def zero_hit_queries(log: DataFrame, postings: DataFrame) -> DataFrame:
     """(query, mode, searches) of normalized non-blank queries without any match."""
     parsed = parse_queries(log).filter(~F.col("blank"))
-    matched = signature_matches(signature_terms(parsed), postings).select("qkey").distinct()
-    missing = parsed.join(matched, "qkey", "left_anti")
+    matched = signature_matches(signature_terms(parsed), postings).select(*SIG).distinct()
+    missing = parsed.join(matched, SIG, "left_anti")
     return missing.groupBy(normalized_query(F.col("words")).alias("query"), "mode").agg(
         F.count(F.lit(1)).alias("searches")
     )
@@ -256,5 +296,5 @@ def search_one(postings: DataFrame, books: DataFrame | None, q: str, op: str = "
     log = spark.createDataFrame([(0, q, op)], "query_id long, q string, op string")
     parsed = parse_queries(log)
     top = signature_top_hits(parsed, postings, books, k)
-    return top.drop("qkey")
+    return top.drop(*SIG)
 

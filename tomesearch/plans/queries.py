@@ -33,7 +33,7 @@ AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 # Sample search strings and term for the catalog lookups and posting samples.
 AUTHOR_PART = "kist"
 TITLE_PART = "quost"
-SAMPLE_TERM = "lantern"
+SAMPLE_TERM = "pir"
 RETRIES = ig.DEFAULT_RETRIES
 MIN_FAILURES = 10
 
