@@ -155,3 +155,19 @@ per_file AS (
 )
 SELECT month, path, n_terms FROM per_file"""
 
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def term_lookup_sql(term: str) -> str:
+    """Postings of one exact term, as (book_id, tf)."""
+    return f"WITH {INDEX_STEPS} SELECT book_id, tf FROM postings WHERE term = {_quoted(term)}"
+
+
+def posting_sample_sql(term: str, k: int = 5) -> str:
+    """The first k book ids of one term, ranked by ascending id."""
+    return f"""WITH {INDEX_STEPS}
+SELECT (row_number() OVER (ORDER BY book_id))::INTEGER AS rank, book_id, tf
+FROM postings WHERE term = {_quoted(term)} ORDER BY book_id LIMIT {k}"""

@@ -104,3 +104,14 @@ SELECT date_trunc('hour', asked_at) AS hour_start, count(*)::BIGINT AS searches,
        count(*) FILTER (WHERE blank)::BIGINT AS blank,
        count(DISTINCT CASE WHEN NOT blank THEN array_to_string(words, ' ') END)::BIGINT AS distinct_queries
 FROM parsed GROUP BY 1"""
+
+SEARCH_RESPONSE_SQL = f"""WITH {_steps()},
+hits AS (
+  SELECT t.query_id, t.rank,
+         struct_pack(id := t.book_id, title := c.title, author := c.author, lang := c.language) AS doc
+  FROM top t LEFT JOIN catalog_snapshot c ON t.book_id = c.book_id
+),
+docs AS (SELECT query_id, list(doc ORDER BY rank) AS docs, count(*) AS n FROM hits GROUP BY query_id)
+SELECT p.query_id, p.q AS query, p.op, p.author, p.lang, coalesce(d.n, 0)::INTEGER AS count,
+       coalesce(d.docs, []) AS docs, CASE WHEN p.blank THEN 'blank query' END AS error
+FROM parsed p LEFT JOIN docs d USING (query_id)"""

@@ -10,6 +10,7 @@ from tomesearch.operators import catalog_sql as c
 from tomesearch.operators import ingest_sql as g
 from tomesearch.operators import lake_sql as k
 from tomesearch.operators import search_sql as s
+from tomesearch.plans.queries import SAMPLE_TERM
 
 ORACLE_SQL = {
     "scan_bodies": k.SCAN_BODIES_SQL,
@@ -29,6 +30,8 @@ ORACLE_SQL = {
     "index_json_read": k.INDEX_JSON_READ_SQL,
     "index_term_upsert": k.INDEX_TERM_UPSERT_SQL,
     "top_terms": k.TOP_TERMS_SQL,
+    "term_lookup": k.term_lookup_sql(SAMPLE_TERM),
+    "posting_sample": k.posting_sample_sql(SAMPLE_TERM),
     "stale_index_terms": k.STALE_INDEX_TERMS_SQL,
     "indexable_books": k.INDEXABLE_BOOKS_SQL,
     "lake_inventory_hourly": k.LAKE_INVENTORY_HOURLY_SQL,
@@ -42,6 +45,7 @@ ORACLE_SQL = {
     "search_batch": s.SEARCH_BATCH_SQL,
     "search_enrich": s.SEARCH_BATCH_SQL,
     "search_filtered": s.SEARCH_FILTERED_SQL,
+    "search_response": s.SEARCH_RESPONSE_SQL,
     "zero_hit_queries": s.ZERO_HIT_QUERIES_SQL,
     "search_term_coverage": s.SEARCH_TERM_COVERAGE_SQL,
     "top_queries": s.TOP_QUERIES_SQL,
