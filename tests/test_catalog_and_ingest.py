@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tomesearch.operators import catalog as cat
 from tomesearch.operators import ingest as ig
 from tomesearch.functions.markers import END_MARKER, START_MARKER
+from helpers import one_column
 
 CAT = "book_id long, title string, author string, language string, body_path string, extracted_at timestamp"
 T = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -123,3 +126,35 @@ def test_marker_reason_for_failures(spark):
         "run_id long, book_id long, attempt int, http_status int, fetched_at timestamp, raw_text string",
     )
     assert ig.failure_reason(att).filter(F.col("book_id") == 7).first().reason == "http 503"
+
+
+def test_id_range_is_inclusive_and_checks_bounds(spark):
+    got = [r.raw_id for r in ig.id_range(spark, 5, 9, num_partitions=3).collect()]
+    assert sorted(got, key=int) == [str(i) for i in range(5, 10)]
+    assert [r.raw_id for r in ig.id_range(spark, 7, 7).collect()] == ["7"]
+    with pytest.raises(ValueError):
+        ig.id_range(spark, 9, 5)
+
+
+def test_id_range_spans_the_valid_ids_of_a_work_list(spark):
+    # Odd lines on purpose: blanks, padding, a non-integer and a repeat.
+    work = one_column(spark, "raw_id", [" 12 ", "", "x7", "4", "12", "\t9\n"])
+    bounds = ig.valid_id_bounds(work).first()
+    assert (bounds["start"], bounds["end"]) == (4, 12)
+    only_bad = one_column(spark, "raw_id", ["", "abc"])
+    assert ig.valid_id_bounds(only_bad).first()["start"] is None
+
+
+def test_id_range_query_covers_the_whole_span(spark):
+    from conftest import data_dir
+    from tomesearch.plans import queries
+
+    d = data_dir("sf0.001")
+    work = spark.read.parquet(f"{d}/work_list.parquet")
+    b = ig.valid_id_bounds(work).first()
+    got = queries.id_range(spark, d).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("raw_id").alias("d"),
+        F.min(F.col("raw_id").cast("long")).alias("lo"), F.max(F.col("raw_id").cast("long")).alias("hi"),
+    ).first()
+    span = b["end"] - b["start"] + 1
+    assert (got["n"], got["d"], got["lo"], got["hi"]) == (span, span, b["start"], b["end"])

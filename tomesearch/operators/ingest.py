@@ -9,7 +9,7 @@ and attempt) are copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomesearch.functions.ids import canonical_id
@@ -34,6 +34,24 @@ def validate_ids(work: DataFrame) -> DataFrame:
     return work.select("raw_id", stripped.alias("stripped"), kind.alias("kind"), parsed.alias("book_id"))
 
 
+def id_range(spark: SparkSession, start: int, end: int, num_partitions: int | None = None) -> DataFrame:
+    """A work list of the ids start..end inclusive, one raw_id line per id.
+
+    Spark generates the ids in parallel ranges, so a range of billions never
+    passes through the driver. start > end is an error.
+    """
+    if start > end:
+        raise ValueError("start must be <= end")
+    ids = spark.range(start, end + 1, numPartitions=num_partitions)
+    return ids.select(F.col("id").cast("string").alias("raw_id"))
+
+
+def valid_id_bounds(work: DataFrame) -> DataFrame:
+    """One row (start, end): the smallest and largest valid id of a work list, nulls if none."""
+    valid = validate_ids(work).filter(F.col("kind") == "valid")
+    return valid.agg(F.min("book_id").alias("start"), F.max("book_id").alias("end"))
+
+
 def ledger_read(ledger: DataFrame) -> DataFrame:
     """Distinct (stripped raw_id, status) entries with a non-empty id."""
     s = strip(F.col("raw_id"))

@@ -360,6 +360,14 @@ def validate_ids(spark, d):
     return ig.validate_ids(_t(spark, d, "work_list"))
 
 
+def id_range(spark, d):
+    """The full work list spanned by the given list: every id from its smallest to its largest valid id."""
+    bounds = ig.valid_id_bounds(_t(spark, d, "work_list")).first()
+    if bounds["start"] is None:
+        return spark.createDataFrame([], "raw_id string")
+    return ig.id_range(spark, bounds["start"], bounds["end"])
+
+
 def pending_ids(spark, d):
     return ig.pending_ids(_t(spark, d, "work_list"), _t(spark, d, "ledger_lines"))
 
