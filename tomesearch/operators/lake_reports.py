@@ -73,3 +73,34 @@ def book_length_quantiles(bodies: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),
     )
+
+
+def book_copies(bodies: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Books whose body is stored in more than one ingestion hour, and which copy the catalog names.
+
+    Per such book: body files, distinct hours, distinct texts, whether the
+    texts differ, the earliest and latest copy's path, the catalog's
+    body_path (null without a catalog row) and whether it names the latest
+    copy. Texts are compared by a 256-bit digest, so no group holds text, and
+    the per-book counts are partial aggregates before the shuffle, so a book
+    with a great many copies costs no more than its partial rows.
+    """
+    keyed = bodies.select(
+        "book_id", "path", "ingest_date", "ingest_hour",
+        F.sha2(F.encode("body", "UTF-8"), 256).alias("digest"),
+    )
+    per = keyed.groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("ingest_date", "ingest_hour").alias("hours"),
+        F.count_distinct("digest").alias("texts"),
+        F.min("path").alias("first_path"),
+        F.max("path").alias("latest_path"),
+    ).filter(F.col("hours") >= 2)
+    named = catalog.select("book_id", F.col("body_path").alias("catalog_path"))
+    out = per.join(named, "book_id", "left")
+    return out.select(
+        "book_id", "copies", "hours", "texts",
+        (F.col("texts") > 1).alias("texts_differ"),
+        "first_path", "latest_path", "catalog_path",
+        F.coalesce(F.col("catalog_path") == F.col("latest_path"), F.lit(False)).alias("catalog_is_latest"),
+    )

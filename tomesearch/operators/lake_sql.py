@@ -171,3 +171,16 @@ def posting_sample_sql(term: str, k: int = 5) -> str:
     return f"""WITH {INDEX_STEPS}
 SELECT (row_number() OVER (ORDER BY book_id))::INTEGER AS rank, book_id, tf
 FROM postings WHERE term = {_quoted(term)} ORDER BY book_id LIMIT {k}"""
+
+BOOK_COPIES_SQL = f"""WITH {LAKE_STEPS},
+per AS (
+  SELECT book_id, count(*)::BIGINT AS copies,
+         count(DISTINCT (ingest_date, ingest_hour))::BIGINT AS hours,
+         count(DISTINCT body)::BIGINT AS texts,
+         min(path) AS first_path, max(path) AS latest_path
+  FROM bodies GROUP BY book_id
+  HAVING count(DISTINCT (ingest_date, ingest_hour)) >= 2
+)
+SELECT p.book_id, p.copies, p.hours, p.texts, p.texts > 1 AS texts_differ, p.first_path, p.latest_path,
+       c.body_path AS catalog_path, coalesce(c.body_path = p.latest_path, false) AS catalog_is_latest
+FROM per p LEFT JOIN catalog_snapshot c USING (book_id)"""

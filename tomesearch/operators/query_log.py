@@ -41,3 +41,28 @@ def query_heavy_hitters_approx(log: DataFrame, min_share: float = 0.01) -> DataF
         F.count(F.lit(1)).alias("approx_searches")
     )
     return counted.filter(F.col("approx_searches") >= F.lit(min_share) * total)
+
+
+def signature_reuse_hourly(log: DataFrame) -> DataFrame:
+    """Per UTC hour of asked_at: how much search work repeated queries save.
+
+    A signature is a query's mode with its sorted words: two searches with the
+    same signature have the same hits, and batch search answers each signature
+    once. Per hour: searches (log rows), blank searches, distinct signatures,
+    reused rows (non-blank rows beyond the first of their signature) and
+    reuse_share (reused over non-blank rows, null when there is none).
+    """
+    parsed = parse_queries(log)
+    sig1 = F.when(~F.col("blank"), F.col("sig1"))
+    per = parsed.groupBy(F.date_trunc("hour", "asked_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if(F.col("blank")).alias("blank"),
+        F.count_distinct(sig1, F.col("sig2")).alias("signatures"),
+    )
+    asked = F.col("searches") - F.col("blank")
+    reused = asked - F.col("signatures")
+    return per.select(
+        "hour_start", "searches", "blank", "signatures",
+        reused.alias("reused"),
+        F.when(asked > 0, reused / asked).alias("reuse_share"),
+    )

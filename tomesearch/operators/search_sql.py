@@ -115,3 +115,19 @@ docs AS (SELECT query_id, list(doc ORDER BY rank) AS docs, count(*) AS n FROM hi
 SELECT p.query_id, p.q AS query, p.op, p.author, p.lang, coalesce(d.n, 0)::INTEGER AS count,
        coalesce(d.docs, []) AS docs, CASE WHEN p.blank THEN 'blank query' END AS error
 FROM parsed p LEFT JOIN docs d USING (query_id)"""
+
+SIGNATURE_REUSE_HOURLY_SQL = f"""WITH {PARSED_STEPS},
+signed AS (
+  SELECT asked_at, blank,
+         CASE WHEN NOT blank THEN mode || '|' || array_to_string(list_sort(words), ' ') END AS signature
+  FROM parsed
+),
+per AS (
+  SELECT date_trunc('hour', asked_at) AS hour_start, count(*)::BIGINT AS searches,
+         count(*) FILTER (WHERE blank)::BIGINT AS blank,
+         count(DISTINCT signature)::BIGINT AS signatures
+  FROM signed GROUP BY 1
+)
+SELECT hour_start, searches, blank, signatures, searches - blank - signatures AS reused,
+       CASE WHEN searches - blank > 0 THEN (searches - blank - signatures) / (searches - blank) END AS reuse_share
+FROM per"""

@@ -37,6 +37,7 @@ ORACLE_SQL = {
     "lake_inventory_hourly": k.LAKE_INVENTORY_HOURLY_SQL,
     "orphan_files": k.ORPHAN_FILES_SQL,
     "duplicate_bodies": k.DUPLICATE_BODIES_SQL,
+    "book_copies": k.BOOK_COPIES_SQL,
     "query_terms": s.QUERY_TERMS_SQL,
     "search_and": s.SEARCH_AND_SQL,
     "search_or": s.SEARCH_OR_SQL,
@@ -50,6 +51,7 @@ ORACLE_SQL = {
     "search_term_coverage": s.SEARCH_TERM_COVERAGE_SQL,
     "top_queries": s.TOP_QUERIES_SQL,
     "query_volume_hourly": s.QUERY_VOLUME_HOURLY_SQL,
+    "signature_reuse_hourly": s.SIGNATURE_REUSE_HOURLY_SQL,
     "header_fields": c.HEADER_FIELDS_SQL,
     "header_fields_strict": c.HEADER_FIELDS_STRICT_SQL,
     "catalog_rows": c.CATALOG_ROWS_SQL,

@@ -97,6 +97,10 @@ def duplicate_bodies(spark, d):
     return lr.duplicate_bodies(_bodies(spark, d))
 
 
+def book_copies(spark, d):
+    return lr.book_copies(_bodies(spark, d), _t(spark, d, "catalog_snapshot"))
+
+
 def book_length_quantiles(spark, d):
     return lr.book_length_quantiles(_bodies(spark, d))
 
@@ -245,6 +249,10 @@ def query_heavy_hitters_approx(spark, d):
     return ql.query_heavy_hitters_approx(_t(spark, d, "search_log"))
 
 
+def signature_reuse_hourly(spark, d):
+    return ql.signature_reuse_hourly(_t(spark, d, "search_log"))
+
+
 def query_volume_hourly(spark, d):
     root = new_work_path(spark, "query_volume")
     return stream_jobs.query_volume_hourly(spark, _stream_path(d, "search_log"), root)
