@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tomesearch.functions.markers import END_MARKER, START_MARKER
-from tomesearch.operators.lake_sql import WS_CHARS
+from tomesearch.operators.lake_sql import LAKE_STEPS, WS_CHARS
 
 _S = f"'{START_MARKER}'"
 _E = f"'{END_MARKER}'"
@@ -113,3 +113,26 @@ SELECT date_trunc('hour', fetched_at) AS hour_start, count(*)::BIGINT AS attempt
        count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200)::BIGINT AS http_error,
        count(*) FILTER (WHERE http_status IS NULL)::BIGINT AS no_response
 FROM rows GROUP BY 1"""
+
+# The lake after an ingest run: the stored (book, hour) rows, with the run's
+# downloads replacing rows of the same book and hour.
+LAKE_WRITE_SQL = f"""WITH {LAKE_STEPS},
+existing AS (
+  SELECT coalesce(b.book_id, h.book_id) AS book_id, h.header, b.body,
+         coalesce(b.ingest_date, h.ingest_date) AS ingest_date, coalesce(b.ingest_hour, h.ingest_hour) AS ingest_hour
+  FROM bodies b FULL JOIN headers h
+    ON b.book_id = h.book_id AND b.ingest_date = h.ingest_date AND b.ingest_hour = h.ingest_hour
+),
+new AS (
+  SELECT book_id, header, body, ingest_date, ingest_hour FROM ({INGEST_RUN_SQL}) WHERE status = 'downloaded'
+),
+merged AS (
+  SELECT * FROM new
+  UNION ALL
+  SELECT * FROM existing e
+  WHERE NOT EXISTS (SELECT 1 FROM new n
+                    WHERE n.book_id = e.book_id AND n.ingest_date = e.ingest_date AND n.ingest_hour = e.ingest_hour)
+)
+SELECT book_id, header, body, ingest_date || '/' || ingest_hour || '/' || book_id || '_body.txt' AS path,
+       ingest_date, ingest_hour
+FROM merged"""

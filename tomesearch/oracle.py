@@ -82,6 +82,7 @@ ORACLE_SQL = {
     "ingest_partitions": g.INGEST_PARTITIONS_SQL,
     "ingest_outcomes": g.INGEST_OUTCOMES_SQL,
     "ingest_run": g.INGEST_RUN_SQL,
+    "lake_write": g.LAKE_WRITE_SQL,
     "crawler_run_report": g.CRAWLER_RUN_REPORT_SQL,
     "stuck_books": g.STUCK_BOOKS_SQL,
     "fetch_status_hourly": g.FETCH_STATUS_HOURLY_SQL,
