@@ -136,3 +136,25 @@ merged AS (
 SELECT book_id, header, body, ingest_date || '/' || ingest_hour || '/' || book_id || '_body.txt' AS path,
        ingest_date, ingest_hour
 FROM merged"""
+
+# The ledger after an ingest run: old lines as they are, a line per decided
+# pending id (failures carry the outcome of their last attempt within the
+# budget), and each invalid work-list line the ledger does not hold yet.
+LEDGER_APPEND_SQL = f"""WITH {VALID_STEPS},
+run AS (SELECT book_id, status FROM ({INGEST_RUN_SQL})),
+last_try AS (
+  SELECT book_id,
+         CASE WHEN http_status IS NULL THEN 'no response'
+              WHEN http_status <> 200 THEN 'http ' || CAST(http_status AS VARCHAR)
+              ELSE {CHECK} END AS reason
+  FROM fetch_attempts WHERE attempt <= 2
+  QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY fetched_at DESC, run_id DESC, attempt DESC) = 1
+)
+SELECT raw_id, status, reason FROM ledger_lines
+UNION ALL
+SELECT CAST(r.book_id AS VARCHAR), r.status,
+       CASE WHEN r.status = 'failed' THEN coalesce(t.reason, 'no attempt') END
+FROM run r LEFT JOIN last_try t USING (book_id)
+UNION ALL
+SELECT DISTINCT stripped, 'failed', 'invalid id' FROM classified
+WHERE kind = 'invalid' AND stripped NOT IN (SELECT raw_id FROM done)"""

@@ -83,6 +83,7 @@ ORACLE_SQL = {
     "ingest_outcomes": g.INGEST_OUTCOMES_SQL,
     "ingest_run": g.INGEST_RUN_SQL,
     "lake_write": g.LAKE_WRITE_SQL,
+    "ledger_append": g.LEDGER_APPEND_SQL,
     "crawler_run_report": g.CRAWLER_RUN_REPORT_SQL,
     "stuck_books": g.STUCK_BOOKS_SQL,
     "fetch_status_hourly": g.FETCH_STATUS_HOURLY_SQL,
