@@ -152,3 +152,41 @@ def test_status_and_volume_streams_match_batch(spark, scratch):
     vol = sj.query_volume_hourly(spark, f"{scratch}/log", f"{scratch}/vol", max_files_per_trigger=1)
     log = read_table(spark, d, "search_log")
     assert vol.agg(F.sum("searches")).first()[0] == log.count()
+
+
+def test_compaction_keeps_the_index_equal_to_a_rebuild(spark, scratch):
+    d = data_dir("odd")
+    files = _split_by(spark, d, "lake_files", "path", 4, f"{scratch}/src_all")
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    lake = read_table(spark, d, "lake_files")
+
+    def rebuild(listing):
+        return sorted(ix.term_frequencies(scan_bodies(listing)).collect())
+
+    for f in files[:2]:
+        os.link(f, f"{landing}/{os.path.basename(f)}")
+    sj.incremental_index(spark, landing, out, max_files_per_trigger=1)
+    first = sj.compact_index(spark, out).first()
+    assert first.through_batch == 1 and first.snapshot is not None
+    # Nothing new since the last compaction: nothing is written.
+    again = sj.compact_index(spark, out).first()
+    assert (again.through_batch, again.snapshot) == (1, None)
+
+    for f in files[2:]:
+        os.link(f, f"{landing}/{os.path.basename(f)}")
+    got = sj.incremental_index(spark, landing, out, max_files_per_trigger=1)
+    assert sorted(got.collect()) == rebuild(lake)
+
+    # A body file delivered again with other text replaces its compacted rows.
+    body = lake.filter(F.col("path").endswith("_body.txt")).orderBy("path").limit(1)
+    changed = body.withColumn("content", F.encode(F.lit("Brand new harbor words harbor"), "UTF-8"))
+    changed.coalesce(1).write.parquet(f"{scratch}/redelivered")
+    (part,) = [p for p in os.listdir(f"{scratch}/redelivered") if p.endswith(".parquet")]
+    os.link(f"{scratch}/redelivered/{part}", f"{landing}/part-999.parquet")
+    assert sj.compact_index(spark, out).first().through_batch == 3
+    got = sj.incremental_index(spark, landing, out, max_files_per_trigger=1)
+    want_lake = lake.join(changed.select("path"), "path", "left_anti").unionByName(changed)
+    assert sorted(got.collect()) == rebuild(want_lake)
+    assert sj.compact_index(spark, out).first().through_batch == 4
+    assert sorted(sj.current_index(spark, out).collect()) == rebuild(want_lake)

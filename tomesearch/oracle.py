@@ -23,6 +23,7 @@ ORACLE_SQL = {
     "index_rebuild": k.TERM_FREQUENCIES_SQL,
     "index_json_write": k.TERM_FREQUENCIES_SQL,
     "incremental_index": k.TERM_FREQUENCIES_SQL,
+    "index_compaction": k.TERM_FREQUENCIES_SQL,
     "posting_lists": k.POSTING_LISTS_SQL,
     "indexed_ids": k.INDEXED_IDS_SQL,
     "index_stats": k.INDEX_STATS_SQL,

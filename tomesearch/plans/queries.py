@@ -195,6 +195,14 @@ def incremental_index(spark, d):
     return stream_jobs.incremental_index(spark, _stream_path(d, "lake_files"), root)
 
 
+def index_compaction(spark, d):
+    """The streaming index after folding its batch logs into a snapshot, read back through it."""
+    root = new_work_path(spark, "index_compaction")
+    stream_jobs.incremental_index(spark, _stream_path(d, "lake_files"), root)
+    stream_jobs.compact_index(spark, root)
+    return stream_jobs.current_index(spark, root)
+
+
 # ---- search -----------------------------------------------------------------
 
 def query_terms(spark, d):

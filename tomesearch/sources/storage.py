@@ -91,11 +91,21 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed batches of a stream output, one attempt per batch, with batch_id."""
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batch folders under a stream output, from the listing alone."""
+    return sorted(int(d.rstrip("/").rsplit("=", 1)[1]) for d in glob_dirs(spark, f"{root.rstrip('/')}/batch_id=*"))
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, after: int | None = None) -> DataFrame:
+    """All committed batches of a stream output, one attempt per batch, with batch_id.
+
+    `after` skips batches up to and including that id without listing their files.
+    """
     root = root.rstrip("/")
     paths = []
     for folder in sorted(glob_dirs(spark, f"{root}/batch_id=*")):
+        if after is not None and int(folder.rstrip("/").rsplit("=", 1)[1]) <= after:
+            continue
         attempts = sorted(d for d in glob_dirs(spark, f"{folder}/commit_id=*") if committed(spark, d))
         if attempts:
             paths.append(attempts[0])

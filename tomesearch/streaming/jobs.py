@@ -19,7 +19,15 @@ from tomesearch.operators import index as ix
 from tomesearch.operators import ingest as ig
 from tomesearch.operators.search import normalized_query, parse_queries
 from tomesearch.sources.lake import scan_bodies
-from tomesearch.sources.storage import read_batches, write_batch
+from tomesearch.sources.storage import (
+    batch_ids,
+    committed,
+    glob_dirs,
+    latest_snapshot,
+    read_batches,
+    write_snapshot,
+)
+from tomesearch.sources.storage import write_batch
 
 ATTEMPTS_SCHEMA = (
     "run_id long, book_id long, attempt int, http_status int, fetched_at timestamp, "
@@ -146,6 +154,38 @@ def index_batch_handler(out_root: str):
     return handle
 
 
+COMPACTED_SCHEMA = "path string, book_id long, term string, tf long"
+
+
+def _compacted(spark: SparkSession, out_root: str) -> tuple[DataFrame | None, int | None]:
+    """The newest compacted per-file postings and the last batch they cover, if any."""
+    done = []
+    for d in glob_dirs(spark, f"{out_root}/compacted/through=*"):
+        if latest_snapshot(spark, d) is not None:
+            done.append((int(d.rstrip("/").rsplit("=", 1)[1]), d))
+    if not done:
+        return None, None
+    through, folder = max(done)
+    return spark.read.schema(COMPACTED_SCHEMA).parquet(latest_snapshot(spark, folder)), through
+
+
+def current_file_postings(spark: SparkSession, out_root: str) -> DataFrame:
+    """(path, book_id, term, tf) of the latest delivery of every body file seen so far.
+
+    Starts from the newest compaction, if any, and merges only the batches
+    after it: a file delivered again replaces its compacted rows.
+    """
+    base, through = _compacted(spark, out_root)
+    files = read_batches(spark, f"{out_root}/files", FILES_SCHEMA, after=through)
+    latest = files.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
+    per_file = read_batches(spark, f"{out_root}/postings", FILE_POSTINGS_SCHEMA, after=through)
+    fresh = per_file.join(latest, ["path", "batch_id"], "left_semi").select("path", "book_id", "term", "tf")
+    if base is None:
+        return fresh
+    kept = base.join(latest.select("path"), "path", "left_anti")
+    return kept.unionByName(fresh)
+
+
 def current_index(spark: SparkSession, out_root: str) -> DataFrame:
     """Postings of every book seen so far, over all its body files.
 
@@ -153,11 +193,31 @@ def current_index(spark: SparkSession, out_root: str) -> DataFrame:
     latest batch that carried it, so a book touched by a batch is recomputed
     over all its files.
     """
-    files = read_batches(spark, f"{out_root}/files", FILES_SCHEMA)
-    latest = files.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
-    per_file = read_batches(spark, f"{out_root}/postings", FILE_POSTINGS_SCHEMA)
-    current = per_file.join(latest, ["path", "batch_id"], "left_semi")
-    return current.groupBy("term", "book_id").agg(F.sum("tf").alias("tf"))
+    return current_file_postings(spark, out_root).groupBy("term", "book_id").agg(F.sum("tf").alias("tf"))
+
+
+def compact_index(spark: SparkSession, out_root: str) -> DataFrame:
+    """Fold the incremental index's batch logs into one per-file postings snapshot.
+
+    The snapshot covers every batch written so far; later reads merge only
+    the batches after it, so their cost no longer grows with the stream's
+    history. Nothing is deleted: the logs stay and a newer compaction simply
+    supersedes an older one. Compacting twice without new batches writes
+    nothing. Returns one row: through_batch, the snapshot folder (null when
+    there was nothing to fold) and its postings rows.
+    """
+    ids = [b for b in batch_ids(spark, f"{out_root}/files")
+           if any(committed(spark, c) for c in glob_dirs(spark, f"{out_root}/files/batch_id={b:012d}/commit_id=*"))]
+    _, through = _compacted(spark, out_root)
+    schema = "through_batch long, snapshot string, postings long"
+    if not ids or (through is not None and max(ids) <= through):
+        return spark.createDataFrame([(through, None, None)], schema)
+    last = max(ids)
+    folder = write_snapshot(current_file_postings(spark, out_root), f"{out_root}/compacted/through={last:012d}")
+    written = spark.read.schema(COMPACTED_SCHEMA).parquet(folder)
+    return written.agg(F.count(F.lit(1)).alias("postings")).select(
+        F.lit(last).cast("long").alias("through_batch"), F.lit(folder).alias("snapshot"), "postings"
+    )
 
 
 def current_indexed_ids(spark: SparkSession, out_root: str) -> DataFrame:
