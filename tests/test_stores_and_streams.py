@@ -25,12 +25,21 @@ def test_index_layouts_read_back_equal(spark, scratch):
     want = sorted(postings.collect())
     index_store.write_json_index(postings, f"{scratch}/json", chunk_size=7)
     index_store.write_prefix_index(postings, f"{scratch}/prefix")
-    index_store.write_term_index(postings, f"{scratch}/terms")
+    index_store.write_term_index(postings, f"{scratch}/terms", chunk_size=7)
     assert sorted(index_store.read_json_index(spark, f"{scratch}/json").collect()) == want
     prefixed = index_store.read_prefix_index(spark, f"{scratch}/prefix")
     assert sorted(prefixed.drop("prefix").select("term", "book_id", "tf").collect()) == want
     assert prefixed.filter(F.substring("term", 1, 1) != F.col("prefix")).count() == 0
     assert sorted(index_store.read_term_index(spark, f"{scratch}/terms").collect()) == want
+    lines = spark.read.text(f"{scratch}/json/v=*").select(
+        F.explode(F.from_json("value", index_store.JSON_INDEX_TYPE)).alias("term", "ids")
+    )
+    assert lines.filter(F.size("ids") > 7).count() == 0
+    # Hot terms span several rows of at most seven ids; others keep one row.
+    rows = spark.read.parquet(f"{scratch}/terms/v=*").select("term", F.size("postings").alias("n"))
+    assert rows.filter(F.col("n") > 7).count() == 0
+    per_term = rows.groupBy("term").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n"))
+    assert per_term.filter((F.col("n") <= 7) & (F.col("rows") > 1)).count() == 0
 
 
 def test_prefix_partitions_for_apostrophe_and_digits(spark, scratch):

@@ -6,8 +6,9 @@ json:   JSON Lines, one {"<term>": {"<book_id>": tf, ...}} object per line.
         the reader merges them back.
 prefix: Parquet partitioned by the term's first character, range-partitioned
         and sorted by (term, book_id) so row-group statistics serve lookups.
-terms:  Parquet of (term, postings map<string, long>), one row per term, for
-        per-term upserts.
+terms:  Parquet of (term, chunk, postings map<string, long>) for per-term
+        upserts: one row per term, or several rows of at most `chunk_size`
+        ids for a hot term, like the JSON layout.
 """
 
 from __future__ import annotations
@@ -19,16 +20,19 @@ from tomesearch.sources.storage import read_latest, write_snapshot
 
 POSTINGS_SCHEMA = "term string, book_id long, tf long"
 PREFIX_SCHEMA = "term string, book_id long, tf long, prefix string"
-TERMS_SCHEMA = "term string, postings map<string, bigint>"
+TERMS_SCHEMA = "term string, chunk int, postings map<string, bigint>"
 JSON_INDEX_TYPE = "map<string, map<string, bigint>>"
 
 
 def _chunked(postings: DataFrame, chunk_size: int) -> DataFrame:
+    """Postings with _chunk: 0 for a term with at most chunk_size books, else its id range.
+
+    A hot term is cut into id ranges chunk_size wide; ids are distinct within
+    a term, so no chunk can hold more than chunk_size of them.
+    """
     sizes = postings.groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
-    n_chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_size)))
-    return postings.join(sizes, "term").withColumn(
-        "_chunk", F.pmod(F.xxhash64("book_id"), n_chunks)
-    )
+    chunk = F.when(F.col("_n") > chunk_size, F.floor(F.col("book_id") / F.lit(chunk_size))).otherwise(F.lit(0))
+    return postings.join(sizes, "term").withColumn("_chunk", chunk.cast("long"))
 
 
 def json_lines(postings: DataFrame, chunk_size: int = 100_000) -> DataFrame:
@@ -82,13 +86,19 @@ def read_prefix_index(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, root, PREFIX_SCHEMA)
 
 
-def term_rows(postings: DataFrame) -> DataFrame:
-    """One row per term with its postings map, for the per-term layout."""
-    return postings.groupBy("term").agg(
+def term_rows(postings: DataFrame, chunk_size: int = 100_000) -> DataFrame:
+    """Rows of the per-term layout: (term, chunk, postings map).
+
+    A term held by more than `chunk_size` books spans several rows, so no
+    task and no row ever gathers a whole hot term.
+    """
+    chunked = _chunked(postings, chunk_size)
+    rows = chunked.groupBy("term", "_chunk").agg(
         F.map_from_entries(
             F.collect_list(F.struct(F.col("book_id").cast("string"), F.col("tf")))
         ).alias("postings")
     )
+    return rows.select("term", F.col("_chunk").cast("int").alias("chunk"), "postings")
 
 
 def explode_term_rows(rows: DataFrame) -> DataFrame:
@@ -96,8 +106,8 @@ def explode_term_rows(rows: DataFrame) -> DataFrame:
     return flat.select("term", F.col("id").cast("long").alias("book_id"), F.col("tf").cast("long"))
 
 
-def write_term_index(postings: DataFrame, root: str) -> str:
-    return write_snapshot(term_rows(postings), root)
+def write_term_index(postings: DataFrame, root: str, chunk_size: int = 100_000) -> str:
+    return write_snapshot(term_rows(postings, chunk_size), root)
 
 
 def read_term_index(spark: SparkSession, root: str) -> DataFrame:
