@@ -35,11 +35,11 @@ def test_index_layouts_read_back_equal(spark, scratch):
         F.explode(F.from_json("value", index_store.JSON_INDEX_TYPE)).alias("term", "ids")
     )
     assert lines.filter(F.size("ids") > 7).count() == 0
-    # Hot terms span several rows of at most seven ids; others keep one row.
-    rows = spark.read.parquet(f"{scratch}/terms/v=*").select("term", F.size("postings").alias("n"))
-    assert rows.filter(F.col("n") > 7).count() == 0
-    per_term = rows.groupBy("term").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n"))
-    assert per_term.filter((F.col("n") <= 7) & (F.col("rows") > 1)).count() == 0
+    # Rows hold one id range seven wide, so never more than seven ids.
+    rows = spark.read.parquet(f"{scratch}/terms/v=*")
+    assert rows.filter(F.size("postings") > 7).count() == 0
+    ranges = rows.select("chunk", F.explode(F.map_keys("postings")).alias("id"))
+    assert ranges.filter(F.floor(F.col("id").cast("long") / 7) != F.col("chunk")).count() == 0
 
 
 def test_prefix_partitions_for_apostrophe_and_digits(spark, scratch):

@@ -1,14 +1,14 @@
 """Stored layouts of the inverted index and their readers.
 
 json:   JSON Lines, one {"<term>": {"<book_id>": tf, ...}} object per line.
-        A term with very many books is written as several lines (chunks of
-        at most `chunk_size` ids), so no task ever gathers a whole hot term;
-        the reader merges them back.
+        Ids are grouped in ranges `chunk_size` wide, so a line never holds
+        more than `chunk_size` ids and no task gathers a whole hot term; a
+        term spanning several ranges is written as several lines, which the
+        reader merges back.
 prefix: Parquet partitioned by the term's first character, range-partitioned
         and sorted by (term, book_id) so row-group statistics serve lookups.
 terms:  Parquet of (term, chunk, postings map<string, long>) for per-term
-        upserts: one row per term, or several rows of at most `chunk_size`
-        ids for a hot term, like the JSON layout.
+        upserts, one row per term and id range, like the JSON layout.
 """
 
 from __future__ import annotations
@@ -25,14 +25,14 @@ JSON_INDEX_TYPE = "map<string, map<string, bigint>>"
 
 
 def _chunked(postings: DataFrame, chunk_size: int) -> DataFrame:
-    """Postings with _chunk: 0 for a term with at most chunk_size books, else its id range.
+    """Postings with _chunk, the id range (chunk_size ids wide) that holds the book.
 
-    A hot term is cut into id ranges chunk_size wide; ids are distinct within
-    a term, so no chunk can hold more than chunk_size of them.
+    Ids are distinct within a term, so a (term, chunk) group never holds more
+    than chunk_size ids, and no count of a term's books is needed first: the
+    postings are read once. A term whose ids share one range, as almost all
+    do, stays one group.
     """
-    sizes = postings.groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
-    chunk = F.when(F.col("_n") > chunk_size, F.floor(F.col("book_id") / F.lit(chunk_size))).otherwise(F.lit(0))
-    return postings.join(sizes, "term").withColumn("_chunk", chunk.cast("long"))
+    return postings.withColumn("_chunk", F.floor(F.col("book_id") / F.lit(chunk_size)).cast("long"))
 
 
 def json_lines(postings: DataFrame, chunk_size: int = 100_000) -> DataFrame:
@@ -89,8 +89,8 @@ def read_prefix_index(spark: SparkSession, root: str) -> DataFrame:
 def term_rows(postings: DataFrame, chunk_size: int = 100_000) -> DataFrame:
     """Rows of the per-term layout: (term, chunk, postings map).
 
-    A term held by more than `chunk_size` books spans several rows, so no
-    task and no row ever gathers a whole hot term.
+    A term spans one row per id range (`chunk_size` ids wide), so no task
+    and no row ever gathers a whole hot term.
     """
     chunked = _chunked(postings, chunk_size)
     rows = chunked.groupBy("term", "_chunk").agg(
