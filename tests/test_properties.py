@@ -93,3 +93,26 @@ def test_top_k_equals_brute_force_search(spark, corpus, qs):
     counts = _postings(corpus)
     want = {i: _search(counts, q, op, k) for i, (q, op) in enumerate(qs)}
     assert {i: sorted(v) for i, v in got.items()} == {i: v for i, v in want.items() if v}
+
+
+postings_maps = st.dictionaries(
+    st.sampled_from(["sea", "ocean", "storm", "wave", "don't", "42"]),
+    st.dictionaries(st.integers(1, 9), st.integers(1, 5), min_size=1, max_size=4),
+    max_size=5,
+)
+
+
+def _long(spark, index):
+    rows = [(t, b, tf) for t, ids in index.items() for b, tf in ids.items()]
+    return spark.createDataFrame(rows, "term string, book_id long, tf long")
+
+
+@SETTINGS
+@given(stored=postings_maps, fresh=postings_maps)
+def test_term_upsert_replaces_whole_terms_and_is_idempotent(spark, stored, fresh):
+    want = {**stored, **fresh}
+    once = ix.merge_terms(_long(spark, stored), _long(spark, fresh))
+    twice = ix.merge_terms(once, _long(spark, fresh))
+    flat = sorted((t, b, tf) for t, ids in want.items() for b, tf in ids.items())
+    assert sorted(tuple(r) for r in once.collect()) == flat
+    assert sorted(tuple(r) for r in twice.collect()) == flat
