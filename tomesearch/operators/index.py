@@ -36,6 +36,11 @@ def term_frequencies(bodies: DataFrame) -> DataFrame:
     return terms.groupBy("term", "book_id").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def stored_postings(snapshot: DataFrame) -> DataFrame:
+    """(term, book_id, tf) of a stored index whose repeated (term, book_id) rows are copies."""
+    return snapshot.select("term", "book_id", "tf").dropDuplicates(["term", "book_id"])
+
+
 def posting_lists(postings: DataFrame) -> DataFrame:
     """One row per term with its id-sorted (book_id, tf) list, n_books and total_tf.
 

@@ -131,3 +131,7 @@ per AS (
 SELECT hour_start, searches, blank, signatures, searches - blank - signatures AS reused,
        CASE WHEN searches - blank > 0 THEN (searches - blank - signatures) / (searches - blank) END AS reuse_share
 FROM per"""
+
+SEARCH_STORED_INDEX_SQL = f"""WITH postings AS (SELECT DISTINCT term, book_id, tf FROM index_snapshot),
+{PARSED_STEPS}, {_match_steps(None)}
+SELECT query_id, rank, book_id, score FROM top"""

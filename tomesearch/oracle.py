@@ -44,6 +44,7 @@ ORACLE_SQL = {
     "search_or": s.SEARCH_OR_SQL,
     "search_scores": s.SEARCH_SCORES_SQL,
     "search_top_k": s.SEARCH_TOP_K_SQL,
+    "search_stored_index": s.SEARCH_STORED_INDEX_SQL,
     "search_batch": s.SEARCH_BATCH_SQL,
     "search_enrich": s.SEARCH_BATCH_SQL,
     "search_filtered": s.SEARCH_FILTERED_SQL,

@@ -225,6 +225,12 @@ def search_top_k(spark, d):
     return se.search_top_k(_t(spark, d, "search_log"), _postings(spark, d))
 
 
+def search_stored_index(spark, d):
+    """Top 50 per logged query over the stored index snapshot (its copies count once), no lake scan."""
+    stored = ix.stored_postings(_t(spark, d, "index_snapshot"))
+    return se.search_top_k(_t(spark, d, "search_log"), stored)
+
+
 def search_batch(spark, d):
     return se.search_batch(_t(spark, d, "search_log"), _postings(spark, d), _t(spark, d, "catalog_snapshot"))
 
