@@ -91,24 +91,33 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     return True
 
 
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the batch folders under a stream output, from the listing alone."""
-    return sorted(int(d.rstrip("/").rsplit("=", 1)[1]) for d in glob_dirs(spark, f"{root.rstrip('/')}/batch_id=*"))
+def committed_batches(spark: SparkSession, root: str, after: int | None = None) -> dict[int, str]:
+    """{batch id: folder of its first committed attempt} under a stream output.
+
+    One glob over the commit markers finds them all, however many batches
+    the stream has written; `after` skips batches up to and including that id.
+    """
+    fs, p = _fs(spark, f"{root.rstrip('/')}/batch_id=*/commit_id=*/{SUCCESS}")
+    first: dict[int, str] = {}
+    for status in fs.globStatus(p) or []:
+        attempt = status.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        if after is not None and batch <= after:
+            continue
+        folder = attempt.toString()
+        if batch not in first or folder < first[batch]:
+            first[batch] = folder
+    return first
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, after: int | None = None) -> DataFrame:
     """All committed batches of a stream output, one attempt per batch, with batch_id.
 
-    `after` skips batches up to and including that id without listing their files.
+    `after` skips batches up to and including that id without reading them.
     """
     root = root.rstrip("/")
-    paths = []
-    for folder in sorted(glob_dirs(spark, f"{root}/batch_id=*")):
-        if after is not None and int(folder.rstrip("/").rsplit("=", 1)[1]) <= after:
-            continue
-        attempts = sorted(d for d in glob_dirs(spark, f"{folder}/commit_id=*") if committed(spark, d))
-        if attempts:
-            paths.append(attempts[0])
+    found = committed_batches(spark, root, after)
+    paths = [found[b] for b in sorted(found)]
     if not paths:
         return spark.createDataFrame([], f"{schema}, batch_id long")
     df = spark.read.schema(schema).option("basePath", root).parquet(*paths)

@@ -20,14 +20,13 @@ from tomesearch.operators import ingest as ig
 from tomesearch.operators.search import normalized_query, parse_queries
 from tomesearch.sources.lake import scan_bodies
 from tomesearch.sources.storage import (
-    batch_ids,
-    committed,
+    committed_batches,
     glob_dirs,
     latest_snapshot,
     read_batches,
+    write_batch,
     write_snapshot,
 )
-from tomesearch.sources.storage import write_batch
 
 ATTEMPTS_SCHEMA = (
     "run_id long, book_id long, attempt int, http_status int, fetched_at timestamp, "
@@ -206,8 +205,7 @@ def compact_index(spark: SparkSession, out_root: str) -> DataFrame:
     nothing. Returns one row: through_batch, the snapshot folder (null when
     there was nothing to fold) and its postings rows.
     """
-    ids = [b for b in batch_ids(spark, f"{out_root}/files")
-           if any(committed(spark, c) for c in glob_dirs(spark, f"{out_root}/files/batch_id={b:012d}/commit_id=*"))]
+    ids = list(committed_batches(spark, f"{out_root}/files"))
     _, through = _compacted(spark, out_root)
     schema = "through_batch long, snapshot string, postings long"
     if not ids or (through is not None and max(ids) <= through):
