@@ -148,3 +148,15 @@ def test_partition_count_does_not_change_results(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_search_over_a_stored_snapshot_counts_copies_once(spark):
+    snapshot = spark.createDataFrame(
+        [("sea", 1, 2), ("sea", 1, 2), ("sea", 2, 1), ("ocean", 2, 3), ("ocean", 2, 3), ("storm", 3, 1)],
+        "term string, book_id long, tf long",
+    )
+    log = spark.createDataFrame(
+        [(1, "sea ocean", "or"), (2, "sea ocean", "and"), (3, " ", "or")], "query_id long, q string, op string"
+    )
+    got = sorted(tuple(r) for r in se.search_top_k(log, ix.stored_postings(snapshot)).collect())
+    assert got == [(1, 1, 2, 4), (1, 2, 1, 2), (2, 1, 2, 4)]
