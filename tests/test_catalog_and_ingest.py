@@ -158,3 +158,8 @@ def test_id_range_query_covers_the_whole_span(spark):
     ).first()
     span = b["end"] - b["start"] + 1
     assert (got["n"], got["d"], got["lo"], got["hi"]) == (span, span, b["start"], b["end"])
+
+
+def test_id_range_spreads_a_long_span_over_tasks(spark):
+    df = ig.id_range(spark, 1, 3 * ig.IDS_PER_TASK)
+    assert df.rdd.getNumPartitions() >= 3

@@ -20,6 +20,7 @@ from tomesearch.functions.text import strip
 DEFAULT_RETRIES = 2
 ATTEMPT_KEY = ("run_id", "book_id", "attempt")
 INVALID_REASON = "invalid id"
+IDS_PER_TASK = 10_000_000
 
 
 def validate_ids(work: DataFrame) -> DataFrame:
@@ -42,6 +43,10 @@ def id_range(spark: SparkSession, start: int, end: int, num_partitions: int | No
     """
     if start > end:
         raise ValueError("start must be <= end")
+    if num_partitions is None:
+        # At most IDS_PER_TASK ids per task, so a lost task redoes little work.
+        span = end - start + 1
+        num_partitions = max(spark.sparkContext.defaultParallelism, -(-span // IDS_PER_TASK))
     ids = spark.range(start, end + 1, numPartitions=num_partitions)
     return ids.select(F.col("id").cast("string").alias("raw_id"))
 
