@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomesearch.llm import contamination, hilbert, lines, pieces, simhash
+from tomesearch.llm import contamination, hilbert, licences, lines, pieces, quality, secrets, simhash
+from tomesearch.llm.rows import saved
 from tomesearch.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -18,6 +19,15 @@ def tokenizer_model(folder: str | None = None) -> bytes:
     return pieces.read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word statistics of every document, and whether the quality rules keep it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    stats = saved(quality.statistics(docs).select("row.doc_id", "*").drop("row"), "quality-stats")
+    return quality.judge(stats, quality.fit(stats)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
+
+
 def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's piece count, and digests of its ids and of the text decoded from them."""
     model = tokenizer_model()
@@ -62,3 +72,20 @@ def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = lines.keep_bitmaps(read_table(spark, tables_dir, "documents"), min_chars=40, min_docs=5)
     text = lines.kept_text(F.coalesce("row.text", F.lit("")), F.col("n_dropped"), F.col("kept"))
     return found.select("row.doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and other secrets."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(written(F.filter("spans", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"), count("novel").alias("n_novel"),
+    )
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in every document, with how much of each notice is there and where."""
+    return licences.find_licences(read_table(spark, tables_dir, "documents")).withColumn("n_found", F.size("found").cast("long"))
