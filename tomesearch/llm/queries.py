@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomesearch.llm import contamination, hilbert, licences, lines, pieces, quality, secrets, simhash
+from tomesearch.llm import brown, contamination, hilbert, licences, lines, pieces, quality, repeats, secrets, simhash
 from tomesearch.llm.rows import saved
 from tomesearch.sources.tables import read_table
 
@@ -19,6 +19,17 @@ def tokenizer_model(folder: str | None = None) -> bytes:
     return pieces.read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages of 50 or more words in every document that other documents have too."""
+    return repeats.find_repeats(read_table(spark, tables_dir, "documents"), length=50)
+
+
+def class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a class bigram model that four fifths of the documents train."""
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 1
+    return brown.score(read_table(spark, tables_dir, "documents"), held_out)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics of every document, and whether the quality rules keep it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
