@@ -167,13 +167,13 @@ def fit(stats: DataFrame, share: float = 0.75, steps: int = 5, min_rows: int = 5
 def judge(stats: DataFrame, model: DataFrame, cutoff: float = 7.0) -> DataFrame:
     """`stats` with base_failed, distance and kept.
 
-    The distance is scaled so that its square's median is that of ordinary
-    documents; it is null where there is no estimate. Documents beyond
+    Where the estimate, made from the nearest documents, is too narrow for
+    the middle one, the distance is scaled down to fit it; it is null where there is no estimate. Documents beyond
     `cutoff`, and those that fail the fixed rules, are not kept. A null text
     has no words and fails; null languages and sources are groups of their own.
     """
     placed = stats.select("*", *(v.alias(x) for v, x in zip(_vector(), VECTOR))).join(model, "source_key", "left")
-    distance = F.sqrt(_distance() / F.col("median") * CHI2_MEDIAN)
+    distance = F.sqrt(_distance() * CHI2_MEDIAN / F.greatest("median", F.lit(CHI2_MEDIAN)))
     return (
         placed.withColumn("base_failed", base_failed()).withColumn("distance", distance)
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))
