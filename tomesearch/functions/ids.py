@@ -15,8 +15,3 @@ def canonical_id(col: Column) -> Column:
     values beyond 64 bits give null (try_cast never raises).
     """
     return F.when(col.rlike(DIGITS), col.try_cast("long"))
-
-
-def id_text(col: Column) -> Column:
-    """Canonical decimal string of an integer id, as stored in the ledger."""
-    return col.cast("string")

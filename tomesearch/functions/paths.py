@@ -40,10 +40,15 @@ def folder_hour(rel_path: Column) -> Column:
 
 
 def ingest_date(ts: Column) -> Column:
-    """Zero-padded UTC date key yyyyMMdd of a timestamp (session time zone must be UTC)."""
-    return F.date_format(ts, "yyyyMMdd")
+    """Zero-padded UTC date key yyyyMMdd of a timestamp, in any session time zone."""
+    return F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")), "yyyyMMdd")
 
 
 def ingest_hour(ts: Column) -> Column:
     """Zero-padded UTC hour key HH of a timestamp."""
-    return F.date_format(ts, "HH")
+    return F.lpad(F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("string"), 2, "0")
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of a timestamp's UTC hour, in any session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

@@ -5,25 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PAYLOAD_SCHEMA = (
-    "struct<title:string, authors:array<struct<name:string>>, languages:array<string>>"
-)
 
-
-def parsed_payload(payload: Column) -> Column:
-    """The payload as a struct; bad JSON or a non-object gives null fields."""
-    return F.from_json(payload, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+def _text_at(value: Column, path: str) -> Column:
+    """The string at a path of a parsed payload; null if there is none or it is no string."""
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(kind == "STRING", F.try_variant_get(value, path, "string"))
 
 
 def payload_fields(http_status: Column, payload: Column) -> list[Column]:
-    """title, author and language of a response; all null unless the status is 200."""
-    p = parsed_payload(payload)
-    ok = F.coalesce(http_status == 200, F.lit(False))
-    # A JSON value that is not an object (for example a bare list) has no fields.
-    is_object = F.coalesce(F.ltrim(payload).startswith("{"), F.lit(False))
-    keep = ok & is_object
-    return [
-        F.when(keep, p.getField("title")).alias("title"),
-        F.when(keep, F.get(p.getField("authors"), 0).getField("name")).alias("author"),
-        F.when(keep, F.get(p.getField("languages"), 0)).alias("language"),
-    ]
+    """title, author and language of a response; all null unless the status is 200.
+
+    A payload that is not one JSON object and nothing else has no fields, and
+    a field that is no string is null.
+    """
+    # Read as the only entry of a list, text behind the object makes the whole invalid.
+    value = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    keep = (http_status == 200) & F.try_variant_get(value, "$[1]", "variant").isNull()
+    paths = {"title": "$[0].title", "author": "$[0].authors[0].name", "language": "$[0].languages[0]"}
+    return [F.when(keep, _text_at(value, path)).alias(name) for name, path in paths.items()]

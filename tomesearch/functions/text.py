@@ -80,22 +80,6 @@ def is_index_term(term: Column) -> Column:
     return (F.length(term) > 1) & ~term.isin(STOP_WORDS)
 
 
-def ascii_casefold(col: Column) -> Column:
-    """Lower-case for comparisons that should ignore case."""
-    return F.lower(col)
-
-
-def literal_contains_ci(col: Column, needle: str) -> Column:
-    """Case-insensitive literal substring test; null never matches.
-
-    Both sides are upper- then lower-cased, which folds the full Unicode case
-    mappings (so 'STRASSE' and 'straße' meet through their upper-case forms).
-    The needle is compared with `contains`, so '%', '_' and '\\' are literal.
-    """
-    folded = F.lower(F.upper(col))
-    return folded.contains(F.lower(F.upper(F.lit(needle))))
-
-
 def casefold(col: Column) -> Column:
-    """Unicode case folding for grouping keys: upper-case, then lower-case."""
-    return F.lower(F.upper(col))
+    """Unicode case folding: upper-case, then lower-case, with one form of the Greek sigma."""
+    return F.replace(F.lower(F.upper(col)), F.lit("ς"), F.lit("σ"))

@@ -134,7 +134,7 @@ def author_book_counts(books: DataFrame) -> DataFrame:
     return keyed.groupBy("author_key").agg(
         F.min_by("author", "book_id").alias("display"),
         F.count(F.lit(1)).alias("books"),
-    )
+    ).orderBy(F.desc("books"), "author_key")
 
 
 def books_by_author(books: DataFrame, s: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tomesearch.functions.ids import canonical_id
 from tomesearch.functions.markers import body_part, header_part, marker_check as marker_status
-from tomesearch.functions.paths import ingest_date, ingest_hour
+from tomesearch.functions.paths import ingest_date, ingest_hour, utc_hour
 from tomesearch.functions.text import strip
 
 DEFAULT_RETRIES = 2
@@ -41,13 +41,14 @@ def id_range(spark: SparkSession, start: int, end: int, num_partitions: int | No
     Spark generates the ids in parallel ranges, so a range of billions never
     passes through the driver. start > end is an error.
     """
-    if start > end:
-        raise ValueError("start must be <= end")
+    if end < start:
+        raise ValueError(f"no ids lie between {start} and {end}")
     if num_partitions is None:
         # At most IDS_PER_TASK ids per task, so a lost task redoes little work.
         span = end - start + 1
         num_partitions = max(spark.sparkContext.defaultParallelism, -(-span // IDS_PER_TASK))
-    ids = spark.range(start, end + 1, numPartitions=num_partitions)
+    # The last id is added apart: the end behind it may be no 64-bit integer.
+    ids = spark.range(start, end, numPartitions=num_partitions).union(spark.range(1).select(F.lit(end).alias("id")))
     return ids.select(F.col("id").cast("string").alias("raw_id"))
 
 
@@ -238,8 +239,8 @@ def crawler_run_report(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> D
 
 def stuck_books(attempts: DataFrame, min_failures: int = 10) -> DataFrame:
     """Books with at least min_failures distinct failed attempts, with runs, ever_ok and last failure."""
-    distinct_rows = attempts.dropDuplicates(list(ATTEMPT_KEY))
-    ok = attempt_ok(None)
+    distinct_rows = fetch_status_rows(attempts).dropDuplicates(list(ATTEMPT_KEY))  # the text stays behind
+    ok = F.col("ok")
     per_book = distinct_rows.groupBy("book_id").agg(
         F.count_if(~ok).alias("failures"),
         F.count_distinct("run_id").alias("runs"),
@@ -255,7 +256,7 @@ def fetch_status_rows(attempts: DataFrame) -> DataFrame:
     return attempts.select(
         *ATTEMPT_KEY,
         "fetched_at",
-        F.date_trunc("hour", "fetched_at").alias("hour_start"),
+        utc_hour(F.col("fetched_at")).alias("hour_start"),
         attempt_ok(None).alias("ok"),
         (status.isNotNull() & (status != 200)).alias("http_error"),
         status.isNull().alias("no_response"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tomesearch.functions.paths import utc_hour
 from tomesearch.operators.search import normalized_query, parse_queries
 
 
@@ -54,7 +55,7 @@ def signature_reuse_hourly(log: DataFrame) -> DataFrame:
     """
     parsed = parse_queries(log)
     sig1 = F.when(~F.col("blank"), F.col("sig1"))
-    per = parsed.groupBy(F.date_trunc("hour", "asked_at").alias("hour_start")).agg(
+    per = parsed.groupBy(utc_hour(F.col("asked_at")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("searches"),
         F.count_if(F.col("blank")).alias("blank"),
         F.count_distinct(sig1, F.col("sig2")).alias("signatures"),

@@ -179,7 +179,7 @@ def stale_index_terms(spark, d):
 
 
 def distinct_terms_approx(spark, d):
-    return ix.distinct_terms_approx(_postings(spark, d))
+    return ix.distinct_terms_approx(ix.corpus_terms(_bodies(spark, d)))
 
 
 def indexable_books(spark, d):

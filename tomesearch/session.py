@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC partition keys, adaptive execution for
 # runtime broadcast decisions, skew splitting and partition coalescing.
@@ -60,16 +60,3 @@ def run_id() -> str:
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tomesearch/{purpose}/{run_id()}"
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when it arrives in too few partitions.
-
-    Large inputs already split into many file partitions and are left alone;
-    a small file with one row group would otherwise put all work in one task.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -20,7 +20,7 @@ from tomesearch.sources.storage import read_latest, write_snapshot
 
 POSTINGS_SCHEMA = "term string, book_id long, tf long"
 PREFIX_SCHEMA = "term string, book_id long, tf long, prefix string"
-TERMS_SCHEMA = "term string, chunk int, postings map<string, bigint>"
+TERMS_SCHEMA = "term string, chunk long, postings map<string, bigint>"
 JSON_INDEX_TYPE = "map<string, map<string, bigint>>"
 
 
@@ -67,11 +67,12 @@ def prefix_layout(postings: DataFrame, partitions: int | None = None) -> DataFra
     """Postings with prefix, range-partitioned and sorted for a prefix-partitioned write.
 
     Range partitioning on (prefix, term, book_id) splits a large prefix over
-    many tasks, so a skewed first letter does not end up in one file.
+    many tasks, so a skewed first letter does not end up in one file. Spark
+    sizes the partitions unless their number is given.
     """
-    n = partitions or postings.sparkSession.sparkContext.defaultParallelism
     with_prefix = postings.select("term", "book_id", "tf", F.substring("term", 1, 1).alias("prefix"))
-    return with_prefix.repartitionByRange(n, "prefix", "term", "book_id").sortWithinPartitions(
+    number = [partitions] if partitions else []
+    return with_prefix.repartitionByRange(*number, "prefix", "term", "book_id").sortWithinPartitions(
         "prefix", "term", "book_id"
     )
 
@@ -98,7 +99,7 @@ def term_rows(postings: DataFrame, chunk_size: int = 100_000) -> DataFrame:
             F.collect_list(F.struct(F.col("book_id").cast("string"), F.col("tf")))
         ).alias("postings")
     )
-    return rows.select("term", F.col("_chunk").cast("int").alias("chunk"), "postings")
+    return rows.select("term", F.col("_chunk").alias("chunk"), "postings")
 
 
 def explode_term_rows(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from tomesearch.functions.paths import (
     lake_relative_path,
     name_id,
 )
-from tomesearch.session import spread
 
 LISTING_COLUMNS = ("path", "modified_at", "length", "content")
 
@@ -57,12 +56,13 @@ def empty_listing(spark: SparkSession) -> DataFrame:
 def decode_utf8(content: Column) -> Column:
     """Decode UTF-8 bytes, deleting invalid bytes so that their neighbours join.
 
-    Valid text is kept as is, a genuine U+FFFD included.
+    A genuine U+FFFD is kept: it waits as a noncharacter, which no text file
+    should hold, while the ones that stand for invalid bytes are deleted.
     """
     raw = content.cast("string")
-    return F.when(F.is_valid_utf8(raw), raw).otherwise(
-        F.replace(F.make_valid_utf8(raw), F.lit("\ufffd"), F.lit(""))
-    )
+    genuine, waiting = F.lit("\ufffd"), F.lit("\ufdd0")
+    cleaned = F.replace(F.make_valid_utf8(F.replace(raw, genuine, waiting)), genuine, F.lit(""))
+    return F.when(F.is_valid_utf8(raw), raw).otherwise(F.replace(cleaned, waiting, genuine))
 
 
 def with_locator(files: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def file_kind(name: Column) -> Column:
 def _scan(files: DataFrame, suffix: str, text_col: str) -> DataFrame:
     located = with_locator(files.select("path", "content"))
     picked = located.filter(F.col("name").endswith(suffix) & F.col("book_id").isNotNull())
-    return spread(picked).select(
+    return picked.select(
         "book_id",
         F.col("rel_path").alias("path"),
         decode_utf8(F.col("content")).alias(text_col),

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomesearch.functions.paths import utc_hour
 from tomesearch.operators import index as ix
 from tomesearch.operators import ingest as ig
 from tomesearch.operators.search import normalized_query, parse_queries
@@ -147,8 +148,9 @@ def index_batch_handler(out_root: str):
         per_file = ix.corpus_terms(bodies).groupBy("path", "book_id", "term").agg(
             F.count(F.lit(1)).alias("tf")
         )
-        write_batch(bodies.select("path", "book_id"), f"{out_root}/files", batch_id)
+        # The file list comes last and marks the batch as complete: readers and compaction go by it.
         write_batch(per_file, f"{out_root}/postings", batch_id)
+        write_batch(bodies.select("path", "book_id"), f"{out_root}/files", batch_id)
 
     return handle
 
@@ -244,7 +246,7 @@ def volume_batch_handler(out_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_queries(batch)
         rows = parsed.select(
-            F.date_trunc("hour", "asked_at").alias("hour_start"),
+            utc_hour(F.col("asked_at")).alias("hour_start"),
             F.when(~F.col("blank"), normalized_query(F.col("words"))).alias("query"),
         )
         counts = rows.groupBy("hour_start", "query").agg(F.count(F.lit(1)).alias("n"))
