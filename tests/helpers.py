@@ -23,3 +23,9 @@ def one_column(spark, name: str, values, typ: str = "string"):
 
 def texts(spark, values):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+
+
+def plan_steps(df, name: str) -> list[str]:
+    """The descriptions of a physical plan's steps of one kind, with the columns that each one reads."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [step for step in text.split("\n\n") if step.strip().split("\n")[0].partition(") ")[2].split(" [")[0] == name]

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tomesearch.operators import catalog as cat
 from tomesearch.operators import ingest as ig
 from tomesearch.functions.markers import END_MARKER, START_MARKER
-from helpers import one_column
+from conftest import data_dir
+from helpers import one_column, plan_steps
+from tomesearch.sources.tables import read_table
 
 CAT = "book_id long, title string, author string, language string, body_path string, extracted_at timestamp"
 T = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -136,28 +138,23 @@ def test_id_range_is_inclusive_and_checks_bounds(spark):
         ig.id_range(spark, 9, 5)
 
 
-def test_id_range_spans_the_valid_ids_of_a_work_list(spark):
-    # Odd lines on purpose: blanks, padding, a non-integer and a repeat.
-    work = one_column(spark, "raw_id", [" 12 ", "", "x7", "4", "12", "\t9\n"])
-    bounds = ig.valid_id_bounds(work).first()
-    assert (bounds["start"], bounds["end"]) == (4, 12)
-    only_bad = one_column(spark, "raw_id", ["", "abc"])
-    assert ig.valid_id_bounds(only_bad).first()["start"] is None
-
-
-def test_id_range_query_covers_the_whole_span(spark):
-    from conftest import data_dir
-    from tomesearch.plans import queries
-
-    d = data_dir("sf0.001")
-    work = spark.read.parquet(f"{d}/work_list.parquet")
-    b = ig.valid_id_bounds(work).first()
-    got = queries.id_range(spark, d).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("raw_id").alias("d"),
-        F.min(F.col("raw_id").cast("long")).alias("lo"), F.max(F.col("raw_id").cast("long")).alias("hi"),
-    ).first()
-    span = b["end"] - b["start"] + 1
-    assert (got["n"], got["d"], got["lo"], got["hi"]) == (span, span, b["start"], b["end"])
+def test_unfinished_range_leaves_out_ledger_ids(spark):
+    # Odd lines on purpose: blanks, padding, a non-integer, a far id and a repeat.
+    ledger = one_column(spark, "raw_id", [" 12 ", "", "x7", "14", "12", "\t9\n", "9990001"])
+    got = {r.raw_id for r in ig.unfinished_range(spark, ledger, 8, 14).collect()}
+    assert got == {"8", "10", "11", "13"}
+
+
+def test_texts_of_failed_attempts_cross_no_shuffle(spark):
+    attempts = read_table(spark, data_dir("sf0.001"), "fetch_attempts")
+    decisions = spark.createDataFrame([(1, "failed")], "book_id long, status string")
+    work = one_column(spark, "raw_id", ["1"])
+    for df in (
+        ig.ingest_outcomes(attempts), ig.failure_reason(attempts), ig.stuck_books(attempts),
+        ig.ledger_lines_for(decisions, work, attempts),
+    ):
+        shuffles = plan_steps(df, "Exchange")
+        assert shuffles and not [step for step in shuffles if "raw_text" in step]
 
 
 def test_id_range_spreads_a_long_span_over_tasks(spark):

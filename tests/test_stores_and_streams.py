@@ -142,13 +142,20 @@ def test_incremental_ingest_with_restart_equals_batch(spark, scratch):
     work, ledger = read_table(spark, d, "work_list"), read_table(spark, d, "ledger_lines")
     os.link(files[0], f"{landing}/{os.path.basename(files[0])}")
     sj.incremental_ingest(spark, landing, work, ledger, f"{scratch}/out", max_files_per_trigger=1)
+    # The ledger log is folded between two batches; a second call finds nothing new.
+    assert sj.compact_ledger(spark, f"{scratch}/out") == sj.compact_ledger(spark, f"{scratch}/out") == 0
     for f in files[1:]:
         os.link(f, f"{landing}/{os.path.basename(f)}")
     got = sj.incremental_ingest(spark, landing, work, ledger, f"{scratch}/out", max_files_per_trigger=1)
     att = read_table(spark, d, "fetch_attempts")
-    want = ig.ingest_decisions(ig.pending_ids(work, ledger), att).join(att.select("book_id").distinct(), "book_id", "left_semi")
+    want = ig.ingest_decisions(ig.pending_ids(work, ledger), att, order=ig.BY_ARRIVAL).join(att.select("book_id").distinct(), "book_id", "left_semi")
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.groupBy("book_id").count().filter("count > 1").count() == 0
+    # A replayed batch and a last compaction change nothing.
+    replay = spark.read.parquet(files[1])
+    sj.ingest_batch_handler(work, ledger, f"{scratch}/out")(replay, 1)
+    assert sj.compact_ledger(spark, f"{scratch}/out") == 2
+    assert sorted(sj.ingest_stream_result(spark, f"{scratch}/out").collect()) == sorted(want.collect())
 
 
 def test_status_and_volume_streams_match_batch(spark, scratch):

@@ -52,10 +52,9 @@ def id_range(spark: SparkSession, start: int, end: int, num_partitions: int | No
     return ids.select(F.col("id").cast("string").alias("raw_id"))
 
 
-def valid_id_bounds(work: DataFrame) -> DataFrame:
-    """One row (start, end): the smallest and largest valid id of a work list, nulls if none."""
-    valid = validate_ids(work).filter(F.col("kind") == "valid")
-    return valid.agg(F.min("book_id").alias("start"), F.max("book_id").alias("end"))
+def unfinished_range(spark: SparkSession, ledger: DataFrame, start: int, end: int) -> DataFrame:
+    """The work list start..end without the ids that the ledger already holds."""
+    return id_range(spark, start, end).join(done_ids(ledger), "raw_id", "left_anti")
 
 
 def ledger_read(ledger: DataFrame) -> DataFrame:
@@ -124,28 +123,25 @@ def attempt_ok(retries: int | None = DEFAULT_RETRIES) -> Column:
     return ok
 
 
-def _winner_order() -> Column:
-    return F.struct("fetched_at", "run_id", "attempt")
+# Which passing attempt wins: the earliest fetched, or for a stream the earliest logged.
+BY_FETCH = ("fetched_at", "run_id", "attempt")
+BY_ARRIVAL = ("logged_at", "fetched_at", "run_id", "attempt")
 
 
-def winning_attempts(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
-    """Per downloaded book, its earliest passing attempt with the text.
+def winning_attempts(
+    attempts: DataFrame, retries: int = DEFAULT_RETRIES, order: tuple[str, ...] = BY_FETCH, text: bool = True
+) -> DataFrame:
+    """Per downloaded book, its first passing attempt in the given order, with the text unless told otherwise.
 
     Rows are filtered to passing attempts first, then a partial min-by per
     partition keeps one candidate per book before the shuffle, so a book that
     keeps failing (a hot key) never gathers its rows in one task.
     """
-    passing = attempts.filter(attempt_ok(retries))
-    best = passing.groupBy("book_id").agg(
-        F.min_by(F.struct("run_id", "attempt", "fetched_at", "raw_text"), _winner_order()).alias("w")
-    )
-    return best.select(
-        "book_id",
-        F.col("w.run_id").alias("run_id"),
-        F.col("w.attempt").alias("attempt"),
-        F.col("w.fetched_at").alias("fetched_at"),
-        F.col("w.raw_text").alias("raw_text"),
+    kept = ["run_id", "attempt", "fetched_at"] + (["raw_text"] if text else [])
+    best = attempts.filter(attempt_ok(retries)).groupBy("book_id").agg(
+        F.min_by(F.struct(*kept), F.struct(*order)).alias("w")
     )
+    return best.select("book_id", "w.*")
 
 
 def ingest_outcomes(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
@@ -153,7 +149,7 @@ def ingest_outcomes(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> Data
     per_book = attempts.groupBy("book_id").agg(
         F.count_distinct("run_id", "attempt").alias("attempts")
     )
-    win = winning_attempts(attempts, retries).drop("raw_text")
+    win = winning_attempts(attempts, retries, text=False)
     out = per_book.join(win, "book_id", "left")
     return out.select(
         "book_id",
@@ -165,12 +161,16 @@ def ingest_outcomes(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> Data
     )
 
 
-def ingest_decisions(pending: DataFrame, attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
+def ingest_decisions(
+    pending: DataFrame, attempts: DataFrame, retries: int = DEFAULT_RETRIES, order: tuple[str, ...] = BY_FETCH
+) -> DataFrame:
     """One row per pending id: status, header, body and the UTC ingest_date and ingest_hour.
 
-    Failed rows (no passing attempt, or no attempt at all) carry nulls.
+    Failed rows (no passing attempt, or no attempt at all) carry nulls. Only
+    passing attempts meet the pending ids, so failed pages are never shuffled.
     """
-    wins = winning_attempts(attempts.join(pending, "book_id", "left_semi"), retries)
+    passing = attempts.filter(attempt_ok(retries))
+    wins = winning_attempts(passing.join(pending, "book_id", "left_semi"), retries, order)
     j = pending.select("book_id").join(wins, "book_id", "left")
     won = F.col("run_id").isNotNull()
     ts = F.col("fetched_at")
@@ -184,18 +184,25 @@ def ingest_decisions(pending: DataFrame, attempts: DataFrame, retries: int = DEF
     )
 
 
-def failure_reason(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
-    """A reason per book for the failed list, from its last attempt within the budget."""
-    within = attempts.filter(F.col("attempt") <= retries)
+def attempt_reasons(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
+    """(book_id, reason, fetched_at, run_id, attempt) of the attempts within the budget, without their text."""
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("no response"))
         .when(F.col("http_status") != 200, F.concat(F.lit("http "), F.col("http_status").cast("string")))
         .otherwise(marker_status(F.col("raw_text")))
     )
-    last = within.groupBy("book_id").agg(
-        F.max_by(reason, F.struct("fetched_at", "run_id", "attempt")).alias("reason")
+    return attempts.filter(F.col("attempt") <= retries).select("book_id", reason.alias("reason"), *BY_FETCH)
+
+
+def failure_reason(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
+    """A reason per book for the failed list, from its last attempt within the budget.
+
+    It is reduced to one row per book before any join, so neither texts nor
+    the many attempts of a hot book cross one.
+    """
+    return attempt_reasons(attempts, retries).groupBy("book_id").agg(
+        F.max_by("reason", F.struct(*BY_FETCH)).alias("reason")
     )
-    return last
 
 
 def ledger_lines_for(decisions: DataFrame, work: DataFrame, attempts: DataFrame, retries: int = DEFAULT_RETRIES,
@@ -205,8 +212,7 @@ def ledger_lines_for(decisions: DataFrame, work: DataFrame, attempts: DataFrame,
     Invalid lines already in the given ledger are not listed again, so a rerun
     adds nothing.
     """
-    reasons = failure_reason(attempts.join(decisions.filter(F.col("status") == "failed").select("book_id"), "book_id", "left_semi"), retries)
-    d = decisions.select("book_id", "status").join(reasons, "book_id", "left")
+    d = decisions.select("book_id", "status").join(failure_reason(attempts, retries), "book_id", "left")
     outcome = d.select(
         F.col("book_id").cast("string").alias("raw_id"),
         "status",

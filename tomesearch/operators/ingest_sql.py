@@ -86,6 +86,11 @@ SELECT p.book_id,
        strftime(w.fetched_at AT TIME ZONE 'UTC', '%H') AS ingest_hour
 FROM pending p LEFT JOIN winners w ON p.book_id = w.book_id"""
 
+# Streaming ingestion decides in order of arrival, and only books with attempts.
+INCREMENTAL_INGEST_SQL = f"""
+SELECT * FROM ({INGEST_RUN_SQL.replace("ORDER BY fetched_at,", "ORDER BY logged_at, fetched_at,")})
+WHERE book_id IN (SELECT book_id FROM fetch_attempts)"""
+
 CRAWLER_RUN_REPORT_SQL = f"""
 WITH per_book AS (
   SELECT run_id, book_id, bool_or(attempt <= 2 AND {PASSES}) AS ok,

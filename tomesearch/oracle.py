@@ -84,6 +84,7 @@ ORACLE_SQL = {
     "ingest_partitions": g.INGEST_PARTITIONS_SQL,
     "ingest_outcomes": g.INGEST_OUTCOMES_SQL,
     "ingest_run": g.INGEST_RUN_SQL,
+    "incremental_ingest": g.INCREMENTAL_INGEST_SQL,
     "lake_write": g.LAKE_WRITE_SQL,
     "ledger_append": g.LEDGER_APPEND_SQL,
     "crawler_run_report": g.CRAWLER_RUN_REPORT_SQL,

@@ -36,6 +36,8 @@ TITLE_PART = "quost"
 SAMPLE_TERM = "pir"
 RETRIES = ig.DEFAULT_RETRIES
 MIN_FAILURES = 10
+# The id range that a crawl covers, both ends included.
+FIRST_ID, LAST_ID = 1, 100_000
 
 
 def _stream_path(d: str, name: str) -> str:
@@ -383,11 +385,8 @@ def validate_ids(spark, d):
 
 
 def id_range(spark, d):
-    """The full work list spanned by the given list: every id from its smallest to its largest valid id."""
-    bounds = ig.valid_id_bounds(_t(spark, d, "work_list")).first()
-    if bounds["start"] is None:
-        return spark.createDataFrame([], "raw_id string")
-    return ig.id_range(spark, bounds["start"], bounds["end"])
+    """A crawl's next work list: the ids FIRST_ID..LAST_ID that the ledger does not hold yet."""
+    return ig.unfinished_range(spark, _t(spark, d, "ledger_lines"), FIRST_ID, LAST_ID)
 
 
 def pending_ids(spark, d):

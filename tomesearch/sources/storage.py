@@ -7,13 +7,14 @@ finds its committed folder and writes nothing.
 
     <root>/v=<version>/...           snapshots (one committed write each)
     <root>/batch_id=<n>/commit_id=<c>/ per-batch outputs of a stream
+    <root>/through=<n>/v=<version>/    compactions of the batches up to n
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tomesearch.session import run_id
+from tomesearch.session import new_work_path, run_id
 
 SUCCESS = "_SUCCESS"
 
@@ -54,6 +55,13 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet", partition_by:
     return path
 
 
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back, so that no later step recomputes it."""
+    path = new_work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The newest committed version folder under root, or None."""
     versions = sorted(d for d in glob_dirs(spark, f"{root.rstrip('/')}/v=*") if committed(spark, d))
@@ -94,22 +102,35 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 def committed_batches(spark: SparkSession, root: str, after: int | None = None) -> dict[int, str]:
     """{batch id: folder of its first committed attempt} under a stream output.
 
-    One glob over the commit markers finds them all, however many batches
-    the stream has written; `after` skips batches up to and including that id.
+    `after` skips batches up to and including that id: only the folders of
+    newer ones are looked into, however long the stream's history is.
     """
-    fs, p = _fs(spark, f"{root.rstrip('/')}/batch_id=*/commit_id=*/{SUCCESS}")
     first: dict[int, str] = {}
-    for status in fs.globStatus(p) or []:
-        attempt = status.getPath().getParent()
-        batch = int(attempt.getParent().getName().split("=", 1)[1])
-        if after is not None and batch <= after:
-            continue
-        folder = attempt.toString()
-        if batch not in first or folder < first[batch]:
-            first[batch] = folder
+    for folder in glob_dirs(spark, f"{root.rstrip('/')}/batch_id=*"):
+        batch = int(folder.rsplit("=", 1)[1])
+        if after is None or batch > after:
+            done = [d for d in glob_dirs(spark, f"{folder}/commit_id=*") if committed(spark, d)]
+            if done:
+                first[batch] = min(done)
     return first
 
 
+def latest_compaction(spark: SparkSession, root: str) -> tuple[str | None, int | None]:
+    """The newest finished compaction under `root` and the last batch it covers, if any."""
+    done = []
+    for folder in glob_dirs(spark, f"{root.rstrip('/')}/through=*"):
+        snapshot = latest_snapshot(spark, folder)
+        if snapshot is not None:
+            done.append((int(folder.rsplit("=", 1)[1]), snapshot))
+    through, snapshot = max(done, default=(None, None))
+    return snapshot, through
+
+
+def write_compaction(df: DataFrame, root: str, through: int) -> str:
+    """Write the compaction that covers all batches up to `through`; returns its folder."""
+    return write_snapshot(df, f"{root.rstrip('/')}/through={through:012d}")
+
+
 def read_batches(spark: SparkSession, root: str, schema: str, after: int | None = None) -> DataFrame:
     """All committed batches of a stream output, one attempt per batch, with batch_id.
 

@@ -22,11 +22,10 @@ from tomesearch.operators.search import normalized_query, parse_queries
 from tomesearch.sources.lake import scan_bodies
 from tomesearch.sources.storage import (
     committed_batches,
-    glob_dirs,
-    latest_snapshot,
+    latest_compaction,
     read_batches,
     write_batch,
-    write_snapshot,
+    write_compaction,
 )
 
 ATTEMPTS_SCHEMA = (
@@ -64,37 +63,70 @@ INGEST_LAKE_SCHEMA = "book_id long, header string, body string, ingest_date stri
 INGEST_LEDGER_SCHEMA = "raw_id string, reason string, status string"
 
 
+DECIDED_SCHEMA = "book_id long, status string"
+
+
+def decided_ids(spark: SparkSession, out_root: str) -> DataFrame:
+    """(book_id, status) of every book that the stream has decided, once each; a download beats a failure.
+
+    Reads the newest compaction of the ledger log and the batches after it.
+    """
+    snapshot, through = latest_compaction(spark, f"{out_root}/ledger_compacted")
+    lines = read_batches(spark, f"{out_root}/ledger", INGEST_LEDGER_SCHEMA, after=through)
+    decided = lines.select(F.col("raw_id").cast("long").alias("book_id"), "status")
+    if snapshot is not None:
+        decided = decided.unionByName(spark.read.schema(DECIDED_SCHEMA).parquet(snapshot))
+    return decided.groupBy("book_id").agg(F.min("status").alias("status"))  # 'downloaded' sorts first
+
+
+def compact_ledger(spark: SparkSession, out_root: str) -> int | None:
+    """Fold the ledger log into one snapshot of decided ids; returns the last batch it covers.
+
+    A batch writes its ledger lines last, so a batch in the log is complete.
+    Nothing is deleted, an unfinished compaction is never read, and compacting
+    again without new batches writes nothing.
+    """
+    root = f"{out_root}/ledger_compacted"
+    _, through = latest_compaction(spark, root)
+    new = committed_batches(spark, f"{out_root}/ledger", after=through)
+    if not new:
+        return through
+    write_compaction(decided_ids(spark, out_root), root, max(new))
+    return max(new)
+
+
 def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retries: int = ig.DEFAULT_RETRIES):
     """foreachBatch handler of streaming ingestion.
 
     Per batch: pending ids (valid work ids not in the starting ledger and not
     downloaded by an earlier batch) with a passing attempt in this batch are
-    downloaded with their earliest passing attempt; the lake rows are written
-    first, then the ledger lines. Books with attempts but no passing one are
-    listed as failed once, and can still be downloaded by a later batch.
+    downloaded with the passing attempt that was logged first; the lake rows
+    are written first, then the ledger lines. Books with attempts but no
+    passing one are listed as failed once, and can still be downloaded by a
+    later batch.
     """
     lake_root, ledger_root = f"{out_root}/lake", f"{out_root}/ledger"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = read_batches(spark, ledger_root, INGEST_LEDGER_SCHEMA)
-        downloaded = done.filter(F.col("status") == "downloaded").select(F.col("raw_id").cast("long").alias("book_id"))
-        failed_before = done.filter(F.col("status") == "failed").select(F.col("raw_id").cast("long").alias("book_id"))
-        pending = ig.pending_ids(work, ledger).join(downloaded, "book_id", "left_anti")
-        tried = batch.join(pending, "book_id", "left_semi")
-        decisions = ig.ingest_decisions(tried.select("book_id").distinct(), tried, retries)
-        wins = decisions.filter(F.col("status") == "downloaded").select(
-            "book_id", "header", "body", "ingest_date", "ingest_hour"
+        decided = decided_ids(spark, out_root)
+        downloaded = decided.filter(F.col("status") == "downloaded")
+        tried = batch.select("book_id").distinct().join(ig.pending_ids(work, ledger), "book_id", "left_semi")
+        pending = tried.join(downloaded, "book_id", "left_anti")
+        decisions = ig.ingest_decisions(pending, batch, retries, ig.BY_ARRIVAL)
+        write_batch(
+            decisions.filter(F.col("status") == "downloaded").drop("status"), lake_root, batch_id,
+            partition_by=["ingest_date", "ingest_hour"],
         )
-        write_batch(wins, lake_root, batch_id, partition_by=["ingest_date", "ingest_hour"])
-        new_failures = decisions.filter(F.col("status") == "failed").join(failed_before, "book_id", "left_anti")
-        reasons = ig.failure_reason(tried.join(new_failures, "book_id", "left_semi"), retries)
+        wins = read_batches(spark, lake_root, INGEST_LAKE_SCHEMA, after=batch_id - 1).select("book_id")
+        failed = pending.join(wins, "book_id", "left_anti").join(decided, "book_id", "left_anti")
+        reasons = failed.join(ig.failure_reason(batch, retries), "book_id", "left")
         lines = wins.select(
             F.col("book_id").cast("string").alias("raw_id"),
             F.lit(None).cast("string").alias("reason"),
             F.lit("downloaded").alias("status"),
         ).unionByName(
-            new_failures.select("book_id").join(reasons, "book_id", "left").select(
+            reasons.select(
                 F.col("book_id").cast("string").alias("raw_id"),
                 F.coalesce("reason", F.lit("no passing attempt")).alias("reason"),
                 F.lit("failed").alias("status"),
@@ -119,19 +151,9 @@ def incremental_ingest(spark: SparkSession, attempts_path: str, work: DataFrame,
 
 def ingest_stream_result(spark: SparkSession, out_root: str) -> DataFrame:
     lake = read_batches(spark, f"{out_root}/lake", INGEST_LAKE_SCHEMA).drop("batch_id")
-    lines = read_batches(spark, f"{out_root}/ledger", INGEST_LEDGER_SCHEMA)
-    failed = (
-        lines.filter(F.col("status") == "failed")
-        .select(F.col("raw_id").cast("long").alias("book_id"))
-        .distinct()
-        .join(lake.select("book_id"), "book_id", "left_anti")
+    return decided_ids(spark, out_root).join(lake, "book_id", "left").select(
+        "book_id", "status", "header", "body", "ingest_date", "ingest_hour"
     )
-    down = lake.select("book_id", F.lit("downloaded").alias("status"), "header", "body", "ingest_date", "ingest_hour")
-    fail = failed.select(
-        "book_id", F.lit("failed").alias("status"),
-        *[F.lit(None).cast("string").alias(c) for c in ("header", "body", "ingest_date", "ingest_hour")],
-    )
-    return down.unionByName(fail)
 
 
 # ---- index -----------------------------------------------------------------
@@ -155,34 +177,20 @@ def index_batch_handler(out_root: str):
     return handle
 
 
-COMPACTED_SCHEMA = "path string, book_id long, term string, tf long"
-
-
-def _compacted(spark: SparkSession, out_root: str) -> tuple[DataFrame | None, int | None]:
-    """The newest compacted per-file postings and the last batch they cover, if any."""
-    done = []
-    for d in glob_dirs(spark, f"{out_root}/compacted/through=*"):
-        if latest_snapshot(spark, d) is not None:
-            done.append((int(d.rstrip("/").rsplit("=", 1)[1]), d))
-    if not done:
-        return None, None
-    through, folder = max(done)
-    return spark.read.schema(COMPACTED_SCHEMA).parquet(latest_snapshot(spark, folder)), through
-
-
 def current_file_postings(spark: SparkSession, out_root: str) -> DataFrame:
     """(path, book_id, term, tf) of the latest delivery of every body file seen so far.
 
     Starts from the newest compaction, if any, and merges only the batches
     after it: a file delivered again replaces its compacted rows.
     """
-    base, through = _compacted(spark, out_root)
+    snapshot, through = latest_compaction(spark, f"{out_root}/compacted")
     files = read_batches(spark, f"{out_root}/files", FILES_SCHEMA, after=through)
     latest = files.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
     per_file = read_batches(spark, f"{out_root}/postings", FILE_POSTINGS_SCHEMA, after=through)
     fresh = per_file.join(latest, ["path", "batch_id"], "left_semi").select("path", "book_id", "term", "tf")
-    if base is None:
+    if snapshot is None:
         return fresh
+    base = spark.read.schema(FILE_POSTINGS_SCHEMA).parquet(snapshot)
     kept = base.join(latest.select("path"), "path", "left_anti")
     return kept.unionByName(fresh)
 
@@ -207,16 +215,15 @@ def compact_index(spark: SparkSession, out_root: str) -> DataFrame:
     nothing. Returns one row: through_batch, the snapshot folder (null when
     there was nothing to fold) and its postings rows.
     """
-    ids = list(committed_batches(spark, f"{out_root}/files"))
-    _, through = _compacted(spark, out_root)
-    schema = "through_batch long, snapshot string, postings long"
-    if not ids or (through is not None and max(ids) <= through):
-        return spark.createDataFrame([(through, None, None)], schema)
-    last = max(ids)
-    folder = write_snapshot(current_file_postings(spark, out_root), f"{out_root}/compacted/through={last:012d}")
-    written = spark.read.schema(COMPACTED_SCHEMA).parquet(folder)
+    root = f"{out_root}/compacted"
+    _, through = latest_compaction(spark, root)
+    new = committed_batches(spark, f"{out_root}/files", after=through)
+    if not new:
+        return spark.createDataFrame([(through, None, None)], "through_batch long, snapshot string, postings long")
+    folder = write_compaction(current_file_postings(spark, out_root), root, max(new))
+    written = spark.read.schema(FILE_POSTINGS_SCHEMA).parquet(folder)
     return written.agg(F.count(F.lit(1)).alias("postings")).select(
-        F.lit(last).cast("long").alias("through_batch"), F.lit(folder).alias("snapshot"), "postings"
+        F.lit(max(new)).cast("long").alias("through_batch"), F.lit(folder).alias("snapshot"), "postings"
     )
 
 
