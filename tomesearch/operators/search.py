@@ -10,6 +10,9 @@ queries are first reduced to distinct signatures. A hot query repeated a
 million times is answered once; its hits are fanned back out to the log rows
 at the end. Top-k uses `row_number() <= k`, which Spark plans as a partial
 per-partition limit before the shuffle.
+
+The postings of the query terms are written once to the shared folder, so the
+corpus is counted once for each search job, and every later step reads only them.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tomesearch.functions.text import is_blank, split_words
+from tomesearch.functions.text import casefold, is_blank, split_words
+from tomesearch.sources.storage import write_once
 
 TOP_K = 50
+ID_BLOCK = 100_000  # book ids in one block; a common term's postings are joined block by block
 
 
 def _mode(op: Column) -> Column:
@@ -100,37 +105,34 @@ def signature_terms(parsed: DataFrame) -> DataFrame:
     return _exploded_terms(sigs, SIG)
 
 
+def term_postings(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """(term, block, book_id, tf) of the given terms' postings, stored; a block is a range of book ids."""
+    found = postings.join(terms.select("term").distinct(), "term", "left_semi")
+    return write_once(
+        found.select("term", F.floor(F.col("book_id") / ID_BLOCK).alias("block"), "book_id", "tf"), "term_postings"
+    )
+
+
 def signature_matches(sig_terms: DataFrame, postings: DataFrame) -> DataFrame:
     """(sig1, sig2, book_id, score) of every match, before any cut.
 
     AND keeps books holding every distinct query term; OR keeps books holding
-    any. An AND signature with a term absent from the index (a stop word, say)
-    can match nothing, so it is dropped before its postings are joined.
+    any. `postings` may come from `term_postings`; other postings are stored
+    that way first. An AND signature meets only the blocks in which each of
+    its terms occurs, so one with a term absent from the index (a stop word,
+    say) meets none. Joining by term and block spreads a common term over as
+    many tasks as it has blocks.
     """
-    index_terms = postings.select("term").distinct()
-    present = (
-        sig_terms.filter(F.col("mode") == "and")
-        .join(index_terms, "term", "left_semi")
-        .groupBy(*SIG, "n_terms")
-        .agg(F.count(F.lit(1)).alias("n_present"))
-        .filter(F.col("n_present") == F.col("n_terms"))
-        .select(*SIG)
-    )
-    usable = sig_terms.filter(F.col("mode") == "or").unionByName(
-        sig_terms.filter(F.col("mode") == "and").join(present, SIG, "left_semi")
-    )
-    # need: how many distinct terms a book must hold (all for AND, one for OR);
-    # every grouping key is a fixed-width long.
+    if "block" not in postings.columns:
+        postings = term_postings(sig_terms, postings)
+    # need: how many distinct terms a book must hold (all for AND, one for OR).
     need = F.when(F.col("mode") == "or", F.lit(1)).otherwise(F.col("n_terms")).cast("long")
-    narrow = usable.select(*SIG, need.alias("need"), "term", "weight")
-    # Only the postings of query terms move, and they move once, by book: the
-    # term join then keeps that layout and the per-(signature, book) sum runs
-    # without shuffling the (much larger) join output.
-    relevant = postings.select("term", "book_id", "tf").join(
-        narrow.select("term").distinct(), "term", "left_semi"
-    ).repartition("book_id")
-    joined = narrow.join(relevant, "term")
-    per_book = joined.groupBy(*SIG, "need", "book_id").agg(
+    narrow = sig_terms.select(*SIG, need.alias("need"), "term", "weight")
+    held = narrow.join(postings.select("term", "block").distinct(), "term")
+    several = held.filter("need > 1")
+    full = several.groupBy(*SIG, "block", "need").agg(F.count(F.lit(1)).alias("n")).filter("n = need")
+    usable = held.filter("need = 1").unionByName(several.join(full, [*SIG, "block"], "left_semi"))
+    per_book = usable.join(postings, ["term", "block"]).groupBy(*SIG, "need", "book_id").agg(
         F.count(F.lit(1)).alias("matched"),
         F.sum(F.col("weight") * F.col("tf")).alias("score"),
     )
@@ -195,34 +197,28 @@ def search_filtered(log: DataFrame, postings: DataFrame, books: DataFrame, k: in
     ignoring case. A filter drops books lacking the field.
     """
     parsed = parse_queries(log)
-    ftext = F.concat_ws(
-        "\u0001", "qkey", F.coalesce(F.concat(F.lit("a"), "author"), F.lit("")),
-        F.coalesce(F.concat(F.lit("l"), "lang"), F.lit("")),
-    )
-    fkeys = {"f1": F.xxhash64(ftext), "f2": F.xxhash64(F.lit("\u0001"), ftext)}
-    keyed = parsed.filter(~F.col("blank")).withColumns(fkeys)
-    filters = keyed.select(
-        "f1", "f2", *SIG, F.col("author").alias("f_author"), F.col("lang").alias("f_lang")
-    ).dropDuplicates(["f1", "f2"])
-    matches = signature_matches(signature_terms(parsed), postings)
-    meta = books.select("book_id", "title", "author", "language")
-    candidates = filters.join(matches, SIG).join(meta, "book_id", "left")
-    author_ok = F.col("f_author").isNull() | F.coalesce(
-        _contains_ci(F.col("author"), F.col("f_author")), F.lit(False)
-    )
-    lang_ok = F.col("f_lang").isNull() | F.coalesce(
-        F.lower(F.upper("language")) == F.lower(F.upper("f_lang")), F.lit(False)
-    )
-    kept = candidates.filter(author_ok & lang_ok)
-    top = top_k(kept, ["f1", "f2"], k)
-    ids = keyed.select("query_id", "f1", "f2")
-    return ids.join(top, ["f1", "f2"]).select(
-        "query_id", "rank", "book_id", "score", "title", "author", "language"
+    stored = term_postings(signature_terms(parsed), postings)
+    filtered = F.col("author").isNotNull() | F.col("lang").isNotNull()
+    plain = search_batch(log.filter(~filtered), stored, books, k)
+
+    asked = parsed.filter(filtered & ~F.col("blank")).withColumns(
+        {"f_author": casefold(F.col("author")), "f_lang": casefold(F.col("lang"))}
     )
+    request = F.struct("f_author", "f_lang", *SIG)
+    keyed = asked.withColumns({"f1": F.xxhash64(F.to_json(request)), "f2": F.xxhash64(F.lit("\u0001"), F.to_json(request))})
+    filters = keyed.select("f1", "f2", *SIG, "f_author", "f_lang").dropDuplicates(["f1", "f2"])
+    # A filter drops books that lack the field, so only catalogued books can stay.
+    meta = books.select("book_id", "title", "author", "language").filter("author is not null or language is not null")
+    matches = signature_matches(signature_terms(asked), stored).join(meta, "book_id")
+    author_ok = F.col("f_author").isNull() | casefold(F.col("author")).contains(F.col("f_author"))
+    lang_ok = F.col("f_lang").isNull() | (casefold(F.col("language")) == F.col("f_lang"))
+    top = top_k(filters.join(matches, SIG).filter(author_ok & lang_ok), ["f1", "f2"], k)
+    return keyed.select("query_id", "f1", "f2").join(top, ["f1", "f2"]).select(*plain.columns).unionByName(plain)
 
 
-def _contains_ci(col: Column, needle: Column) -> Column:
-    return F.lower(F.upper(col)).contains(F.lower(F.upper(needle)))
+def blank_query_errors(log: DataFrame) -> DataFrame:
+    """(query_id, error) of the log rows that a search can't answer, to publish beside its hits."""
+    return log.filter(is_blank(F.col("q"))).select("query_id", F.lit("blank query").alias("error"))
 
 
 def search_response(log: DataFrame, postings: DataFrame, books: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -291,7 +287,7 @@ def search_one(postings: DataFrame, books: DataFrame | None, q: str, op: str = "
     A blank query is an error, as for a request without text.
     """
     if q is None or not q.strip():
-        raise ValueError("q is required")
+        raise ValueError(f"the query {q!r} is blank")
     spark = postings.sparkSession
     log = spark.createDataFrame([(0, q, op)], "query_id long, q string, op string")
     parsed = parse_queries(log)
