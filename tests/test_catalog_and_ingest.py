@@ -160,3 +160,26 @@ def test_texts_of_failed_attempts_cross_no_shuffle(spark):
 def test_id_range_spreads_a_long_span_over_tasks(spark):
     df = ig.id_range(spark, 1, 3 * ig.IDS_PER_TASK)
     assert df.rdd.getNumPartitions() >= 3
+
+
+def test_reconciled_rows_prefer_headers_and_name_their_source(spark):
+    headers = spark.createDataFrame([(1, "Tides", " ", None, "p", T), (2, None, "Bell", "English", "q", T)], CAT)
+    api = spark.createDataFrame(
+        [(1, "Other", "Ames", None), (3, "Reefs", None, "en")], "book_id long, title string, author string, language string"
+    )
+    got = {r.book_id: r for r in cat.metadata_reconcile(headers, api).collect()}
+    assert (got[1].title, got[1].source_title, got[1].author, got[1].source_author) == ("Tides", "header", "Ames", "api")
+    assert (got[1].language, got[1].source_language, got[1].body_path) == (None, None, "p")
+    assert (got[2].title, got[2].author, got[3].title, got[3].source_language) == (None, "Bell", "Reefs", "api")
+
+
+def test_run_report_and_stuck_books_count_copies_once(spark):
+    text = f"h{START_MARKER}b{END_MARKER}"
+    tries = [(1, 7, 0, 503, T, None), (1, 7, 0, 503, T, None), (1, 7, 1, None, T, None), (2, 7, 0, 200, T, text), (1, 8, 3, 200, T, text)]
+    attempts = spark.createDataFrame(
+        tries, "run_id long, book_id long, attempt int, http_status int, fetched_at timestamp, raw_text string"
+    )
+    report = {r.run_id: (r.books, r.downloaded, r.failed, r.attempts) for r in ig.crawler_run_report(attempts).collect()}
+    assert report == {1: (2, 0, 2, 3), 2: (1, 1, 0, 1)}
+    (stuck,) = ig.stuck_books(attempts, min_failures=2).collect()
+    assert (stuck.book_id, stuck.failures, stuck.runs, stuck.ever_ok) == (7, 2, 2, True)

@@ -79,8 +79,8 @@ def test_lake_append_replaces_only_the_same_hour(spark, scratch):
     rows = "book_id long, header string, body string, ingest_date string, ingest_hour string"
     first = spark.createDataFrame([(1, "h", "old", "20260301", "07"), (1, "h", "keep", "20260302", "07")], rows)
     second = spark.createDataFrame([(1, "h2", "new", "20260301", "07")], rows)
-    lake_store.append_lake(first, f"{scratch}/lake", "b1")
-    lake_store.append_lake(second, f"{scratch}/lake", "b2")
+    lake_store.append_lake(first, f"{scratch}/lake")
+    lake_store.append_lake(second, f"{scratch}/lake")
     got = sorted((r.ingest_date, r.body, r.path) for r in lake_store.read_lake(spark, f"{scratch}/lake").collect())
     assert got == [("20260301", "new", "20260301/07/1_body.txt"), ("20260302", "keep", "20260302/07/1_body.txt")]
 

@@ -6,6 +6,8 @@ whole-stage code generation and never call back into Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,8 @@ LINE_SPLIT = f"\\r\\n|{BREAK_CLASS}"
 
 # A token is a maximal run of ASCII letters, digits and apostrophes.
 TOKEN_PATTERN = "[A-Za-z0-9']+"
+# The same for texts in any language: letters, combining marks, decimal digits and apostrophes.
+UNICODE_TOKEN_PATTERN = r"[\p{L}\p{M}\p{Nd}']+"
 
 # The 43 stop words dropped from the index.
 STOP_WORDS = (
@@ -70,14 +74,14 @@ def split_words(col: Column) -> Column:
     )
 
 
-def raw_tokens(col: Column) -> Column:
+def raw_tokens(col: Column, pattern: str = TOKEN_PATTERN) -> Column:
     """Array of the token runs of a text, in order, case kept."""
-    return F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(col, F.lit(pattern), 0)
 
 
-def is_index_term(term: Column) -> Column:
+def is_index_term(term: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """A lower-cased token is an index term if longer than one character and not a stop word."""
-    return (F.length(term) > 1) & ~term.isin(STOP_WORDS)
+    return (F.length(term) > 1) & ~term.isin(list(stop_words))
 
 
 def casefold(col: Column) -> Column:

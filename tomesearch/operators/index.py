@@ -9,30 +9,34 @@ repeats before the shuffle on (term, book_id).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tomesearch.functions.text import is_index_term, raw_tokens
+from tomesearch.functions.text import STOP_WORDS, TOKEN_PATTERN, is_index_term, raw_tokens
 
 
-def corpus_tokens(bodies: DataFrame) -> DataFrame:
+def corpus_tokens(bodies: DataFrame, pattern: str = TOKEN_PATTERN) -> DataFrame:
     """One row per token occurrence: path, book_id, token (lower-cased, unfiltered)."""
     return bodies.select(
-        "path", "book_id", F.explode(raw_tokens(F.col("body"))).alias("token")
+        "path", "book_id", F.explode(raw_tokens(F.col("body"), pattern)).alias("token")
     ).select("path", "book_id", F.lower("token").alias("token"))
 
 
-def corpus_terms(bodies: DataFrame) -> DataFrame:
+def corpus_terms(bodies: DataFrame, pattern: str = TOKEN_PATTERN, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """One row per kept term occurrence: path, book_id, term."""
-    tokens = corpus_tokens(bodies)
-    return tokens.filter(is_index_term(F.col("token"))).select(
+    tokens = corpus_tokens(bodies, pattern)
+    return tokens.filter(is_index_term(F.col("token"), stop_words)).select(
         "path", "book_id", F.col("token").alias("term")
     )
 
 
-def term_frequencies(bodies: DataFrame) -> DataFrame:
+def term_frequencies(
+    bodies: DataFrame, pattern: str = TOKEN_PATTERN, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Postings (term, book_id, tf); copies of a book in several hours add up."""
-    terms = corpus_terms(bodies)
+    terms = corpus_terms(bodies, pattern, stop_words)
     return terms.groupBy("term", "book_id").agg(F.count(F.lit(1)).alias("tf"))
 
 

@@ -184,3 +184,15 @@ per AS (
 SELECT p.book_id, p.copies, p.hours, p.texts, p.texts > 1 AS texts_differ, p.first_path, p.latest_path,
        c.body_path AS catalog_path, coalesce(c.body_path = p.latest_path, false) AS catalog_is_latest
 FROM per p LEFT JOIN catalog_snapshot c USING (book_id)"""
+
+UNICODE_INDEX_SQL = f"""WITH {LAKE_STEPS},
+words AS (SELECT book_id, lower(replace(unnest(regexp_extract_all(body, '[\\p{{L}}\\p{{M}}\\p{{Nd}}'']+')), chr(304), 'i' || chr(775))) AS term FROM bodies)
+SELECT term, book_id, count(*)::BIGINT AS tf FROM words WHERE length(term) > 1 GROUP BY term, book_id"""
+
+PURGE_REMOVED_BOOKS_SQL = f"""WITH {LAKE_STEPS},
+present AS (SELECT DISTINCT book_id FROM lake_keyed WHERE suffix_kind IS NOT NULL AND book_id IS NOT NULL),
+held AS (SELECT book_id FROM catalog_snapshot UNION SELECT book_id FROM index_snapshot UNION SELECT book_id FROM indexed_list)
+SELECT book_id, book_id IN (SELECT book_id FROM catalog_snapshot) AS in_catalog,
+       (SELECT count(DISTINCT term) FROM index_snapshot i WHERE i.book_id = held.book_id)::BIGINT AS postings,
+       book_id IN (SELECT book_id FROM indexed_list) AS in_indexed_list
+FROM held WHERE book_id NOT IN (SELECT book_id FROM present)"""

@@ -24,6 +24,20 @@ def top_queries(log: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "query", "searches")
 
 
+def query_completions(log: DataFrame, k: int = 10) -> DataFrame:
+    """(prefix, rank, query, searches): the k most frequent normalized queries for every typed beginning.
+
+    Ties go by query text. Queries are counted before they are cut into
+    prefixes, and each task keeps only k queries of a prefix for the shuffle.
+    """
+    counts = normalized_searches(log).groupBy("query").agg(F.count(F.lit(1)).alias("searches"))
+    cuts = counts.select("query", "searches", F.explode(F.sequence(F.lit(1), F.length("query"))).alias("n"))
+    typed = cuts.select(F.substring("query", F.lit(1), F.col("n")).alias("prefix"), "query", "searches")
+    w = Window.partitionBy("prefix").orderBy(F.desc("searches"), "query")
+    ranked = typed.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("prefix", F.col("rank").cast("int").alias("rank"), "query", "searches")
+
+
 def query_heavy_hitters_approx(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Normalized searches with at least `min_share` of all non-blank searches.
 

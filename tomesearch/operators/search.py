@@ -113,6 +113,17 @@ def term_postings(terms: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def in_blocks(wanted: DataFrame, postings: DataFrame) -> DataFrame:
+    """A row of `wanted` (sig1, sig2, need, term, ...) for each block in which its signature can match.
+
+    Where a signature needs several terms, all must occur in the block.
+    """
+    held = wanted.join(postings.select("term", "block").distinct(), "term")
+    several = held.filter("need > 1")
+    full = several.groupBy(*SIG, "block", "need").agg(F.count(F.lit(1)).alias("n")).filter("n = need")
+    return held.filter("need = 1").unionByName(several.join(full, [*SIG, "block"], "left_semi"))
+
+
 def signature_matches(sig_terms: DataFrame, postings: DataFrame) -> DataFrame:
     """(sig1, sig2, book_id, score) of every match, before any cut.
 
@@ -127,11 +138,7 @@ def signature_matches(sig_terms: DataFrame, postings: DataFrame) -> DataFrame:
         postings = term_postings(sig_terms, postings)
     # need: how many distinct terms a book must hold (all for AND, one for OR).
     need = F.when(F.col("mode") == "or", F.lit(1)).otherwise(F.col("n_terms")).cast("long")
-    narrow = sig_terms.select(*SIG, need.alias("need"), "term", "weight")
-    held = narrow.join(postings.select("term", "block").distinct(), "term")
-    several = held.filter("need > 1")
-    full = several.groupBy(*SIG, "block", "need").agg(F.count(F.lit(1)).alias("n")).filter("n = need")
-    usable = held.filter("need = 1").unionByName(several.join(full, [*SIG, "block"], "left_semi"))
+    usable = in_blocks(sig_terms.select(*SIG, need.alias("need"), "term", "weight"), postings)
     per_book = usable.join(postings, ["term", "block"]).groupBy(*SIG, "need", "book_id").agg(
         F.count(F.lit(1)).alias("matched"),
         F.sum(F.col("weight") * F.col("tf")).alias("score"),

@@ -135,3 +135,33 @@ FROM per"""
 SEARCH_STORED_INDEX_SQL = f"""WITH postings AS (SELECT DISTINCT term, book_id, tf FROM index_snapshot),
 {PARSED_STEPS}, {_match_steps(None)}
 SELECT query_id, rank, book_id, score FROM top"""
+
+QUERY_COMPLETIONS_SQL = f"""WITH {PARSED_STEPS},
+counts AS (SELECT query, count(*)::BIGINT AS searches FROM normal GROUP BY query),
+typed AS (
+  SELECT query, searches, unnest(range(1, length(query) + 1)) AS n FROM counts
+)
+SELECT substring(query, 1, n) AS prefix,
+       row_number() OVER (PARTITION BY substring(query, 1, n) ORDER BY searches DESC, query)::INT AS rank, query, searches
+FROM typed QUALIFY rank <= 10"""
+
+# Tries every position of every file that holds the phrase's first token.
+PHRASE_SEARCH_SQL = f"""WITH {INDEX_STEPS},
+phrases AS (
+  SELECT query_id, list_transform(regexp_extract_all(q, '[A-Za-z0-9'']+'), lambda w: lower(w)) AS words FROM search_log
+),
+texts AS (
+  SELECT path, book_id, list_transform(regexp_extract_all(body, '[A-Za-z0-9'']+'), lambda w: lower(w)) AS toks FROM bodies
+),
+places AS (SELECT book_id, path, unnest(range(1, len(toks) + 1)) AS pos FROM texts),
+firsts AS (SELECT p.book_id, p.path, p.pos, t.toks[p.pos] AS word, t.toks FROM places p JOIN texts t USING (path)),
+distinct_phrases AS (SELECT DISTINCT words FROM phrases WHERE len(words) > 0),
+found AS (
+  SELECT d.words, f.book_id, count(*)::BIGINT AS occurrences
+  FROM distinct_phrases d JOIN firsts f ON d.words[1] = f.word
+  WHERE f.toks[f.pos:f.pos + len(d.words) - 1] = d.words GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY words ORDER BY occurrences DESC, book_id)::INT AS rank FROM found
+)
+SELECT query_id, rank, book_id, occurrences FROM phrases JOIN ranked USING (words) WHERE rank <= 50"""

@@ -20,6 +20,8 @@ ORACLE_SQL = {
     "corpus_tokens": k.CORPUS_TOKENS_SQL,
     "corpus_terms": k.CORPUS_TERMS_SQL,
     "term_frequencies": k.TERM_FREQUENCIES_SQL,
+    "custom_index": k.UNICODE_INDEX_SQL,
+    "purge_removed_books": k.PURGE_REMOVED_BOOKS_SQL,
     "index_rebuild": k.TERM_FREQUENCIES_SQL,
     "index_json_write": k.TERM_FREQUENCIES_SQL,
     "incremental_index": k.TERM_FREQUENCIES_SQL,
@@ -52,6 +54,8 @@ ORACLE_SQL = {
     "zero_hit_queries": s.ZERO_HIT_QUERIES_SQL,
     "search_term_coverage": s.SEARCH_TERM_COVERAGE_SQL,
     "top_queries": s.TOP_QUERIES_SQL,
+    "query_completions": s.QUERY_COMPLETIONS_SQL,
+    "phrase_search": s.PHRASE_SEARCH_SQL,
     "query_volume_hourly": s.QUERY_VOLUME_HOURLY_SQL,
     "signature_reuse_hourly": s.SIGNATURE_REUSE_HOURLY_SQL,
     "header_fields": c.HEADER_FIELDS_SQL,

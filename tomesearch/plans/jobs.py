@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from tomesearch.operators import catalog as cat
 from tomesearch.operators import index as ix
 from tomesearch.operators import ingest as ig
-from tomesearch.session import run_id
 from tomesearch.sources import catalog_store, index_store, lake_store, ledger_store
-from tomesearch.sources.lake import scan_bodies, scan_headers
-from tomesearch.sources.storage import read_latest, write_snapshot
+from tomesearch.sources.lake import lake_book_ids, read_lake_files, scan_bodies, scan_headers, with_locator
+from tomesearch.sources.storage import read_latest, write_once, write_snapshot
 
 
 @dataclass
@@ -114,15 +113,109 @@ def ingest_run(spark: SparkSession, work: DataFrame, ledger_root: str, attempts:
     staged = write_snapshot(decisions, staged_root)
     decided = spark.read.parquet(staged)
     downloads = decided.filter(F.col("status") == "downloaded")
-    lake_store.append_lake(downloads, lake_root, run_id())
+    lake_store.append_lake(downloads, lake_root)
     lines = ig.ledger_lines_for(decided, work, attempts, retries, ledger)
     ledger_store.append_ledger(lines, ledger_root)
     return IngestRun(decided, lake_store.read_lake(spark, lake_root), ledger_store.read_ledger(spark, ledger_root))
 
 
 def lake_from_listing(lake_files: DataFrame) -> DataFrame:
-    """The text-tree lake as Parquet lake rows: one per (book_id, folder) with header and body."""
+    """The text-tree lake as Parquet lake rows: one per (book_id, folder) with header and body.
+
+    Of several files of one kind ('7_body.txt', '07_body.txt') the one with the greatest path counts.
+    """
     keys = ["book_id", "ingest_date", "ingest_hour"]
-    b = scan_bodies(lake_files).select(*keys, "body")
-    h = scan_headers(lake_files).select(*keys, "header")
-    return h.join(b, keys, "full_outer").select("book_id", "header", "body", "ingest_date", "ingest_hour")
+    files = scan_bodies(lake_files).withColumnRenamed("body", "text").withColumn("kind", F.lit("body")).unionByName(
+        scan_headers(lake_files).withColumnRenamed("header", "text").withColumn("kind", F.lit("header"))
+    )
+
+    def latest(kind: str):
+        return F.max_by("text", F.when(F.col("kind") == kind, F.col("path"))).alias(kind)
+
+    return files.groupBy(*keys).agg(latest("header"), latest("body")).select(
+        "book_id", "header", "body", "ingest_date", "ingest_hour"
+    )
+
+
+def lake_import(spark: SparkSession, folder: str, lake_root: str) -> DataFrame:
+    """Load a folder of '<yyyyMMdd>/<HH>/<id>_header.txt' and '_body.txt' files into the Parquet lake.
+
+    Unreadable files are skipped, and a missing folder gives an empty lake.
+    """
+    lake_store.append_lake(lake_from_listing(read_lake_files(spark, folder)), lake_root)
+    return lake_store.read_lake(spark, lake_root)
+
+
+@dataclass
+class FullRefresh:
+    ingest: IngestRun
+    catalog: CatalogRefresh
+    index: IndexBuild
+    books: DataFrame
+
+
+def full_refresh(spark: SparkSession, lake_files: DataFrame, work: DataFrame, ledger_root: str, attempts: DataFrame,
+                 lake_root: str, stored: DataFrame, out_root: str, as_of: dt.datetime,
+                 retries: int = ig.DEFAULT_RETRIES) -> FullRefresh:
+    """Ingest pending books, then refresh the catalog and rebuild the index over old and new files alike.
+
+    A book in the lake at `lake_root` replaces its files of the same hour in
+    the listing `lake_files`. `books` has one row per book with a file:
+    whether this run downloaded it, its catalog fields, and its number of
+    distinct terms and of their occurrences.
+    """
+    run = ingest_run(spark, work, ledger_root, attempts, lake_root, retries)
+    hour = ["book_id", "ingest_date", "ingest_hour"]
+    old = with_locator(lake_files.select("path", "content")).join(run.lake.select(*hour), hour, "left_anti")
+    files = old.select("path", "content").unionByName(lake_store.as_listing(run.lake))
+    catalog = catalog_refresh(spark, files, stored, out_root, as_of)
+    build = index_rebuild(spark, files, out_root)
+    new = run.decisions.filter("status = 'downloaded'").select("book_id", F.lit(True).alias("is_new"))
+    counts = build.postings.groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("terms"), F.sum("tf").alias("occurrences")
+    )
+    books = (
+        lake_book_ids(files)
+        .join(new, "book_id", "left")
+        .join(catalog.catalog.select("book_id", "title", "author", "language", "body_path"), "book_id", "left")
+        .join(counts, "book_id", "left")
+        .fillna({"is_new": False, "terms": 0, "occurrences": 0})
+    )
+    return FullRefresh(run, catalog, build, books.select(
+        "book_id", "is_new", "title", "author", "language", "body_path", "terms", "occurrences"
+    ))
+
+
+@dataclass
+class Purge:
+    catalog: DataFrame
+    postings: DataFrame
+    indexed: DataFrame
+    removed: DataFrame
+
+
+def purge_removed_books(spark: SparkSession, lake_files: DataFrame, catalog: DataFrame, postings: DataFrame,
+                        indexed: DataFrame, out_root: str) -> Purge:
+    """Drop books without any file in the lake from the catalog, the index and the list of indexed ids.
+
+    The cleaned tables are written as new snapshots. `removed` reports each
+    book that at least one of the three held.
+    """
+    no = F.lit(False)
+    held = (
+        catalog.select("book_id", F.lit(True).alias("in_catalog"), F.lit(None).cast("string").alias("term"), no.alias("in_indexed_list"))
+        .union(postings.select("book_id", no, "term", no).distinct())
+        .union(indexed.select("book_id", no, F.lit(None).cast("string"), F.lit(True)))
+    )
+    gone = held.filter("book_id is not null").join(lake_book_ids(lake_files), "book_id", "left_anti")
+    removed = write_once(gone.groupBy("book_id").agg(
+        F.bool_or("in_catalog").alias("in_catalog"),
+        F.count("term").alias("postings"),
+        F.bool_or("in_indexed_list").alias("in_indexed_list"),
+    ), "removed_books")
+
+    def cleaned(table: DataFrame, name: str) -> DataFrame:
+        kept = table.join(removed, "book_id", "left_anti").select(*table.columns)
+        return spark.read.parquet(write_snapshot(kept, f"{out_root}/{name}"))
+
+    return Purge(cleaned(catalog, "catalog"), cleaned(postings, "index"), cleaned(indexed, "indexed"), removed)

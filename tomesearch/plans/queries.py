@@ -14,10 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomesearch.functions.text import UNICODE_TOKEN_PATTERN
 from tomesearch.operators import catalog as cat
 from tomesearch.operators import index as ix
 from tomesearch.operators import ingest as ig
 from tomesearch.operators import lake_reports as lr
+from tomesearch.operators import phrases as ph
 from tomesearch.operators import query_log as ql
 from tomesearch.operators import search as se
 from tomesearch.plans import jobs
@@ -121,6 +123,11 @@ def term_frequencies(spark, d):
     return _postings(spark, d)
 
 
+def custom_index(spark, d):
+    """Postings for a lake in many languages: letters and digits of any script, and no stop words."""
+    return ix.term_frequencies(_bodies(spark, d), UNICODE_TOKEN_PATTERN, stop_words=())
+
+
 def posting_lists(spark, d):
     return ix.posting_lists(_postings(spark, d))
 
@@ -249,6 +256,15 @@ def search_response(spark, d):
     return se.search_response(_t(spark, d, "search_log"), _postings(spark, d), _t(spark, d, "catalog_snapshot"))
 
 
+def phrase_search(spark, d):
+    """Every logged query as an exact phrase over the lake's bodies."""
+    return ph.phrase_search(_t(spark, d, "search_log"), _bodies(spark, d))
+
+
+def query_completions(spark, d):
+    return ql.query_completions(_t(spark, d, "search_log"))
+
+
 def zero_hit_queries(spark, d):
     return se.zero_hit_queries(_t(spark, d, "search_log"), _postings(spark, d))
 
@@ -446,7 +462,7 @@ def ledger_append(spark, d):
 def lake_write(spark, d):
     root = new_work_path(spark, "lake_write")
     lake_root = f"{root}/lake"
-    lake_store.append_lake(jobs.lake_from_listing(_t(spark, d, "lake_files")), lake_root, "0-existing")
+    lake_store.append_lake(jobs.lake_from_listing(_t(spark, d, "lake_files")), lake_root)
     ledger_root = f"{root}/ledger"
     _seeded_ledger(spark, d, ledger_root)
     jobs.ingest_run(spark, _t(spark, d, "work_list"), ledger_root, _t(spark, d, "fetch_attempts"), lake_root, RETRIES)
@@ -463,3 +479,21 @@ def incremental_ingest(spark, d):
 def fetch_status_hourly(spark, d):
     root = new_work_path(spark, "fetch_status")
     return stream_jobs.fetch_status_hourly(spark, _stream_path(d, "fetch_attempts"), root)
+
+
+def full_refresh(spark, d):
+    """Ingest, catalog and index in one run, over the given lake, ledger and catalog."""
+    root = new_work_path(spark, "full_refresh")
+    _seeded_ledger(spark, d, f"{root}/ledger")
+    return jobs.full_refresh(
+        spark, _t(spark, d, "lake_files"), _t(spark, d, "work_list"), f"{root}/ledger", _t(spark, d, "fetch_attempts"),
+        f"{root}/lake", _t(spark, d, "catalog_snapshot"), root, AS_OF, RETRIES,
+    ).books
+
+
+def purge_removed_books(spark, d):
+    """Books that left the lake, after their removal from the catalog, the index and the indexed list."""
+    return jobs.purge_removed_books(
+        spark, _t(spark, d, "lake_files"), _t(spark, d, "catalog_snapshot"), _t(spark, d, "index_snapshot"),
+        _t(spark, d, "indexed_list"), new_work_path(spark, "purge_removed_books"),
+    ).removed

@@ -7,6 +7,8 @@ every job below works on either.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ LISTING_COLUMNS = ("path", "modified_at", "length", "content")
 def read_lake_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """List a lake folder tree with the binaryFile source.
 
-    Unreadable files are skipped; a missing root gives an empty listing.
+    Unreadable files are skipped; a missing root gives an empty listing. The
+    source leaves out empty files, so these are added from its file index,
+    which Spark's driver holds anyway; their modified_at is null.
     """
     reader = (
         spark.read.format("binaryFile")
@@ -42,9 +46,17 @@ def read_lake_files(spark: SparkSession, root: str, glob: str | None = None) ->
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
         return empty_listing(spark)
-    return df.select(
-        "path", F.col("modificationTime").alias("modified_at"), "length", "content"
+    found = df.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+    indexed = spark.createDataFrame([(unquote(path),) for path in df.inputFiles()], "path string")
+    # The index writes 'file:///' where the source writes 'file:/'.
+    path = F.regexp_replace("path", "^([^/]+:)///", "$1/")
+    empty = indexed.select(path.alias("path")).join(
+        found.filter("length > 0").select(path.alias("path")), "path", "left_anti"
     )
+    return found.filter("length > 0").unionByName(empty.select(
+        "path", F.lit(None).cast("timestamp").alias("modified_at"), F.lit(0).cast("long").alias("length"),
+        F.lit(b"").alias("content"),
+    ))
 
 
 def empty_listing(spark: SparkSession) -> DataFrame:
@@ -128,3 +140,9 @@ def discover_ids(files: DataFrame) -> DataFrame:
         .select("book_id")
         .distinct()
     )
+
+
+def lake_book_ids(files: DataFrame) -> DataFrame:
+    """Distinct ids having at least one header or body file, without reading content."""
+    located = with_locator(files.select("path"))
+    return located.filter(file_kind(F.col("name")).isNotNull()).select("book_id").distinct()

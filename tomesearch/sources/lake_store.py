@@ -1,24 +1,24 @@
 """The Parquet lake: books partitioned by ingest_date and ingest_hour.
 
-Writes only append: each write adds files under the touched hours, tagged
-with a batch id. A reader keeps, per (book_id, ingest_date, ingest_hour), the
-row of the latest batch, so a new copy replaces an older one of the same hour
-while other hours stay. Old files are never rewritten, and a job can read the
-lake while another appends to it.
+    <root>/v=<version>/ingest_date=<d>/ingest_hour=<h>/...
+
+A write makes new versions of the hours that it touches: their old books, but
+for those it replaces, and the new ones. Readers take each hour's newest
+version, so they neither compare nor shuffle any text. Old files are never
+changed, and a job can read the lake while another writes to it. Two jobs must
+not write at the same time: the later one would miss the books of the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomesearch.sources.storage import path_exists
+from tomesearch.sources.storage import committed, glob_dirs, write_once, write_snapshot
 
-LAKE_SCHEMA = (
-    "book_id long, header string, body string, path string, batch string, "
-    "ingest_date string, ingest_hour string"
-)
-LAKE_COLUMNS = ("book_id", "header", "body", "path", "ingest_date", "ingest_hour")
+HOUR = ("ingest_date", "ingest_hour")
+LAKE_SCHEMA = "book_id long, header string, body string, path string, ingest_date string, ingest_hour string"
+LAKE_COLUMNS = ("book_id", "header", "body", "path", *HOUR)
 
 
 def lake_path(book_id, date, hour):
@@ -26,23 +26,48 @@ def lake_path(book_id, date, hour):
     return F.concat_ws("/", date, hour, F.concat(book_id.cast("string"), F.lit("_body.txt")))
 
 
-def append_lake(rows: DataFrame, root: str, batch: str) -> None:
-    """Append books (book_id, header, body, ingest_date, ingest_hour) as one batch."""
-    out = rows.select(
-        "book_id", "header", "body",
-        lake_path(F.col("book_id"), F.col("ingest_date"), F.col("ingest_hour")).alias("path"),
-        F.lit(batch).alias("batch"), "ingest_date", "ingest_hour",
-    )
+def _current_hours(spark: SparkSession, root: str) -> dict[str, str]:
+    """{'ingest_date=<d>/ingest_hour=<h>': folder of its newest version}."""
+    newest = {}
+    for version in sorted(glob_dirs(spark, f"{root}/v=*")):
+        if committed(spark, version):
+            for folder in glob_dirs(spark, f"{version}/ingest_date=*/ingest_hour=*"):
+                newest["/".join(folder.rsplit("/", 2)[1:])] = folder
+    return newest
+
+
+def _read(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], LAKE_SCHEMA)
+    stored = spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(*folders)
+    return stored.select(*LAKE_COLUMNS)
+
+
+def append_lake(rows: DataFrame, root: str) -> None:
+    """Add books (book_id, header, body, ingest_date, ingest_hour); each replaces its copy of the same hour."""
+    spark, root = rows.sparkSession, root.rstrip("/")
+    new = rows.select("book_id", "header", "body", lake_path(F.col("book_id"), *map(F.col, HOUR)).alias("path"), *HOUR)
+    current = _current_hours(spark, root)
+    if current:
+        new = write_once(new, "lake_rows")
+        # One row for each touched hour reaches the driver, to choose the folders to read.
+        touched = {f"ingest_date={r[0]}/ingest_hour={r[1]}" for r in new.select(*HOUR).distinct().collect()}
+        old = _read(spark, root, sorted(current[h] for h in touched & set(current)))
+        new = new.unionByName(old.join(new.select("book_id", *HOUR), ["book_id", *HOUR], "left_anti"))
     # Sorting by hour lets each task write one file per hour at a time.
-    out.sortWithinPartitions("ingest_date", "ingest_hour").write.mode("append").partitionBy(
-        "ingest_date", "ingest_hour"
-    ).parquet(root)
+    write_snapshot(new.sortWithinPartitions(*HOUR), root, partition_by=list(HOUR))
 
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
-    """The current lake: one row per (book_id, ingest_date, ingest_hour), latest batch wins."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], LAKE_SCHEMA).select(*LAKE_COLUMNS)
-    df = spark.read.schema(LAKE_SCHEMA).parquet(root)
-    w = Window.partitionBy("book_id", "ingest_date", "ingest_hour").orderBy(F.col("batch").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*LAKE_COLUMNS)
+    """The current lake: one row per (book_id, ingest_date, ingest_hour); a missing lake is empty."""
+    root = root.rstrip("/")
+    return _read(spark, root, sorted(_current_hours(spark, root).values()))
+
+
+def as_listing(lake: DataFrame) -> DataFrame:
+    """The lake's books as a listing of header and body files, for the jobs that read one."""
+    body, header = F.col("path"), F.regexp_replace("path", "_body\\.txt$", "_header.txt")
+    files = lake.select(F.explode(F.array(
+        F.struct(header.alias("path"), F.col("header").alias("text")), F.struct(body.alias("path"), F.col("body").alias("text"))
+    )).alias("file")).filter("file.text is not null")
+    return files.select("file.path", F.encode("file.text", "UTF-8").alias("content"))
