@@ -24,7 +24,7 @@ from tomesearch.functions.text import casefold, is_blank, split_words
 from tomesearch.sources.storage import write_once
 
 TOP_K = 50
-ID_BLOCK = 100_000  # book ids in one block; a common term's postings are joined block by block
+ID_BLOCK = 100_000  # book ids in one block of stored postings
 
 
 def _mode(op: Column) -> Column:
@@ -129,17 +129,22 @@ def signature_matches(sig_terms: DataFrame, postings: DataFrame) -> DataFrame:
 
     AND keeps books holding every distinct query term; OR keeps books holding
     any. `postings` may come from `term_postings`; other postings are stored
-    that way first. An AND signature meets only the blocks in which each of
-    its terms occurs, so one with a term absent from the index (a stop word,
-    say) meets none. Joining by term and block spreads a common term over as
-    many tasks as it has blocks.
+    that way first. An AND signature with a term absent from the index (a stop
+    word, say) can match nothing, so it is dropped before the join.
     """
     if "block" not in postings.columns:
         postings = term_postings(sig_terms, postings)
+    several = sig_terms.filter("mode = 'and'")
+    present = (
+        several.join(postings.select("term").distinct(), "term", "left_semi")
+        .groupBy(*SIG, "n_terms").agg(F.count(F.lit(1)).alias("n")).filter("n = n_terms")
+    )
+    usable = sig_terms.filter("mode = 'or'").unionByName(several.join(present, SIG, "left_semi"))
     # need: how many distinct terms a book must hold (all for AND, one for OR).
     need = F.when(F.col("mode") == "or", F.lit(1)).otherwise(F.col("n_terms")).cast("long")
-    usable = in_blocks(sig_terms.select(*SIG, need.alias("need"), "term", "weight"), postings)
-    per_book = usable.join(postings, ["term", "block"]).groupBy(*SIG, "need", "book_id").agg(
+    narrow = usable.select(*SIG, need.alias("need"), "term", "weight")
+    # Laid out by book, a common term's postings lie in many tasks, and a task's matches add up before the shuffle.
+    per_book = narrow.join(postings.repartition("book_id"), "term").groupBy(*SIG, "need", "book_id").agg(
         F.count(F.lit(1)).alias("matched"),
         F.sum(F.col("weight") * F.col("tf")).alias("score"),
     )
