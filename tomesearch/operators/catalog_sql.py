@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tomesearch.functions.text import INLINE_WS_CLASS, LINE_SPLIT
+from tomesearch.operators.ingest_sql import INCREMENTAL_INGEST_SQL
 from tomesearch.operators.lake_sql import LAKE_STEPS, WS_CHARS
 
 # Fixed extraction time of the catalog queries.
@@ -22,7 +23,7 @@ def _strict(key: str) -> str:
     return f"trim(regexp_replace({line}, '(?i)^{key}:', ''), {WS_CHARS})"
 
 
-HEADER_STEPS = LAKE_STEPS + f""",
+CATALOG_STEPS = f"""
 header_lines AS (
   SELECT book_id, path, regexp_split_to_array(header, '{LINE_SPLIT}') AS lines FROM headers
 ),
@@ -47,6 +48,22 @@ merged AS (
   SELECT * FROM fresh
 )"""
 
+HEADER_STEPS = LAKE_STEPS + "," + CATALOG_STEPS
+
+# A download replaces the header of its book and hour; only downloaded books get new rows.
+INCREMENTAL_CATALOG_SQL = f"""WITH {LAKE_STEPS},
+downloads AS (
+  SELECT book_id, header, ingest_date, ingest_hour FROM ({INCREMENTAL_INGEST_SQL}) WHERE status = 'downloaded'
+),
+current_headers AS (
+  SELECT book_id, ingest_date || '/' || ingest_hour || '/' || book_id || '_header.txt' AS path, header FROM downloads
+  UNION ALL
+  SELECT h.book_id, h.path, h.header FROM headers h JOIN downloads d USING (book_id)
+  WHERE (h.ingest_date, h.ingest_hour) <> (d.ingest_date, d.ingest_hour)
+),
+{CATALOG_STEPS.replace("FROM headers", "FROM current_headers")}
+SELECT * FROM merged"""
+
 HEADER_FIELDS_SQL = f"WITH {HEADER_STEPS} SELECT book_id, path, title, author, language FROM lenient"
 
 HEADER_FIELDS_STRICT_SQL = f"""WITH {HEADER_STEPS}

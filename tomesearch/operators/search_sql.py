@@ -63,6 +63,30 @@ SEARCH_OR_SQL = f"WITH {_steps('or')} SELECT query_id, book_id, score FROM match
 SEARCH_SCORES_SQL = f"WITH {_steps()} SELECT query_id, book_id, score FROM matches"
 SEARCH_TOP_K_SQL = f"WITH {_steps()} SELECT query_id, rank, book_id, score FROM top"
 
+# Each token's place in its file, and the text between the tokens.
+SEARCH_SNIPPETS_SQL = f"""WITH {_steps()},
+texts AS (
+  SELECT path, book_id, regexp_extract_all(body, '[A-Za-z0-9'']+') AS toks,
+         string_split_regex(body, '[A-Za-z0-9'']+') AS gaps
+  FROM (SELECT DISTINCT path, book_id, body FROM bodies)
+),
+places AS (SELECT path, book_id, unnest(range(1, len(toks) + 1)) AS pos, lower(unnest(toks)) AS term FROM texts),
+firsts AS (
+  SELECT path, book_id, term, min(pos) AS pos FROM places
+  WHERE term IN (SELECT term FROM postings) GROUP BY ALL
+),
+best AS (
+  SELECT t.query_id, t.rank, t.book_id, f.path, f.term, f.pos
+  FROM top t JOIN qterms q USING (query_id) JOIN firsts f ON f.book_id = t.book_id AND f.term = q.term
+  QUALIFY row_number() OVER (PARTITION BY t.query_id, t.rank ORDER BY f.path DESC, f.pos) = 1
+),
+edges AS (
+  SELECT b.*, toks, gaps, greatest(pos - 10, 1) AS a, least(pos + 10, len(toks)) AS z FROM best b JOIN texts USING (path)
+)
+SELECT query_id, rank, book_id, path, term,
+       array_to_string(list_transform(range(a, z), lambda i: toks[i] || gaps[i + 1]), '') || toks[z] AS snippet
+FROM edges"""
+
 SEARCH_BATCH_SQL = f"""WITH {_steps()}
 SELECT t.query_id, t.rank, t.book_id, t.score, c.title, c.author, c.language
 FROM top t LEFT JOIN catalog_snapshot c ON t.book_id = c.book_id"""

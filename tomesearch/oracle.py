@@ -46,6 +46,7 @@ ORACLE_SQL = {
     "search_or": s.SEARCH_OR_SQL,
     "search_scores": s.SEARCH_SCORES_SQL,
     "search_top_k": s.SEARCH_TOP_K_SQL,
+    "search_snippets": s.SEARCH_SNIPPETS_SQL,
     "search_stored_index": s.SEARCH_STORED_INDEX_SQL,
     "search_batch": s.SEARCH_BATCH_SQL,
     "search_enrich": s.SEARCH_BATCH_SQL,
@@ -63,6 +64,7 @@ ORACLE_SQL = {
     "catalog_rows": c.CATALOG_ROWS_SQL,
     "latest_per_book": c.LATEST_PER_BOOK_SQL,
     "catalog_upsert": c.CATALOG_UPSERT_SQL,
+    "incremental_catalog": c.INCREMENTAL_CATALOG_SQL,
     "catalog_refresh": c.CATALOG_UPSERT_SQL,
     "catalog_json_export": c.CATALOG_UPSERT_SQL,
     "catalog_jdbc_export": c.CATALOG_UPSERT_SQL,

@@ -22,6 +22,7 @@ from tomesearch.operators import lake_reports as lr
 from tomesearch.operators import phrases as ph
 from tomesearch.operators import query_log as ql
 from tomesearch.operators import search as se
+from tomesearch.operators import snippets as sn
 from tomesearch.plans import jobs
 from tomesearch.session import new_work_path
 from tomesearch.sources import catalog_store, index_store, lake_store, ledger_store
@@ -261,6 +262,12 @@ def phrase_search(spark, d):
     return ph.phrase_search(_t(spark, d, "search_log"), _bodies(spark, d))
 
 
+def search_snippets(spark, d):
+    """The top 50 of every logged query, each with the passage in which its words first occur."""
+    bodies = _bodies(spark, d)
+    return sn.search_snippets(_t(spark, d, "search_log"), bodies, ix.term_frequencies(bodies))
+
+
 def query_completions(spark, d):
     return ql.query_completions(_t(spark, d, "search_log"))
 
@@ -476,6 +483,15 @@ def incremental_ingest(spark, d):
     )
 
 
+def incremental_catalog(spark, d):
+    """The catalog kept current by streaming ingestion over the given lake, ledger and catalog."""
+    root = new_work_path(spark, "incremental_catalog")
+    return stream_jobs.incremental_catalog(
+        spark, _stream_path(d, "fetch_attempts"), _t(spark, d, "work_list"), _t(spark, d, "ledger_lines"),
+        _t(spark, d, "lake_files"), _t(spark, d, "catalog_snapshot"), root, AS_OF, RETRIES,
+    )
+
+
 def fetch_status_hourly(spark, d):
     root = new_work_path(spark, "fetch_status")
     return stream_jobs.fetch_status_hourly(spark, _stream_path(d, "fetch_attempts"), root)

@@ -10,22 +10,26 @@ Results are read back from the committed batches.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomesearch.functions.paths import utc_hour
+from tomesearch.operators import catalog as cat
 from tomesearch.operators import index as ix
 from tomesearch.operators import ingest as ig
 from tomesearch.operators.search import normalized_query, parse_queries
-from tomesearch.sources.lake import scan_bodies
+from tomesearch.sources.catalog_store import CATALOG_SCHEMA
+from tomesearch.sources.lake import scan_bodies, scan_headers
 from tomesearch.sources.storage import (
     committed_batches,
     latest_compaction,
     read_batches,
     write_batch,
     write_compaction,
+    write_once,
 )
 
 ATTEMPTS_SCHEMA = (
@@ -95,7 +99,8 @@ def compact_ledger(spark: SparkSession, out_root: str) -> int | None:
     return max(new)
 
 
-def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retries: int = ig.DEFAULT_RETRIES):
+def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retries: int = ig.DEFAULT_RETRIES,
+                         publish: Callable[[DataFrame, int], None] | None = None):
     """foreachBatch handler of streaming ingestion.
 
     Per batch: pending ids (valid work ids not in the starting ledger and not
@@ -103,7 +108,9 @@ def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retr
     downloaded with the passing attempt that was logged first; the lake rows
     are written first, then the ledger lines. Books with attempts but no
     passing one are listed as failed once, and can still be downloaded by a
-    later batch.
+    later batch. `publish` gets the batch's lake rows and id between the two
+    writes: the ledger lists no book before it is published, and a replayed
+    batch publishes the same rows again.
     """
     lake_root, ledger_root = f"{out_root}/lake", f"{out_root}/ledger"
 
@@ -118,7 +125,10 @@ def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retr
             decisions.filter(F.col("status") == "downloaded").drop("status"), lake_root, batch_id,
             partition_by=["ingest_date", "ingest_hour"],
         )
-        wins = read_batches(spark, lake_root, INGEST_LAKE_SCHEMA, after=batch_id - 1).select("book_id")
+        books = read_batches(spark, lake_root, INGEST_LAKE_SCHEMA, after=batch_id - 1)
+        if publish:
+            publish(books, batch_id)
+        wins = books.select("book_id")
         failed = pending.join(wins, "book_id", "left_anti").join(decided, "book_id", "left_anti")
         reasons = failed.join(ig.failure_reason(batch, retries), "book_id", "left")
         lines = wins.select(
@@ -156,6 +166,44 @@ def ingest_stream_result(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
+def catalog_publisher(known: DataFrame, out_root: str, as_of: dt.datetime) -> Callable[[DataFrame, int], None]:
+    """Writes a batch's catalog rows, for `ingest_batch_handler`.
+
+    `known` has the latest catalog row of each book in the older lake. Its row
+    stands where it comes from a later hour than the download, which replaces
+    any header of its own hour.
+    """
+    hour = F.substring_index("body_path", "/", 2)
+
+    def publish(books: DataFrame, batch_id: int) -> None:
+        path = F.concat_ws("/", "ingest_date", "ingest_hour", F.concat(F.col("book_id").cast("string"), F.lit("_header.txt")))
+        new = cat.catalog_rows(books.select("book_id", "header", path.alias("path")), as_of)
+        later = known.join(new.select("book_id", hour.alias("hour")), "book_id").filter(hour > F.col("hour"))
+        write_batch(cat.upsert(new, later), f"{out_root}/catalog", batch_id)
+
+    return publish
+
+
+def current_catalog(spark: SparkSession, stored: DataFrame, out_root: str) -> DataFrame:
+    """The stored catalog with the rows of all books that the stream has downloaded so far."""
+    return cat.upsert(stored, read_batches(spark, f"{out_root}/catalog", CATALOG_SCHEMA))
+
+
+def incremental_catalog(spark: SparkSession, attempts_path: str, work: DataFrame, ledger: DataFrame, lake_files: DataFrame,
+                        stored: DataFrame, out_root: str, as_of: dt.datetime, retries: int = ig.DEFAULT_RETRIES,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run streaming ingestion that also catalogs every book it downloads, and return the catalog.
+
+    The older lake is scanned once at the start of a run, not for each batch.
+    """
+    headers = scan_headers(lake_files).join(ig.pending_ids(work, ledger), "book_id", "left_semi")
+    known = write_once(cat.latest_per_book(cat.catalog_rows(headers, as_of)), "known_catalog")
+    stream = read_stream(spark, attempts_path, ATTEMPTS_SCHEMA, max_files_per_trigger)
+    handler = ingest_batch_handler(work, ledger, out_root, retries, catalog_publisher(known, out_root, as_of))
+    run_batches(stream, handler, f"{out_root}/_checkpoint")
+    return current_catalog(spark, stored, out_root)
+
+
 # ---- index -----------------------------------------------------------------
 
 FILE_POSTINGS_SCHEMA = "path string, book_id long, term string, tf long"
