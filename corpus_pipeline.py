@@ -8,6 +8,7 @@ last return the columns of `documents`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tomesearch.llm import contamination, lines, pieces, quality, queries, simhash
 from tomesearch.llm.rows import saved
@@ -25,10 +26,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the smallest doc_id; rows without an id all stay."""
+    """One document of each group of near-duplicates, the largest doc_id; rows without an id all stay.
+
+    That is the side on which line_dedup leaves shared lines, so copies keep them.
+    """
     groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    last = groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id")).select("doc_id")
+    kept = docs.join(last, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id is null"))
 
 
