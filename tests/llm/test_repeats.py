@@ -2,7 +2,7 @@ import random
 
 from corpus import documents, odd_texts
 
-from tomesearch.llm.repeats import find_repeats
+from tomesearch.llm.repeats import _extend, find_repeats
 
 
 def shared_words(texts, length):
@@ -47,6 +47,32 @@ def test_copies_keep_the_smallest_id(spark):
     assert got == [(0, 0, 0), (3, 80, 0), (3, 80, 0), (5, 80, 1), (7, 80, 1), (9, 80, 1)]
 
 
+def test_cut_words_stand_in_an_earlier_document(spark):
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    x, y = run("x", 60), run("y", 20)
+    texts = [f"{x} {run('a', 30)}", f"{x} {y} {run('b', 30)}", f"{x} {y} {run('c', 30)}", run("n", 70), f"new {run('n', 70)}"]
+    got = {(r.doc_id, r.n_words): [tuple(s) for s in r.extra] for r in find_repeats(documents(spark, texts, [1, 5, 9, None, None])).collect()}
+    assert got[1, 90] == [] and got[5, 110] == [(0, 60)] and got[9, 110] == [(0, 80)]
+    assert sorted(len(got[None, n]) for n in (70, 71)) == [0, 1]  # one copy stays without ids too
+
+
+def test_extensions_match_a_comparison_of_all_pairs():
+    r = random.Random(4)
+    for _ in range(400):
+        ids = r.choices([None, *range(8)], k=10)
+        rows = sorted(
+            (0, r.randint(0, 1), b"".join(bytes([r.randint(0, 1)] * 4) for _ in range(4)), doc, ids[doc], place)
+            for place, doc in enumerate(r.choices(range(10), k=r.randint(1, 25)))
+        )
+        order = lambda x: (x[4] is None, x[3] if x[4] is None else x[4])
+        same = lambda a, b: next((n for n in range(4) if a[2][4 * n] != b[2][4 * n]), 4)
+        want = set()
+        for a in rows:
+            others = [b for b in rows if a[1] == b[1] and a[3] != b[3]]
+            want.add((a[3], a[5], 0, max((same(a, b) for b in others), default=0), max((same(a, b) for b in others if order(b) < order(a)), default=-1)))
+        assert set(_extend(iter(rows))) == want
+
+
 def test_long_and_no_rows(spark):
     long = " ".join(f"y{i % 70_001}" for i in range(150_000))
     got = {x.doc_id: x for x in find_repeats(documents(spark, [long, long + " more", "a"])).collect()}

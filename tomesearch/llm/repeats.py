@@ -72,14 +72,20 @@ def _shared(a: bytes, b: bytes) -> int:
 
 
 def _extend(rows):
-    """How far each suffix's surroundings agree with those of another document.
+    """How far each suffix's surroundings agree with those of another document, and with those of an earlier one.
 
-    Rows (side, key, around, doc, place, later) come sorted by side, key and
+    Rows (side, key, around, doc, doc_id, place) come sorted by side, key and
     around, so the best partner is the nearest row before or behind that is
     of another document. Only a run of rows of one document is held.
     """
-    last, run = None, []  # run: [row, most words shared so far, words shared with the last other document]
+    return _extend_earlier(_extend_any(rows))
+
+
+def _extend_any(rows):
+    """Each row, the words it shares with the row before (None at a new key), and the most shared with another document."""
+    last, run = None, []  # run: [row, most words shared so far, words shared with the last other document, with the row before]
     for row in rows:
+        near = None
         if run and row[:2] == last[:2]:
             near = _shared(last[2], row[2])
             if row[3] == last[3]:
@@ -89,19 +95,38 @@ def _extend(rows):
                 for n in range(len(run) - 1, -1, -1):
                     run[n][1] = max(run[n][1], least)
                     if n:
-                        least = min(least, _shared(run[n - 1][0][2], run[n][0][2]))
-                yield from _told(run)
+                        least = min(least, run[n][3])
+                yield from ((row, near, most) for row, most, _, near in run)
                 run = []
         else:
-            yield from _told(run)
+            yield from ((row, near, most) for row, most, _, near in run)
             before, run = 0, []
-        run.append([row, before, before])
+        run.append([row, before, before, near])
         last = row
-    yield from _told(run)
+    yield from ((row, near, most) for row, most, _, near in run)
+
 
+def _extend_earlier(rows):
+    """(doc, place, side, most, earlier) of each row; earlier is the most words shared with an earlier document.
 
-def _told(run):
-    return ((doc, place, later, side, most) for (side, _, _, doc, place, later), most, _ in run)
+    It is -1 where no earlier document has the key. Documents are in the order
+    of doc_id; those without one come last, in the order of their hashes. Rows
+    wait until no row behind can be a better partner, which leaves those of
+    one document for each number of shared words.
+    """
+    waiting = []  # (order, words shared with the waiting row below, with the last earlier document, what to return)
+    for (side, _, _, doc, doc_id, place), near, most in rows:
+        order = (doc_id is None, doc if doc_id is None else doc_id)
+        if near is None:
+            yield from ((*told, before) for _, _, before, told in waiting)
+            waiting, near = [], 0
+        while waiting and (waiting[-1][0] > order or near <= waiting[-1][2]):
+            other, below, before, told = waiting.pop()
+            yield *told, max(before, near) if other > order else before
+            near = min(near, below)
+        before = -1 if not waiting else near if waiting[-1][0] < order else min(near, waiting[-1][2])
+        waiting.append((order, near, before, (doc, place, side, most)))
+    yield from ((*told, before) for _, _, before, told in waiting)
 
 
 def find_repeats(docs: DataFrame, length: int = 50, spacing: int = 25) -> DataFrame:
@@ -115,7 +140,9 @@ def find_repeats(docs: DataFrame, length: int = 50, spacing: int = 25) -> DataFr
 
     Returns a row per input row of `docs` (doc_id, text): doc_id, n_words,
     n_repeated, spans (start and end word of each passage) and extra, the
-    spans to cut so that each passage stays in its smallest doc_id. A
+    spans to cut so that each passage stays in its smallest doc_id: every word
+    in them is in a passage that a smaller doc_id has. A missing id counts as
+    larger than all others, and of documents without one the first by hash keeps the passage. A
     document is an id with its text: repeated rows are one document, and
     repeats inside one document do not count. Null and empty texts have no words.
     """
@@ -139,47 +166,45 @@ def find_repeats(docs: DataFrame, length: int = 50, spacing: int = 25) -> DataFr
             for m in row["marks"]:
                 at, end = m["place"], m["place"] + reach
                 for side, around in enumerate((codes[max(0, at - spacing + 1) : at][::-1], codes[end : end + spacing - 1])):
-                    out.append({"side": side, "key": m["key"], "around": around.tobytes(), "place": at, "later": m["later"]})
+                    out.append({"side": side, "key": m["key"], "around": around.tobytes(), "place": at})
             return (out,)
 
         return surroundings
 
     def make_spans():
         def spans(sides):
-            ends: dict = {}
-            for s in sides:
-                ends.setdefault((s["place"], s["later"]), [0, 0])[s["side"]] = s["most"]
-            join = lambda every: [
-                {"start": a, "end": b}
-                for a, b in merged([(p - e[0], p + reach + e[1]) for (p, later), e in ends.items() if later or every])
-                if b - a >= length
-            ]
-            return join(True), join(False)
+            def join(by):
+                ends: dict = {}
+                for s in sides:
+                    if s[by] >= 0:
+                        ends.setdefault(s["place"], [0, 0])[s["side"]] = s[by]
+                found = merged([(p - left, p + reach + right) for p, (left, right) in ends.items()])
+                return [{"start": a, "end": b} for a, b in found if b - a >= length]
+
+            return join("most"), join("earlier")
 
         return spans
 
     doc = F.xxhash64("doc_id", "text").alias("doc")
     scan = text_function(make_scan, "n_words long, places array<int>, keys array<long>")
     kept = saved(docs.select("doc_id", doc, scan("text").alias("f")).select("doc_id", "doc", "f.*"), "suffixes")
-    each = kept.select("doc_id", "doc", F.explode(F.arrays_zip("keys", "places")).alias("s")).select(
-        "doc_id", "doc", F.col("s.keys").alias("key"), F.col("s.places").alias("place")
+    each = kept.select("doc", F.explode(F.arrays_zip("keys", "places")).alias("s")).select(
+        "doc", F.col("s.keys").alias("key"), F.col("s.places").alias("place")
     )
     shared = (
-        each.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.min("doc_id").alias("first"))
-        .where("a != b").select("key", "first")
-    )
-    marks = each.join(shared, "key").groupBy("doc").agg(
-        F.collect_set(F.struct("place", "key", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(True)).alias("later"))).alias("marks")
+        each.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+        .where("a != b").select("key")
     )
-    around = text_function(make_surroundings, "s array<struct<side:int,key:long,around:binary,place:int,later:boolean>>")
-    texts = docs.select(doc, "text").join(marks, "doc")
+    marks = each.join(shared, "key").groupBy("doc").agg(F.collect_set(F.struct("place", "key")).alias("marks"))
+    around = text_function(make_surroundings, "s array<struct<side:int,key:long,around:binary,place:int>>")
+    texts = docs.select(doc, "doc_id", "text").join(marks, "doc")
     beside = (
-        texts.select("doc", F.explode(around(F.struct("text", "marks"))["s"]).alias("s"))
-        .select("s.side", "s.key", "s.around", "doc", "s.place", "s.later")
+        texts.select("doc", "doc_id", F.explode(around(F.struct("text", "marks"))["s"]).alias("s"))
+        .select("s.side", "s.key", "s.around", "doc", "doc_id", "s.place")
         .repartition("side", "key").sortWithinPartitions("side", "key", "around", "doc")
     )
-    extended = map_rows(beside, _extend, "doc long, place int, later boolean, side int, most int")
-    found = extended.groupBy("doc").agg(F.collect_set(F.struct("place", "later", "side", "most")).alias("sides"))
+    extended = map_rows(beside, _extend, "doc long, place int, side int, most int, earlier int")
+    found = extended.groupBy("doc").agg(F.collect_set(F.struct("place", "side", "most", "earlier")).alias("sides"))
     span = "array<struct<start:int,end:int>>"
     spans = found.select("doc", text_function(make_spans, f"spans {span}, extra {span}")("sides").alias("f")).select("doc", "f.*")
     none = F.expr(f"cast(array() as {span})")
