@@ -26,6 +26,9 @@ ASSIGN_WORDS = (b"passw", b"secret", b"token", b"api")
 SENSITIVE = re.compile(
     r"passw|passphrase|pwd|secret|token|credential|auth|bearer|private|signature|api.?key|access.?key|akia|client.?id|login", re.I | re.A
 )
+# A private key in PEM form, over all its lines; a block that never ends stops at the next one.
+PRIVATE_KEY = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----((?:(?!-----BEGIN ).)*?)-----END \1-----", re.S)
+KEY_LINE = re.compile(r"[A-Za-z0-9+/=]{32}")  # blocks without one are mere examples
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]+")
 MIN_LENGTH, CONTEXT = 12, 200
 SPAN = "kind:string,start:int,end:int"
@@ -67,6 +70,8 @@ def _scan(text: str | None) -> tuple[list[dict], list[dict]]:
     if not text:
         return [], []
     spans = known_spans(text)
+    if "PRIVATE KEY" in text:
+        spans += [(*m.span(), "novel") for m in PRIVATE_KEY.finditer(text) if KEY_LINE.search(m[2])]
     inside = lambda a, b: any(s < b and a < e for s, e, _ in spans)
     return (
         [{"kind": k, "start": a, "end": b} for a, b, k in spans],
@@ -95,7 +100,8 @@ def find_secrets(docs: DataFrame, novelty: float = 0.7, dictionary_words: int =
 
     Returns a row per input row: doc_id and spans (kind, start, end in code
     points, end exclusive), sorted by start and kind. The kinds are assign,
-    access and hex for known shapes and novel for the rest. Null and empty
+    access and hex for known shapes and novel for the rest; a private key in
+    PEM form is one novel span from its BEGIN to its END line. Null and empty
     texts have none.
     """
     found = saved(
