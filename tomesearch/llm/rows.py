@@ -76,11 +76,12 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
-def text_function(make: Callable[[], Callable[..., tuple]], schema: str):
-    """A column function that runs Python on each text; it returns a struct of `schema`.
+def batch_function(make: Callable[[], Callable[[list], tuple]], schema: str):
+    """A column function that runs Python on 64 values at a time; it returns a struct of `schema`.
 
-    `make` is called once per task, to load what the texts share, and returns
-    the function of one value that gives the struct's fields as a tuple.
+    `make` is called once per task, to load what the values share, and returns
+    the function of a list of values that gives the struct's fields, each as a
+    column of as many values.
     """
     fields = list(to_arrow_schema(StructType.fromDDL(schema)))
 
@@ -89,13 +90,23 @@ def text_function(make: Callable[[], Callable[..., tuple]], schema: str):
         for batch in batches:
             out = []
             for at in range(0, len(batch), 64):
-                columns = zip(*(work(text) for text in batch.slice(at, 64).to_pylist()))
+                columns = work(batch.slice(at, 64).to_pylist())
                 out.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields))
             yield pa.concat_arrays(out) if out else pa.array([], pa.struct(fields))
 
     return F.arrow_udf(run, schema).asNondeterministic()  # else a filter on the result would run it twice
 
 
+def text_function(make: Callable[[], Callable[..., tuple]], schema: str):
+    """Like batch_function, with a function of one value that gives the struct's fields as a tuple."""
+
+    def rows():
+        work = make()
+        return lambda values: zip(*map(work, values))
+
+    return batch_function(rows, schema)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write the table to the cluster's shared folder and read it back.
 
