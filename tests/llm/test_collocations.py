@@ -61,7 +61,7 @@ def test_several_tries_count_the_same(spark):
         [(n, lang, [a, b]) for n, (lang, a, b) in enumerate((x, *y) for x in ("en", "de") for y in ("ab", "bc", "ca", "cd"))],
         "id long, lang string, words array<string>",
     )
-    one, many = ({tuple(r) for r in extended(docs, phrases, most).collect()} for most in (100, 3))
+    one, many = ({tuple(r) for r in extended(docs, phrases, 1, most).collect()} for most in (100, 3))
     assert (0, "c", 6) in one and one <= many  # one trie leaves out what is followed by no known phrase
 
 

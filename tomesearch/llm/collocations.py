@@ -30,8 +30,9 @@ LETTERS = ~BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 class PhraseTrie:
     """A double-array trie of phrases of one length, with a root for each language.
 
-    From state s, word w leads to base[s] + w if check names s there. State 0
-    is a dead end.
+    A word's number is written as two digits, so that a state's children lie
+    close together. From state s, digit d leads to base[s] + d if check names s
+    there. State 0 is a dead end.
     """
 
     def __init__(self, phrases: pa.Table):
@@ -39,65 +40,70 @@ class PhraseTrie:
         lang = phrases["lang"].combine_chunks().dictionary_encode()
         flat = phrases["words"].combine_chunks().flatten().dictionary_encode()
         self.langs, self.words, n = lang.dictionary, flat.dictionary, phrases.num_rows
+        self.digit = int(len(self.words) ** 0.5) + 1
         path = flat.indices.to_numpy().reshape(n, -1)
         self.depth = path.shape[1]
+        path = np.stack(np.divmod(path, self.digit), axis=2).reshape(n, -1)
         order = np.lexsort([*path.T[::-1], lang.indices.to_numpy()])
         path, self.ids = path[order], phrases["id"].to_numpy()[order]
-        self.base = np.zeros(1024, np.int64)
-        self.check = np.full(1024, -1, np.int64)
-        self.roots = np.arange(1, len(self.langs) + 1)
-        self._reserve(len(self.langs) + 1)
-        self.check[: len(self.langs) + 1] = -2  # taken, and no state's child
-        self.floor = len(self.langs) + 1
+        self.roots = np.arange(1, len(self.langs) + 1, dtype=np.int32)
+        self.floor = self.end = len(self.langs) + 1  # the first slot that may be free, and the slot after the last taken one
+        self.base, self.check = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self._reserve()
+        self.check[: self.end] = -2  # taken, and no state's child
         state = self.roots[lang.indices.to_numpy()[order]]
-        for codes in path.T:
-            new = np.r_[True, (state[1:] != state[:-1]) | (codes[1:] != codes[:-1])]
-            state = self._add(state[new], codes[new])[np.cumsum(new) - 1]
-        self.phrase = np.zeros(len(self.check), np.int64)
+        for digits in path.T:
+            new = np.r_[True, (state[1:] != state[:-1]) | (digits[1:] != digits[:-1])]
+            state = self._add(state[new], digits[new])[np.cumsum(new) - 1]
+        size = self.end + self.digit
+        self.base, self.check = self.base[:size].copy(), self.check[:size].copy()
+        self.phrase = np.zeros(size, np.int32)
         self.phrase[state] = np.arange(n)
 
-    def _reserve(self, size: int) -> None:
-        """Room for `size` slots and any word beyond them."""
-        size += len(self.words) + 1
+    def _reserve(self, more: int = 0) -> None:
+        """Room for `more` slots at the end, and any digit after them."""
+        size = self.end + more + 2 * self.digit
         if size > len(self.check):
-            more = max(size, 2 * len(self.check)) - len(self.check)
-            self.check = np.r_[self.check, np.full(more, -1, np.int64)]
-            self.base = np.r_[self.base, np.zeros(more, np.int64)]
+            grown = max(size, 2 * len(self.check)) - len(self.check)
+            self.check = np.r_[self.check, np.full(grown, -1, np.int32)]
+            self.base = np.r_[self.base, np.zeros(grown, np.int32)]
 
-    def _add(self, parents: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    def _add(self, parents: np.ndarray, digits: np.ndarray) -> np.ndarray:
         """New states for the children of `parents`, which come grouped."""
         starts = np.flatnonzero(np.r_[True, parents[1:] != parents[:-1]])
         sizes = np.diff(np.r_[starts, len(parents)])
-        made = np.zeros(len(parents), np.int64)
+        made = np.zeros(len(parents), np.int32)
         for i in np.argsort(-sizes, kind="stable")[: (sizes > 1).sum()]:
             children = slice(starts[i], starts[i] + sizes[i])
-            made[children] = self._place(codes[children])
-            self.check[made[children]] = parents[starts[i]]
+            made[children] = slots = self._place(digits[children])
+            self.check[slots] = parents[starts[i]]
+            self.end = max(self.end, int(slots[-1]) + 1)
         single = starts[sizes == 1]
-        self._reserve(int((self.check != -1).sum()) + len(single))
+        self._reserve(len(single))
         made[single] = np.flatnonzero(self.check == -1)[: len(single)]
         self.check[made[single]] = parents[single]
-        self.base[parents] = made - codes
-        self._reserve(int(made.max(initial=0)) + 1)
+        self.end = max(self.end, int(made.max(initial=0)) + 1)
+        self.base[parents] = made - digits
         return made
 
-    def _place(self, codes: np.ndarray) -> np.ndarray:
-        """Free slots as far from each other as the codes, among the next few or else at the end."""
-        free = self.floor + np.flatnonzero(self.check[self.floor : self.floor + 256] == -1)[:32]
-        self._reserve(int(free.max(initial=0)) + 1)
-        slots = free[:, None] + (codes - codes[0])
+    def _place(self, digits: np.ndarray) -> np.ndarray:
+        """Free slots as far from each other as the digits, among the next few or else at the end."""
+        self._reserve()
+        free = self.floor + np.flatnonzero(self.check[self.floor : min(self.end, self.floor + 1024)] == -1)
+        slots = free[:, None] + (digits - digits[0])
         fits = np.flatnonzero((self.check[slots] == -1).all(axis=1))
         if len(fits):
             return slots[fits[0]]
-        self.floor += 64
-        end = int(np.flatnonzero(self.check != -1)[-1]) + 1
-        self._reserve(end + 1)
-        return end + codes - codes[0]
+        if self.floor + 1024 < self.end:
+            self.floor += 128
+        return self.end + digits - digits[0]
 
-    def step(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Where each state goes with its word; unknown words are -1."""
-        to = self.base[states] + codes
-        return np.where((self.check[to] == states) & (codes >= 0), to, 0)
+        for digits in np.divmod(words, self.digit):
+            to = self.base[states] + digits
+            states = np.where(self.check[to] == states, to, 0)
+        return np.where(words >= 0, states, 0)
 
 
 def split_words(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
@@ -160,45 +166,42 @@ def _longer(trie, whole: bool):
     return run
 
 
-def extended(docs: DataFrame, phrases: DataFrame, most: int) -> DataFrame:
+def extended(docs: DataFrame, phrases: DataFrame, min_count: int, most: int) -> DataFrame:
     """How often each of `phrases` (id, lang, words) is followed by each word within a piece: id, next, n.
 
-    `docs` has lang and text. A trie holds at most `most` phrases, which bounds
-    what is sent to the tasks; more phrases take several tries, each with a pass
-    of its own over the texts.
+    `docs` has lang and text. Only counts of at least `min_count` are returned.
+    A trie holds at most `most` phrases, about 50 bytes each, which bounds what
+    is sent to the tasks; more phrases take several tries, each with a pass of
+    its own over the texts.
     """
     spark, blocks = docs.sparkSession, -(-phrases.count() // most) or 1
-    counts = None
+    counts, tries = spark.createDataFrame([], "id long, next string, n long"), []
     for b in range(blocks):
         block = phrases.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).select("id", "lang", "words").toArrow()
         if block.num_rows:
-            trie = spark.sparkContext.broadcast(PhraseTrie(block))
-            part = docs.select("lang", "text").mapInArrow(_longer(trie, blocks == 1), "id long, next string, n long")
-            counts = part if counts is None else counts.union(part)
-    if counts is None:
-        return spark.createDataFrame([], "id long, next string, n long")
-    return counts.groupBy("id", "next").agg(F.sum("n").alias("n"))
+            tries.append(spark.sparkContext.broadcast(PhraseTrie(block)))
+            counts = counts.union(docs.select("lang", "text").mapInArrow(_longer(tries[-1], blocks == 1), counts.schema))
+    found = saved(counts.groupBy("id", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrase-counts")
+    for trie in tries:
+        trie.destroy()
+    return found
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, most: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
     """lang, phrase, size and n of all phrases of up to `longest` words with `min_count` occurrences; lang and n of all words."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     no_words = F.expr("cast(array() as array<string>)")
-    known = saved(docs.select("lang").distinct().select(F.monotonically_increasing_id().alias("id"), "lang", no_words.alias("words")), "phrases")
-    found, totals = [], None
+    number = F.monotonically_increasing_id().alias("id")
+    known = saved(docs.select("lang").distinct().select(number, "lang", no_words.alias("words")), "phrases")
+    every = totals = None
     for size in range(1, longest + 1):
-        counts = extended(docs, known, most)
+        counts = extended(docs, known, min_count if size > 1 else 1, most)
         if size == 1:
-            counts = saved(counts, "phrase-words")
             totals = counts.groupBy("id").agg(F.sum("n").alias("n")).join(known, "id").select("lang", "n")
         longer = counts.where(F.col("n") >= min_count).join(known.select("id", "lang", "words"), "id")
-        known = saved(
-            longer.select(F.monotonically_increasing_id().alias("id"), "lang", F.concat("words", F.array("next")).alias("words"), "n"), "phrases"
-        )
-        found.append(known.select("lang", F.array_join("words", " ").alias("phrase"), F.lit(size).alias("size"), "n"))
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
+        known = saved(longer.select(number, "lang", F.concat("words", F.array("next")).alias("words"), "n"), "phrases")
+        found = known.select("lang", F.array_join("words", " ").alias("phrase"), F.lit(size).alias("size"), "n")
+        every = found if every is None else every.unionByName(found)
     return every, totals
 
 

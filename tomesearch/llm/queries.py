@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomesearch.llm import (
     brown, collocations, contamination, hilbert, licences, lines, pieces, quality, repeats, secrets, simhash, wordpieces,
 )
-from tomesearch.llm.rows import batch_function, saved
+from tomesearch.llm.rows import saved
 from tomesearch.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -59,17 +57,8 @@ def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's count of lower-case word pieces, and digests of its ids and of the text decoded from them."""
     spec = wordpieces.read_spec(os.path.join(os.environ["TOKENIZER_DIR"], WORD_MODEL))
-
-    def digest(column: list) -> tuple:
-        return ([hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest() for ids in column],)
-
     done = wordpieces.decode(wordpieces.encode(read_table(spark, tables_dir, "documents"), spec), spec)
-    return done.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        batch_function(lambda: digest, "ids_sha256 string")("ids")["ids_sha256"].alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return done.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:

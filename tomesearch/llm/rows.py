@@ -76,8 +76,8 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
-def batch_function(make: Callable[[], Callable[[list], tuple]], schema: str):
-    """A column function that runs Python on 64 values at a time; it returns a struct of `schema`.
+def batch_function(make: Callable[[], Callable[[list], tuple]], schema: str, step: int = 64):
+    """A column function that runs Python on `step` values at a time; it returns a struct of `schema`.
 
     `make` is called once per task, to load what the values share, and returns
     the function of a list of values that gives the struct's fields, each as a
@@ -89,8 +89,8 @@ def batch_function(make: Callable[[], Callable[[list], tuple]], schema: str):
         work = make()
         for batch in batches:
             out = []
-            for at in range(0, len(batch), 64):
-                columns = work(batch.slice(at, 64).to_pylist())
+            for at in range(0, len(batch), step):
+                columns = work(batch.slice(at, step).to_pylist())
                 out.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields))
             yield pa.concat_arrays(out) if out else pa.array([], pa.struct(fields))
 

@@ -20,11 +20,15 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tomesearch.llm.rows import batch_function
+from tomesearch.llm.rows import batch_function, text_function
 
 REMEMBERED = 400_000  # distinct pieces of text whose ids a task keeps
 
 
+# Text whose normal form, lower case and kinds of characters are the same in every version of Unicode.
+SIMPLE = re.compile("[!-~À-ÖØ-öø-ÿ]+").fullmatch
+
+
 class WordTrie:
     """Ids of words under a table of merges, in which each token comes from one merge of earlier tokens."""
 
@@ -73,37 +77,37 @@ class WordTrie:
         """Whether the two tokens can stand side by side in an encoding."""
         return self.stable(right) and not self._joined(left, right, float("inf"))
 
-    def _last(self, word: str, stop: int, tokens: dict[str, int], before: list[tuple[int, int]]) -> tuple[int, int]:
-        """The last token of word[:stop], and where it starts."""
-        for start in range(stop - 1, -1, -1):
-            token = tokens.get(word[start:stop])
-            if token is None:
-                break  # no token ends like this
-            if token >= 0 and (self.adjacent(before[start][0], token) if start else self.stable(token)):
-                return token, start
-        raise ValueError(f"no token for {word[stop - 1]!r}")
-
     def encode(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """The ids of each word."""
-        done, path, last, find = {}, "", [(-1, 0)], self._last  # last[n]: last token of path[:n]
+        done, path = {}, ""
+        last, starts = [-1], [0]  # the last token of path[:n], and where it starts
+        inner, closing, stable, adjacent = self.inner.get, self.closing.get, self.stable, self.adjacent
         for word in sorted(words):
-            token = self.closing.get(word, -1)
-            if token >= 0 and self.stable(token):
+            token, size = closing(word, -1), len(word)
+            if token >= 0 and stable(token):
                 done[word] = (token,)
                 continue
-            shared, most = 0, min(len(path), len(word) - 1)
+            shared, most = 0, min(len(path), size - 1)
             while shared < most and path[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1 :]
-            for stop in range(shared + 1, len(word)):
-                last.append(find(word, stop, self.inner, last))
-            path = word[:-1]
-            token, start = find(word, len(word), self.closing, last)
-            ids = [token]
-            while start:
-                token, start = last[start]
-                ids.append(token)
+            del last[shared + 1 :], starts[shared + 1 :]
+            for stop in range(shared + 1, size + 1):
+                find = inner if stop < size else closing
+                for start in range(stop - 1, -1, -1):
+                    token = find(word[start:stop])
+                    if token is None:
+                        raise ValueError(f"no token for {word[stop - 1]!r}")  # none ends like this
+                    if token >= 0 and (adjacent(last[start], token) if start else stable(token)):
+                        break
+                last.append(token)
+                starts.append(start)
+            ids, stop = [], size
+            while stop:
+                ids.append(last[stop])
+                stop = starts[stop]
             done[word] = tuple(reversed(ids))
+            del last[size:], starts[size:]
+            path = word[:-1]
         return done
 
 
@@ -117,7 +121,7 @@ class WordCodec:
 
     `spec` is the JSON of a tokenizer that drops white space. Texts are cut at
     ASCII white space; the library normalises each distinct piece and splits it
-    into words, but for pieces of printable ASCII, where its rules are simple.
+    into words, but for pieces of Western European letters, where its rules are simple.
     """
 
     def __init__(self, spec: str):
@@ -136,6 +140,7 @@ class WordCodec:
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.cut = re.compile(f"({'|'.join(longest_first)})").split if added else lambda text: [text]
         self.plain = self._plain_words(rules)
+        self.letters = {ord(c): "".join(self._by_library(c)) for c in map(chr, range(0xC0, 0x100))}
         self.ids: dict[bytes | str, tuple[int, ...]] = {}  # of pieces
         self.known: dict[str, tuple[int, ...]] = {}  # of words
 
@@ -146,20 +151,20 @@ class WordCodec:
 
     @staticmethod
     def _plain_words(rules: dict):
-        """The words of a piece of printable ASCII, if the tokenizer lower-cases it and then takes a pattern's matches."""
+        """Finds the words of a lower-case piece, if the tokenizer lower-cases texts and takes a pattern's matches."""
         steps = [s["type"] for s in (rules["normalizer"] or {}).get("normalizers", [])]
         split, *rest = rules["pre_tokenizer"].get("pretokenizers", [{}])
         matches = split.get("type") == "Split" and split["behavior"] == "Removed" and split["invert"]
         as_bytes = [(r["type"], r.get("add_prefix_space"), r.get("use_regex")) for r in rest] == [("ByteLevel", False, False)]
         if steps != ["NFC", "Replace", "Lowercase"] or not matches or not as_bytes:
             return None
-        find = regex.compile(split["pattern"]["Regex"]).findall
-        return lambda piece: find(piece.lower())
+        return regex.compile(split["pattern"]["Regex"]).findall
 
     def _words(self, piece: bytes) -> list[str]:
         text = piece.decode()
-        if self.plain and text.isascii() and text.isprintable():
-            return self.plain(text)
+        if self.plain and SIMPLE(text):
+            words = self.plain(text.lower())
+            return words if text.isascii() else [w.translate(self.letters) for w in words]
         return self._by_library(text)
 
     def _pieces(self, text: str | None) -> list[bytes | str]:
@@ -182,10 +187,7 @@ class WordCodec:
         of = self.known.__getitem__
         self.ids |= self.added
         self.ids |= {p: of(ws[0]) if len(ws) == 1 else tuple(chain.from_iterable(map(of, ws))) for p, ws in words.items()}
-        return [np.array(list(chain.from_iterable(map(self.ids.__getitem__, found))), np.int32) for found in pieces]
-
-    def decode(self, ids: list[int]) -> str:
-        return self.library.decode(ids, skip_special_tokens=False)
+        return [np.array(list(chain.from_iterable(map(self.ids.__getitem__, found))), "<u4") for found in pieces]
 
 
 def read_spec(path: str) -> str:
@@ -195,20 +197,29 @@ def read_spec(path: str) -> str:
 
 
 def encode(docs: DataFrame, spec: str) -> DataFrame:
-    """doc_id and ids of every row of `docs` (doc_id, text); null and empty texts have no ids."""
+    """doc_id, n_tokens and ids of every row of `docs` (doc_id, text); null and empty texts have no ids.
+
+    ids are little-endian unsigned 32-bit integers, the form in which training reads them.
+    """
 
     def make():
         codec = WordCodec(spec)
-        return lambda texts: (codec.encode(texts),)
 
-    return docs.select("doc_id", batch_function(make, "ids array<int>")("text")["ids"].alias("ids"))
+        def work(texts):
+            ids = codec.encode(texts)
+            return [len(i) for i in ids], [i.tobytes() for i in ids]
+
+        return work
+
+    found = batch_function(make, "n_tokens long, ids binary", step=512)("text")
+    return docs.select("doc_id", found.alias("f")).select("doc_id", "f.n_tokens", "f.ids")
 
 
 def decode(encoded: DataFrame, spec: str) -> DataFrame:
     """`encoded` with the text that its ids stand for, as column decoded, special tokens included."""
 
     def make():
-        codec = WordCodec(spec)
-        return lambda ids: ([codec.decode(i or []) for i in ids],)
+        library = Tokenizer.from_str(spec)
+        return lambda ids: (library.decode(np.frombuffer(ids or b"", "<u4").tolist(), skip_special_tokens=False),)
 
-    return encoded.withColumn("decoded", batch_function(make, "decoded string")("ids")["decoded"])
+    return encoded.withColumn("decoded", text_function(make, "decoded string")("ids")["decoded"])
