@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tomesearch.llm.rows import saved
 
-SLICE = 16 << 20  # bytes of text that a task works on at once
+SLICE = 6 << 20  # bytes of text that a task works on at once
 
 FOLDED = np.arange(256, dtype=np.uint8)
 FOLDED[65:91] += 32
