@@ -82,13 +82,13 @@ def test_custom_tokens_keep_other_scripts_and_stop_words(spark):
 
 
 def test_search_reads_the_postings_once(spark):
-    postings = spark.range(6).selectExpr("'sea' as term", f"id * {se.ID_BLOCK} as book_id", "id + 1 as tf")
+    postings = spark.range(6).selectExpr("'sea' as term", f"id * 100000 as book_id", "id + 1 as tf")
     log = spark.createDataFrame([(1, "sea", "and"), (2, "sea reef", "and"), (3, "sea reef", "or"), (4, None, "or")], LOG)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         got = se.search_matches(log, postings)
         assert not plan_steps(got, "Range")  # only the stored postings are read
-        assert sorted({(r.query_id, r.book_id // se.ID_BLOCK, r.score) for r in got.collect()}) == [
+        assert sorted({(r.query_id, r.book_id // 100000, r.score) for r in got.collect()}) == [
             (q, i, i + 1) for q in (1, 3) for i in range(6)
         ]
     finally:

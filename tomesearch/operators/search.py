@@ -8,24 +8,21 @@ the sum of the book's tf over the query's term occurrences.
 Search work depends only on a query's term multiset and mode, so logged
 queries are first reduced to distinct signatures. A hot query repeated a
 million times is answered once; its hits are fanned back out to the log rows
-at the end. Top-k uses `row_number() <= k`, which Spark plans as a partial
-per-partition limit before the shuffle.
-
-The postings of the query terms are written once to the shared folder, so the
-corpus is counted once for each search job, and every later step reads only them.
+at the end. `scoring` finds the matches of a signature.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomesearch.functions.text import casefold, is_blank, split_words
+from tomesearch.operators.scoring import (
+    SIG, TOP_K, best_matches, matched_signatures, signature_matches, term_postings, top_k,
+)
+from tomesearch.operators.substrings import containing
 from tomesearch.sources.storage import write_once
 
-TOP_K = 50
-ID_BLOCK = 100_000  # book ids in one block of stored postings
-
 
 def _mode(op: Column) -> Column:
     return F.when(F.lower(op) == F.lit("or"), F.lit("or")).otherwise(F.lit("and"))
@@ -96,62 +93,12 @@ def query_terms(log: DataFrame) -> DataFrame:
     return ok.select("query_id", "term", "weight", "mode", "n_terms").unionByName(errors)
 
 
-SIG = ["sig1", "sig2"]
-
-
 def signature_terms(parsed: DataFrame) -> DataFrame:
     """Distinct (sig1, sig2, mode, n_terms, term, weight) over the non-blank queries."""
     sigs = parsed.filter(~F.col("blank")).select(*SIG, "mode", "words").dropDuplicates(SIG)
     return _exploded_terms(sigs, SIG)
 
 
-def term_postings(terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """(term, block, book_id, tf) of the given terms' postings, stored; a block is a range of book ids."""
-    found = postings.join(terms.select("term").distinct(), "term", "left_semi")
-    return write_once(
-        found.select("term", F.floor(F.col("book_id") / ID_BLOCK).alias("block"), "book_id", "tf"), "term_postings"
-    )
-
-
-def in_blocks(wanted: DataFrame, postings: DataFrame) -> DataFrame:
-    """A row of `wanted` (sig1, sig2, need, term, ...) for each block in which its signature can match.
-
-    Where a signature needs several terms, all must occur in the block.
-    """
-    held = wanted.join(postings.select("term", "block").distinct(), "term")
-    several = held.filter("need > 1")
-    full = several.groupBy(*SIG, "block", "need").agg(F.count(F.lit(1)).alias("n")).filter("n = need")
-    return held.filter("need = 1").unionByName(several.join(full, [*SIG, "block"], "left_semi"))
-
-
-def signature_matches(sig_terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """(sig1, sig2, book_id, score) of every match, before any cut.
-
-    AND keeps books holding every distinct query term; OR keeps books holding
-    any. `postings` may come from `term_postings`; other postings are stored
-    that way first. An AND signature with a term absent from the index (a stop
-    word, say) can match nothing, so it is dropped before the join.
-    """
-    if "block" not in postings.columns:
-        postings = term_postings(sig_terms, postings)
-    several = sig_terms.filter("mode = 'and'")
-    present = (
-        several.join(postings.select("term").distinct(), "term", "left_semi")
-        .groupBy(*SIG, "n_terms").agg(F.count(F.lit(1)).alias("n")).filter("n = n_terms")
-    )
-    usable = sig_terms.filter("mode = 'or'").unionByName(several.join(present, SIG, "left_semi"))
-    # need: how many distinct terms a book must hold (all for AND, one for OR).
-    need = F.when(F.col("mode") == "or", F.lit(1)).otherwise(F.col("n_terms")).cast("long")
-    narrow = usable.select(*SIG, need.alias("need"), "term", "weight")
-    # Laid out by book, a common term's postings lie in many tasks, and a task's matches add up before the shuffle.
-    per_book = narrow.join(postings.repartition("book_id"), "term").groupBy(*SIG, "need", "book_id").agg(
-        F.count(F.lit(1)).alias("matched"),
-        F.sum(F.col("weight") * F.col("tf")).alias("score"),
-    )
-    keep = F.col("matched") >= F.col("need")
-    return per_book.filter(keep).select(*SIG, "book_id", F.col("score").cast("long"))
-
-
 def fan_out(per_key: DataFrame, parsed: DataFrame) -> DataFrame:
     """Attach per-signature rows to every log row with that signature."""
     ids = parsed.filter(~F.col("blank")).select("query_id", *SIG)
@@ -165,13 +112,6 @@ def search_matches(log: DataFrame, postings: DataFrame, mode: str | None = None)
     return fan_out(matches, parsed).select("query_id", "book_id", "score")
 
 
-def top_k(matches: DataFrame, keys: list[str], k: int = TOP_K) -> DataFrame:
-    """The k best rows per key: score descending, then book_id ascending; rank 1..k."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc("book_id"))
-    ranked = matches.withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
-
-
 def enrich(hits: DataFrame, books: DataFrame) -> DataFrame:
     """Left-join catalog title, author and language; hits without a catalog row stay."""
     meta = books.select("book_id", "title", "author", "language")
@@ -180,8 +120,7 @@ def enrich(hits: DataFrame, books: DataFrame) -> DataFrame:
 
 def signature_top_hits(parsed: DataFrame, postings: DataFrame, books: DataFrame | None, k: int = TOP_K) -> DataFrame:
     """Top-k hits per signature, enriched when a catalog is given."""
-    matches = signature_matches(signature_terms(parsed), postings)
-    top = top_k(matches, SIG, k)
+    top = best_matches(signature_terms(parsed), postings, k)
     return enrich(top, books) if books is not None else top
 
 
@@ -213,19 +152,26 @@ def search_filtered(log: DataFrame, postings: DataFrame, books: DataFrame, k: in
     filtered = F.col("author").isNotNull() | F.col("lang").isNotNull()
     plain = search_batch(log.filter(~filtered), stored, books, k)
 
-    asked = parsed.filter(filtered & ~F.col("blank")).withColumns(
-        {"f_author": casefold(F.col("author")), "f_lang": casefold(F.col("lang"))}
-    )
-    request = F.struct("f_author", "f_lang", *SIG)
-    keyed = asked.withColumns({"f1": F.xxhash64(F.to_json(request)), "f2": F.xxhash64(F.lit("\u0001"), F.to_json(request))})
-    filters = keyed.select("f1", "f2", *SIG, "f_author", "f_lang").dropDuplicates(["f1", "f2"])
-    # A filter drops books that lack the field, so only catalogued books can stay.
-    meta = books.select("book_id", "title", "author", "language").filter("author is not null or language is not null")
-    matches = signature_matches(signature_terms(asked), stored).join(meta, "book_id")
-    author_ok = F.col("f_author").isNull() | casefold(F.col("author")).contains(F.col("f_author"))
-    lang_ok = F.col("f_lang").isNull() | (casefold(F.col("language")) == F.col("f_lang"))
-    top = top_k(filters.join(matches, SIG).filter(author_ok & lang_ok), ["f1", "f2"], k)
-    return keyed.select("query_id", "f1", "f2").join(top, ["f1", "f2"]).select(*plain.columns).unionByName(plain)
+    asked = parsed.filter(filtered & ~F.col("blank")).select(
+        "query_id", "words", "mode", "blank", *SIG, casefold(F.col("author")).alias("part"), casefold(F.col("lang")).alias("lang")
+    ).withColumn("f", F.xxhash64(F.to_json(F.struct("part", "lang"))))
+    asked = write_once(asked, "filtered_queries")
+    allowed = write_once(allowed_books(asked.select("f", "part", "lang").dropDuplicates(["f"]), books), "allowed_books")
+    terms = _exploded_terms(asked.dropDuplicates(["f", *SIG]), ["f", *SIG])
+    top = top_k(signature_matches(terms, stored, keys=["f", *SIG], allowed=allowed), ["f", *SIG], k)
+    hits = asked.select("query_id", "f", *SIG).join(enrich(top, books), ["f", *SIG])
+    return hits.select(*plain.columns).unionByName(plain)
+
+
+def allowed_books(filters: DataFrame, books: DataFrame) -> DataFrame:
+    """(f, book_id) of the catalogued books that each of `filters` (f, part, lang, all case-folded) lets through."""
+    named = books.select("book_id", casefold(F.col("author")).alias("author"), casefold(F.col("language")).alias("language"))
+    by_author = filters.filter("part is not null")
+    pairs = containing(by_author.select("part").distinct(), named.select(F.col("author").alias("value")).distinct())
+    in_language = F.col("lang").isNull() | (F.col("lang") == F.col("language"))
+    authors = by_author.join(pairs, "part").join(named, F.col("value") == F.col("author")).filter(in_language)
+    languages = filters.filter("part is null").join(named, F.col("lang") == F.col("language"))
+    return authors.select("f", "book_id").unionByName(languages.select("f", "book_id"))
 
 
 def blank_query_errors(log: DataFrame) -> DataFrame:
@@ -268,7 +214,7 @@ def search_response(log: DataFrame, postings: DataFrame, books: DataFrame, k: in
 def zero_hit_queries(log: DataFrame, postings: DataFrame) -> DataFrame:
     """(query, mode, searches) of normalized non-blank queries without any match."""
     parsed = parse_queries(log).filter(~F.col("blank"))
-    matched = signature_matches(signature_terms(parsed), postings).select(*SIG).distinct()
+    matched = matched_signatures(signature_terms(parsed), postings)
     missing = parsed.join(matched, SIG, "left_anti")
     return missing.groupBy(normalized_query(F.col("words")).alias("query"), "mode").agg(
         F.count(F.lit(1)).alias("searches")
