@@ -33,12 +33,23 @@ def test_payloads_are_one_json_object(spark):
         '\n {"title":"T","authors":[{"name":"A"}],"languages":["en"]} \t': ("T", "A", "en"), '{"title":"T"} trailing': (None,) * 3,
         "{'title':'T'}": (None,) * 3, '{"title":5,"authors":[{}],"languages":[]}': (None,) * 3, '{"title":{"a":1}}': (None,) * 3,
         '{"title":"T"},{"title":"U"}': (None,) * 3, "[]": (None,) * 3, '{"title":"T"': (None,) * 3, '{"title":""}': ("", None, None),
+        '{"title":"T","id":1,"id":2}': ("T", None, None), '{"title":"T"}]': (None,) * 3, '{"title":"T"}] [{}': (None,) * 3, "": (None,) * 3,
+        '{"title":"T","title":"U","authors":[{"name":"A","x":1,"x":2}],"languages":[5,"en"]}': ("U", "A", None),
+        '{"title":"T","authors":"A","languages":{"a":"en"}}': ("T", None, None), "null": (None,) * 3,
     }
     df = spark.createDataFrame([(p,) for p in cases], "p string")
     got = {r.p: (r.title, r.author, r.language) for r in df.select("p", *payload_fields(F.lit(200), F.col("p"))).collect()}
     assert got == cases
 
 
+def test_case_folding_of_every_character(spark):
+    texts = [chr(c) for c in range(0x1F000) if not 0xD800 <= c < 0xE000]
+    texts += ["".join(map(chr, range(c, c + 512))) for c in range(0x1F000, 0x110000, 512)] + ["Iıİ ΟΔΟΣ Strauß ẞ", ""]
+    got = one_column(spark, "t", texts).select("t", casefold(F.col("t")).alias("f")).collect()
+    assert [r for r in got if r.f != r.t.casefold()] == []
+    assert one_column(spark, "t", [None]).select(casefold(F.col("t"))).first()[0] is None
+
+
 def test_greek_sigma_and_replacement_characters(spark):
     df = one_column(spark, "t", ["ΟΔΟΣΑ"])
     assert df.where(casefold(F.col("t")).contains(casefold(F.lit("ΟΔΟΣ")))).count() == 1

@@ -78,7 +78,7 @@ def test_phrases_count_overlaps_within_one_file(spark):
 def test_custom_tokens_keep_other_scripts_and_stop_words(spark):
     bodies = scan_bodies(listing(spark, {"20260301/07/1_body.txt": "The Café, ΟΔΟΣ x"}))
     got = {r.term for r in ix.term_frequencies(bodies, UNICODE_TOKEN_PATTERN, ()).collect()}
-    assert got == {"the", "café", "οδος"} or got == {"the", "café", "οδοσ"}
+    assert got == {"the", "café", "οδος"}
 
 
 def test_search_reads_the_postings_once(spark):

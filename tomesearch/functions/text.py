@@ -7,6 +7,7 @@ whole-stage code generation and never call back into Python per row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,6 +85,21 @@ def is_index_term(term: Column, stop_words: Sequence[str] = STOP_WORDS) -> Colum
     return (F.length(term) > 1) & ~term.isin(list(stop_words))
 
 
+@cache
+def _folds(several: bool) -> dict[str, str]:
+    """The characters that case folding turns into one other character, or into several; none lies above U+1EFFF."""
+    folds = {c: c.casefold() for c in map(chr, range(0x1F000))}
+    return {c: f for c, f in folds.items() if f != c and (len(f) > 1) == several}
+
+
 def casefold(col: Column) -> Column:
-    """Unicode case folding: upper-case, then lower-case, with one form of the Greek sigma."""
-    return F.replace(F.lower(F.upper(col)), F.lit("ς"), F.lit("σ"))
+    """Unicode case folding, like Python's str.casefold()."""
+    one, several = _folds(False), _folds(True)
+    folded = F.translate(col, "".join(one), "".join(one.values()))
+    pairs = F.array(*(F.struct(F.lit(c).alias("from"), F.lit(f).alias("to")) for c, f in several.items()))
+    spelt = F.aggregate(pairs, folded, lambda text, p: F.replace(text, p["from"], p["to"]))
+    return (
+        F.when(F.octet_length(col) == F.char_length(col), F.lower(col))
+        .when(F.rlike(col, F.lit(f"[{''.join(several)}]")), spelt)
+        .otherwise(folded)
+    )
