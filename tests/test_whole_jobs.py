@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from compare import rows_of_spark
 from helpers import T0, listing, plan_steps
 from tomesearch.functions.markers import END_MARKER, START_MARKER
@@ -96,11 +97,17 @@ def test_search_reads_the_postings_once(spark):
     assert [tuple(r) for r in se.blank_query_errors(log).collect()] == [(4, "blank query")]
 
 
-def test_relational_export_replaces_the_table(spark, scratch):
-    url = f"jdbc:derby:{scratch}/db;create=true"  # an embedded database inside this process
+def test_relational_export_replaces_the_table_in_one_step(spark, scratch):
+    url = f"jdbc:derby:{scratch}/db"  # an embedded database inside this process
+    login = {"user": "app", "password": "made-up"}
     at = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
     for title in ("first", "second"):
-        books = spark.createDataFrame([(1, title, None, None, None, at)], catalog_store.CATALOG_SCHEMA)
-        catalog_store.export_catalog_jdbc(books, url, properties={"user": "app"})
-        assert rows_of_spark(catalog_store.read_catalog_jdbc(spark, url)) == rows_of_spark(books)
+        books = spark.createDataFrame([(i, title, None, None, None, at) for i in range(40)], catalog_store.CATALOG_SCHEMA)
+        catalog_store.export_catalog_jdbc(books.repartition(20), f"{url};create=true", properties=login, connections=3)
+        assert rows_of_spark(catalog_store.read_catalog_jdbc(spark, url, properties=login)) == rows_of_spark(books)
+    with pytest.raises(Exception, match="(?i)duplicate key"):
+        catalog_store.export_catalog_jdbc(books.union(books), url, properties=login)
+    assert rows_of_spark(catalog_store.read_catalog_jdbc(spark, url, properties=login)) == rows_of_spark(books)
+    tables = spark.read.format("jdbc").options(**login).option("url", url).option("dbtable", "SYS.SYSTABLES").load()
+    assert [r.TABLENAME for r in tables.filter("TABLETYPE = 'T'").collect()] == ["BOOKS"]  # nothing else is left
     assert "CLOB" not in catalog_store.books_ddl("jdbc:postgresql://host/db")
