@@ -1,4 +1,5 @@
 import hashlib
+import time
 from collections import defaultdict
 
 from corpus import documents, odd_texts
@@ -57,3 +58,11 @@ def test_cut_documents_keep_their_columns_and_count_characters(spark):
     assert {(r.text, r.n_chars) for r in got.where("doc_id < 4").collect()} == {(f"é{i}", 2) for i in range(4)}
     assert got.where("doc_id = 5").first().text is None
     assert drop_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_a_text_of_many_kept_stretches_takes_seconds(spark):
+    shared = "a line of forty or more letters that many documents share"
+    long = "\n".join(f"{i}\n{shared}" for i in range(100_000))
+    start = time.monotonic()
+    got = drop_shared_lines(documents(spark, [long] + [shared] * 5)).where("doc_id = 0").first().text
+    assert got == "\n".join(map(str, range(100_000))) and time.monotonic() - start < 60

@@ -25,7 +25,8 @@ def occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
     """h1, h2, doc_id, text_hash, pos and first (in its document) of every line key of at least `min_chars`."""
     keys = (
         docs.where("doc_id is not null")
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), _lines(F.col("text")).alias("lines"))
+        .select("doc_id", "text_hash", F.posexplode("lines").alias("pos", "line"))  # so a text is hashed once, not for each line
         .select("doc_id", "text_hash", "pos", F.btrim("line", F.lit(SPACES)).alias("key"))
         .where(F.char_length("key") >= min_chars)
         .withColumn(
@@ -87,9 +88,14 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
 
 def kept_text(text: Column, n_dropped: Column, kept: Column) -> Column:
     """The text's kept lines joined by line feeds; null stays null if nothing was dropped."""
-    lines = _lines(text)
-    runs = F.transform(kept, lambda r: F.array_join(F.slice(lines, r["first"] + 1, r["n"]), "\n"))
-    return F.when(n_dropped == 0, text).otherwise(F.array_join(runs, "\n"))
+    runs = F.concat(F.array(F.struct(F.lit(0).alias("first"), F.lit(0).alias("n"))), kept)
+    keep = F.flatten(F.zip_with(runs, kept, lambda last, run: F.when(run.isNotNull(), F.concat(
+        F.array_repeat(F.lit(False), run["first"] - last["first"] - last["n"]), F.array_repeat(F.lit(True), run["n"])
+    )).otherwise(F.expr("cast(array() as array<boolean>)"))))
+    # As the only entry of a list, the lines are split once and not again for each line.
+    once = F.array(F.struct(_lines(text).alias("lines"), keep.alias("keep")))
+    cut = F.transform(once, lambda t: F.array_join(F.filter(t["lines"], lambda line, at: F.get(t["keep"], at)), "\n"))
+    return F.when(n_dropped == 0, text).otherwise(cut[0])
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:

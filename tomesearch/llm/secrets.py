@@ -30,7 +30,10 @@ SENSITIVE = re.compile(
 PRIVATE_KEY = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----((?:(?!-----BEGIN ).)*?)-----END \1-----", re.S)
 KEY_LINE = re.compile(r"[A-Za-z0-9+/=]{32}")  # blocks without one are mere examples
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]+")
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 MIN_LENGTH, CONTEXT = 12, 200
+# The words, numbers and signs that an identifier is made of. In keys and passwords they are short.
+PARTS, PART_LENGTH = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]", 4
 SPAN = "kind:string,start:int,end:int"
 FOUND = f"spans array<struct<{SPAN}>>, candidates array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
@@ -50,19 +53,16 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Places of long strings with letters and digits that stand near a word which announces a credential."""
-    out, last = [], 0
-    for m in SENSITIVE.finditer(text):
-        for c in CANDIDATE.finditer(text, max(0, m.start() - CONTEXT // 4), m.end() + CONTEXT // 4):
-            a, b = c.span()
-            if a < last:
-                continue
-            while a > 0 and CANDIDATE.match(text[a - 1]):  # whole strings, also where the search began or ended inside one
-                a -= 1
-            b = CANDIDATE.match(text, a).end()
-            value = text[a:b]
-            if b - a >= MIN_LENGTH and re.search("[0-9]", value) and re.search("[A-Za-z]", value):
-                out.append((a, b))
-                last = b
+    near = [(m.start() - CONTEXT // 4, m.end() + CONTEXT // 4) for m in SENSITIVE.finditer(text)]
+    out, i = [], 0
+    for c in CANDIDATE.finditer(text) if near else ():
+        a, b = c.span()
+        while i < len(near) and near[i][1] <= a:
+            i += 1
+        if i == len(near):
+            break
+        if near[i][0] < b and b - a >= MIN_LENGTH and DIGIT.search(text, a, b) and LETTER.search(text, a, b):
+            out.append((a, b))
     return out
 
 
@@ -93,10 +93,11 @@ def marginal_bytes(value: str, before: str, after: str, dictionary: bytes) -> in
 def find_secrets(docs: DataFrame, novelty: float = 0.7, dictionary_words: int = 4000, min_docs: int = 3) -> DataFrame:
     """Every secret in the texts of `docs` (doc_id, text).
 
-    The dictionary holds up to `dictionary_words` of the strings that most
+    The dictionary holds up to `dictionary_words` of the identifiers that most
     documents have in a sensitive context, `min_docs` of them at least, so
-    its size is bounded. A candidate is a secret if it adds `novelty` bytes a
-    character or more.
+    its size is bounded. Only strings made of whole words can enter it, so a key
+    that many documents leak is found in each. A candidate is a secret if it
+    adds `novelty` bytes a character or more.
 
     Returns a row per input row: doc_id and spans (kind, start, end in code
     points, end exclusive), sorted by start and kind. The kinds are assign,
@@ -107,9 +108,10 @@ def find_secrets(docs: DataFrame, novelty: float = 0.7, dictionary_words: int =
     found = saved(
         docs.select("doc_id", text_function(lambda: _scan, FOUND)("text").alias("f")).select("doc_id", "f.*"), "secret-candidates"
     )
+    reads_well = F.regexp_count("value", F.lit(PARTS)) * PART_LENGTH <= F.length("value")
     common = (
         found.select("doc_id", F.explode("candidates.value").alias("value")).distinct()
-        .groupBy("value").agg(F.count("*").alias("n")).where((F.col("n") >= min_docs) & (F.length("value") <= CONTEXT))
+        .groupBy("value").agg(F.count("*").alias("n")).where((F.col("n") >= min_docs) & (F.length("value") <= CONTEXT) & reads_well)
         .orderBy(F.desc("n"), "value").limit(dictionary_words)
     )
     dictionary = "\n".join(r.value for r in reversed(common.collect())).encode()
