@@ -1,17 +1,19 @@
 """Round trips through the stores, and streams with stops and restarts against batch results."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from helpers import plan_steps
 from tomesearch.operators import index as ix
 from tomesearch.operators import ingest as ig
 from tomesearch.plans import jobs
 from tomesearch.sources import catalog_store, index_store, lake_store, ledger_store
 from tomesearch.sources.lake import scan_bodies
-from tomesearch.sources.storage import read_batches, write_batch
+from tomesearch.sources.storage import latest_compaction, read_batches, write_batch
 from tomesearch.sources.tables import read_table, table_path
 from tomesearch.streaming import jobs as sj
 
@@ -158,6 +160,22 @@ def test_incremental_ingest_with_restart_equals_batch(spark, scratch):
     assert sorted(sj.ingest_stream_result(spark, f"{scratch}/out").collect()) == sorted(want.collect())
 
 
+def test_a_batch_reads_the_shelves_of_its_ids_and_the_log_gets_compacted(spark, scratch):
+    work = spark.createDataFrame([(str(i),) for i in (5, 6, 700_005, 700_006)], "raw_id string")
+    ledger = spark.createDataFrame([], "raw_id string, status string, reason string")
+    handle = sj.ingest_batch_handler(work, ledger, scratch, compact_every=2)
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    for batch_id, book in enumerate((5, 700_005, 6, 700_006, 5)):
+        handle(spark.createDataFrame([(1, book, 0, 404, at, at, "gone")], sj.ATTEMPTS_SCHEMA), batch_id)
+    _, through = latest_compaction(spark, f"{scratch}/ledger_compacted")
+    assert through == 3
+    assert sorted(map(tuple, sj.decided_ids(spark, scratch).collect())) == [(i, "failed") for i in (5, 6, 700_005, 700_006)]
+    some = sj.decided_ids(spark, scratch, [7])
+    assert sorted(r.book_id for r in some.collect()) == [700_005, 700_006]
+    scans = plan_steps(some, "Scan parquet ")
+    assert scans and all("PartitionFilters" in s and "shelf" in s.split("PartitionFilters")[1] for s in scans)
+
+
 def test_status_and_volume_streams_match_batch(spark, scratch):
     d = data_dir("odd")
     att_files = _split_by(spark, d, "fetch_attempts", "logged_at", 3, f"{scratch}/att")

@@ -55,10 +55,10 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet", partition_by:
     return path
 
 
-def write_once(df: DataFrame, purpose: str) -> DataFrame:
+def write_once(df: DataFrame, purpose: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back, so that no later step recomputes it."""
     path = new_work_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -126,9 +126,9 @@ def latest_compaction(spark: SparkSession, root: str) -> tuple[str | None, int |
     return snapshot, through
 
 
-def write_compaction(df: DataFrame, root: str, through: int) -> str:
+def write_compaction(df: DataFrame, root: str, through: int, partition_by: list[str] | None = None) -> str:
     """Write the compaction that covers all batches up to `through`; returns its folder."""
-    return write_snapshot(df, f"{root.rstrip('/')}/through={through:012d}")
+    return write_snapshot(df, f"{root.rstrip('/')}/through={through:012d}", partition_by=partition_by)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, after: int | None = None) -> DataFrame:
@@ -142,4 +142,6 @@ def read_batches(spark: SparkSession, root: str, schema: str, after: int | None
     if not paths:
         return spark.createDataFrame([], f"{schema}, batch_id long")
     df = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    if "batch_id" not in df.columns:  # no batch has a row
+        return spark.createDataFrame([], f"{schema}, batch_id long")
     return df.drop("commit_id").withColumn("batch_id", df["batch_id"].cast("long"))

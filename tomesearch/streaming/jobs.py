@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomesearch.functions.paths import utc_hour
@@ -64,22 +64,30 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
 # ---- ingestion -------------------------------------------------------------
 
 INGEST_LAKE_SCHEMA = "book_id long, header string, body string, ingest_date string, ingest_hour string"
-INGEST_LEDGER_SCHEMA = "raw_id string, reason string, status string"
+INGEST_LEDGER_SCHEMA = "raw_id string, reason string, status string, shelf int"
+DECIDED_SCHEMA = "book_id long, status string, shelf int"
+SHELF_IDS, SHELVES = 100_000, 1024
+COMPACT_EVERY = 50  # batches
 
 
-DECIDED_SCHEMA = "book_id long, status string"
+def shelf(book_id: Column) -> Column:
+    """The partition of an id in the ledger log; neighbouring ids, which crawls fetch together, share one."""
+    return F.pmod(F.floor(book_id / SHELF_IDS), F.lit(SHELVES)).cast("int")
 
 
-def decided_ids(spark: SparkSession, out_root: str) -> DataFrame:
+def decided_ids(spark: SparkSession, out_root: str, shelves: list[int] | None = None) -> DataFrame:
     """(book_id, status) of every book that the stream has decided, once each; a download beats a failure.
 
-    Reads the newest compaction of the ledger log and the batches after it.
+    Reads the newest compaction of the ledger log and the batches after it, of
+    both only the given `shelves`.
     """
     snapshot, through = latest_compaction(spark, f"{out_root}/ledger_compacted")
     lines = read_batches(spark, f"{out_root}/ledger", INGEST_LEDGER_SCHEMA, after=through)
-    decided = lines.select(F.col("raw_id").cast("long").alias("book_id"), "status")
+    decided = lines.select(F.col("raw_id").cast("long").alias("book_id"), "status", "shelf")
     if snapshot is not None:
         decided = decided.unionByName(spark.read.schema(DECIDED_SCHEMA).parquet(snapshot))
+    if shelves is not None:
+        decided = decided.filter(F.col("shelf").isin(shelves))
     return decided.groupBy("book_id").agg(F.min("status").alias("status"))  # 'downloaded' sorts first
 
 
@@ -95,12 +103,13 @@ def compact_ledger(spark: SparkSession, out_root: str) -> int | None:
     new = committed_batches(spark, f"{out_root}/ledger", after=through)
     if not new:
         return through
-    write_compaction(decided_ids(spark, out_root), root, max(new))
+    decided = decided_ids(spark, out_root).withColumn("shelf", shelf(F.col("book_id")))
+    write_compaction(decided.repartition("shelf"), root, max(new), partition_by=["shelf"])
     return max(new)
 
 
 def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retries: int = ig.DEFAULT_RETRIES,
-                         publish: Callable[[DataFrame, int], None] | None = None):
+                         publish: Callable[[DataFrame, int], None] | None = None, compact_every: int = COMPACT_EVERY):
     """foreachBatch handler of streaming ingestion.
 
     Per batch: pending ids (valid work ids not in the starting ledger and not
@@ -111,14 +120,22 @@ def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retr
     later batch. `publish` gets the batch's lake rows and id between the two
     writes: the ledger lists no book before it is published, and a replayed
     batch publishes the same rows again.
+
+    A batch's work does not grow with the ids wanted or decided so far: both
+    are stored by shelf, and it reads the shelves of its own ids. After every
+    `compact_every` batches the ledger log is compacted.
     """
     lake_root, ledger_root = f"{out_root}/lake", f"{out_root}/ledger"
+    wanted = write_once(
+        ig.pending_ids(work, ledger).withColumn("shelf", shelf(F.col("book_id"))).repartition("shelf"), "wanted_ids", ["shelf"]
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decided = decided_ids(spark, out_root)
+        shelves = [r.shelf for r in batch.select(shelf(F.col("book_id")).alias("shelf")).distinct().filter("shelf is not null").collect()]
+        decided = decided_ids(spark, out_root, shelves)
         downloaded = decided.filter(F.col("status") == "downloaded")
-        tried = batch.select("book_id").distinct().join(ig.pending_ids(work, ledger), "book_id", "left_semi")
+        tried = batch.select("book_id").distinct().join(wanted.filter(F.col("shelf").isin(shelves)), "book_id", "left_semi")
         pending = tried.join(downloaded, "book_id", "left_anti")
         decisions = ig.ingest_decisions(pending, batch, retries, ig.BY_ARRIVAL)
         write_batch(
@@ -142,7 +159,10 @@ def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retr
                 F.lit("failed").alias("status"),
             )
         )
-        write_batch(lines, ledger_root, batch_id, partition_by=["status"])
+        write_batch(lines.withColumn("shelf", shelf(F.col("raw_id").cast("long"))), ledger_root, batch_id, partition_by=["shelf"])
+        _, through = latest_compaction(spark, f"{out_root}/ledger_compacted")
+        if batch_id - (-1 if through is None else through) >= compact_every:
+            compact_ledger(spark, out_root)
 
     return handle
 
