@@ -65,6 +65,14 @@ def test_several_tries_count_the_same(spark):
     assert (0, "c", 6) in one and one <= many  # one trie leaves out what is followed by no known phrase
 
 
+def test_many_different_words(spark):
+    n = 60_000  # so many that the pairs of their numbers pass 32 bits
+    docs = documents(spark, [" ".join(f"w{i}" for i in range(n))] * 2)
+    phrases = spark.range(n).selectExpr("id", "'en' as lang", "array(concat('w', id)) as words")
+    got = extended(docs, phrases, 2, n).collect()
+    assert sorted((r.id, r.next, r.n) for r in got) == [(i, f"w{i + 1}", 2) for i in range(n - 1)]
+
+
 def test_trie_knows_its_phrases_only():
     r = random.Random(6)
     phrases = sorted({tuple(r.choices("abcdefghijklmnop", k=3)) for _ in range(2500)})

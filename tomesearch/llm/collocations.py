@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tomesearch.llm.rows import saved
 
-SLICE = 6 << 20  # bytes of text that a task works on at once
+SLICE = 4 << 20  # bytes of text that a task works on at once
 
 FOLDED = np.arange(256, dtype=np.uint8)
 FOLDED[65:91] += 32
@@ -158,7 +158,7 @@ def _longer(trie, whole: bool):
                 alive &= state[1 : n + 1] > 0
             found = np.flatnonzero(alive)
             kinds = len(words.dictionary)
-            key, count = np.unique(t.phrase[state[found]] * kinds + word[found + t.depth], return_counts=True)
+            key, count = np.unique(t.phrase[state[found]].astype(np.int64) * kinds + word[found + t.depth], return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(t.ids[key // kinds]), words.dictionary.take(pa.array(key % kinds)), pa.array(count)], names=["id", "next", "n"]
             )
