@@ -40,6 +40,14 @@ def test_outliers_of_each_source_are_rejected(spark):
     assert kept.columns == docs.columns and {x.doc_id for x in kept.collect()} == set(range(600)) - bad
 
 
+def test_small_sources_and_languages_are_judged_too(spark):
+    r = random.Random(6)
+    texts = [prose(r) for _ in range(600)] + [prose(r, odd=i % 2 == 0) for i in range(60)]
+    place = lambda i: ("en", "big") if i < 600 else ("en", "new") if i < 640 else ("fo", "rare")
+    docs = spark.createDataFrame([(i, t, *place(i)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {x.doc_id for x in keep_good(docs).collect()} == {i for i in range(660) if i < 600 or i % 2}
+
+
 def test_few_odd_and_no_rows(spark):
     texts = odd_texts()
     docs = documents(spark, texts, langs=(None, "en"), sources=(None, "a", ""))

@@ -131,28 +131,46 @@ def base_failed(min_words: int = 20, max_repeat_percent: int = 30) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
+def _cells(usable: DataFrame, min_rows: int) -> DataFrame:
+    """For every source_key, the cell whose estimate judges it, and the cells whose estimates its rows feed.
+
+    Cells are sources, whole languages and the whole table; the larger ones
+    are made only where a small source needs them.
+    """
+    sources = saved(usable.groupBy("source_key", "lang_key").agg(F.count("*").alias("n")), "quality-sources")
+    langs = sources.groupBy("lang_key").agg(F.sum("n").alias("lang_n"), F.min("n").alias("least"))
+    rare_langs = not langs.where(F.col("lang_n") < min_rows).isEmpty()
+    large, large_lang = F.col("n") >= min_rows, F.col("lang_n") >= min_rows
+    lang, everything = F.concat(F.lit("*"), "lang_key"), F.lit("*")
+    feeds = F.array(
+        F.when(large, F.col("source_key")), F.when(large_lang & (F.col("least") < min_rows), lang), F.when(F.lit(rare_langs), everything)
+    )
+    return sources.join(langs, "lang_key").select(
+        "source_key", F.when(large, F.col("source_key")).when(large_lang, lang).otherwise(everything).alias("cell"),
+        F.array_compact(feeds).alias("feeds"),
+    )
+
+
 def fit(stats: DataFrame, share: float = 0.75, steps: int = 5, min_rows: int = 50) -> DataFrame:
     """Estimates of ordinary documents for every source_key: mean, precision and median distance.
 
     `stats` has the columns of `statistics`; rows that fail the fixed rules
-    are left out. A source with fewer than `min_rows` rows in a language
-    shares one estimate with the language's other small sources; where these
-    are too few as well, there is none.
+    are left out. A source with fewer than `min_rows` rows in a language is
+    judged by the estimate of the whole language, and where that has too few
+    rows as well, by the one of all rows. There is no estimate only where the
+    whole table has fewer than `min_rows` rows.
     """
     usable = stats.where(~base_failed()).select("source_key", "lang_key", *(v.alias(x) for v, x in zip(_vector(), VECTOR)))
-    n = F.col("n")
-    sources = usable.groupBy("source_key", "lang_key").agg(F.count("*").alias("n"))
-    cells = saved(
-        sources.select("source_key", F.when(n >= min_rows, F.col("source_key")).otherwise(F.concat(F.lit("*"), "lang_key")).alias("cell")),
-        "quality-cells",
+    cells = saved(_cells(usable, min_rows), "quality-cells")
+    vectors = saved(
+        usable.join(cells.drop("cell"), "source_key").select(F.explode("feeds").alias("cell"), *VECTOR), "quality-vectors"
     )
-    vectors = saved(usable.join(cells, "source_key").select("cell", *VECTOR), "quality-vectors")
     spread = [F.percentile_approx(x, [0.25, 0.5, 0.75], 10_000) for x in VECTOR]
     start = vectors.groupBy("cell").agg(F.count("*").alias("n"), *(s.alias(f"q{i}") for i, s in enumerate(spread)))
     d = len(VECTOR)
     variance = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(2)) + float(FLOOR[i] ** 2) for i in range(d)]
     model = saved(
-        start.where(n >= min_rows).select(
+        start.where(F.col("n") >= min_rows).select(
             "cell", F.array(*(F.col(f"q{i}")[1] for i in range(d))).alias("mean"),
             F.array(*(1 / variance[i] if i == j else F.lit(0.0) for i in range(d) for j in range(d))).alias("precision"),
         ),
@@ -161,7 +179,7 @@ def fit(stats: DataFrame, share: float = 0.75, steps: int = 5, min_rows: int = 5
     for _ in range(steps):
         model = saved(_concentrate(vectors, model, share).drop("median"), "quality-model")
     middle = _concentrate(vectors, model, share).select("cell", "median")
-    return saved(cells.join(model, "cell").join(middle, "cell").drop("cell"), "quality-model")
+    return saved(cells.drop("feeds").join(model, "cell").join(middle, "cell").drop("cell"), "quality-model")
 
 
 def judge(stats: DataFrame, model: DataFrame, cutoff: float = 7.0) -> DataFrame:
