@@ -40,6 +40,18 @@ def test_shards_prune_each_dimension(spark):
     assert spread.agg(F.avg("l"), F.avg("s")).first()[0] < 3 and spread.agg(F.avg("s")).first()[0] < 12
 
 
+def test_names_that_begin_alike_prune_as_well_as_short_ones(spark):
+    def sources_in_a_shard(prefix):
+        docs = spark.range(4096).select(
+            F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.lit("en").alias("lang"),
+            F.concat(F.lit(prefix), F.expr("pmod(hash(id, 2), 16)")).alias("source"),
+        )
+        placed = assign_shards(docs, n_shards=64).join(docs, "doc_id")
+        return placed.groupBy("shard").agg(F.countDistinct("source").alias("s")).agg(F.avg("s")).first()[0]
+
+    assert sources_in_a_shard("https://www.example.org/") == sources_in_a_shard("s") < 8
+
+
 def test_few_and_no_rows(spark):
     docs = documents(spark, ["a", None, "b"])
     assert assign_shards(docs).where("slot = 0").count() == 3

@@ -45,10 +45,46 @@ def hilbert_index(axes: np.ndarray, bits: int) -> np.ndarray:
     return out
 
 
-def _name_number(name: Column) -> Column:
-    """A number that orders names by their first seven bytes; -1 for null."""
-    head = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("long"), F.lit(-1))
+def _in_order(df: DataFrame, order: list[str]) -> DataFrame:
+    """The rows stored in order, with part (a range of the order) and place (rising along it, from 0 in each part)."""
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
+    return saved(placed, "shard-order").select(
+        "*", F.shiftright("at", ROW_BITS).alias("part"), F.col("at").bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("place")
+    ).drop("at")
+
+
+def _starts(placed: DataFrame, amount: Column) -> DataFrame:
+    """For each part, the amount in the parts before it (start) and in all parts (total)."""
+    upto = Window.orderBy("part")  # one row for each partition
+    parts = placed.groupBy("part").agg(F.sum(amount).alias("n"))
+    return parts.select(
+        "part", (F.sum("n").over(upto) - F.col("n")).alias("start"), F.sum("n").over(Window.partitionBy()).alias("total")
+    )
+
+
+def _name_cuts(rows: DataFrame, dims: list[str], buckets: int) -> dict[str, list[tuple[str, int]]]:
+    """For each column of names, the first name of each of `buckets` equally filled buckets, with the bucket's number.
+
+    Whole names are compared. Buckets that a frequent name fills alone are skipped.
+    """
+    named = rows.select(F.explode(F.array(*(F.struct(F.lit(i).alias("dim"), F.col(d).alias("name")) for i, d in enumerate(dims)))).alias("x"))
+    counts = _in_order(named.select("x.*").groupBy("dim", "name").agg(F.count("*").alias("n")), ["dim", "name"])
+    before = F.sum("n").over(Window.partitionBy("part").orderBy("place")) - F.col("n") + F.col("start")
+    bucket = F.expr(f"cast(pmod(before * {len(dims)}, total) * {buckets} div total as int)")  # every column has total / len(dims) names
+    firsts = (
+        counts.join(F.broadcast(_starts(counts, F.col("n"))), "part").withColumn("before", before)
+        .groupBy("dim", bucket.alias("bucket")).agg(F.min("name").alias("name")).where("name is not null")
+    )
+    found = firsts.collect()
+    return {d: sorted((r.name, r.bucket) for r in found if r.dim == i) for i, d in enumerate(dims)}
+
+
+def _bucket(name: Column, cuts: list[tuple[str, int]]) -> Column:
+    """The bucket that holds the name; 0 for null."""
+    found = F.when(name.isNull(), 0)
+    for first, n in reversed(cuts):
+        found = found.when(name >= F.lit(first), n)
+    return found.otherwise(0)
 
 
 def assign_shards(docs: DataFrame, n_shards: int = 8, bits: int = 5) -> DataFrame:
@@ -62,37 +98,26 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, bits: int = 5) -> DataFram
     """
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     narrow = saved(
-        docs.select(
-            "doc_id", (F.length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
-            _name_number(F.col("lang")).alias("lang"), _name_number(F.col("source")).alias("source"),
-        ),
+        docs.select("doc_id", (F.length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), "lang", "source"),
         "shard-rows",
     )
-    dims = ["lang", "source", "size", "doc_id"]
+    names, numbers = ["lang", "source"], ["size", "doc_id"]
+    name_cuts = _name_cuts(narrow, names, 2**bits)
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    cuts = [list(c or []) for c in narrow.agg(*(F.percentile_approx(d, shares, 10_000) for d in dims)).first()]
+    cuts = [list(c or []) for c in narrow.agg(*(F.percentile_approx(d, shares, 10_000) for d in numbers)).first()]
 
     @F.pandas_udf("long")
     def curve(lang: pd.Series, source: pd.Series, size: pd.Series, doc_id: pd.Series) -> pd.Series:
-        values = (lang, source, size, doc_id.fillna(-1))
-        return pd.Series(hilbert_index(np.stack([np.searchsorted(c, v) for c, v in zip(cuts, values)]), bits))
-
-    order = ["curve", "text_crc32", "doc_id", "size"]
-    placed = saved(
-        narrow.select("doc_id", "size", "text_crc32", curve(*dims).alias("curve"))
-        .repartitionByRange(*order).sortWithinPartitions(*order)
-        .withColumn("place", F.monotonically_increasing_id()),
-        "shard-order",
-    ).withColumn("part", F.shiftright("place", ROW_BITS))
-    upto = Window.orderBy("part")  # one row for each partition
-    parts = placed.groupBy("part").agg(F.count("*").alias("n"))
-    starts = parts.select(
-        "part", (F.sum("n").over(upto) - F.col("n")).alias("start"), F.sum("n").over(Window.partitionBy()).alias("total")
+        placed = [np.searchsorted(c, v) for c, v in zip(cuts, (size, doc_id.fillna(-1)))]
+        return pd.Series(hilbert_index(np.stack([lang, source, *placed]), bits))
+
+    places = curve(*(_bucket(F.col(d), name_cuts[d]) for d in names), *numbers)
+    placed = _in_order(
+        narrow.select("doc_id", "size", "text_crc32", places.alias("curve")), ["curve", "text_crc32", "doc_id", "size"]
     )
-    rank = F.col("start") + F.col("place").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
     return (
-        placed.join(F.broadcast(starts), "part")
-        .withColumn("rank", rank)
+        placed.join(F.broadcast(_starts(placed, F.lit(1))), "part")
+        .withColumn("rank", F.col("start") + F.col("place"))
         .withColumn("shard", F.expr(f"cast(rank * {n_shards} div total as int)"))
         .select(
             "doc_id", "size", "text_crc32", "curve", "shard",
