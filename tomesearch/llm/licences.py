@@ -29,13 +29,50 @@ NOTICES = (
         without fee is hereby granted"""),
     ("BSD", "redistribution binary", """Redistribution and use in source and binary forms, with or without modification,
         are permitted provided that the following conditions are met"""),
+    ("Zlib", "altered misrepresented", """Permission is granted to anyone to use this software for any purpose, including
+        commercial applications, and to alter it and redistribute it freely, subject to the following restrictions: The
+        origin of this software must not be misrepresented; Altered source versions must be plainly marked as such"""),
+    ("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "boost 1", "Distributed under the Boost Software License, Version 1.0."),
     ("Apache-2.0", "apache 2", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-2.0", "gnu general 2", "licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "gnu general 3", "licensed under the GNU General Public License, version 3"),
+    ("Apache-2.0", "apache 2 2004", "Apache License Version 2.0, January 2004"),
     ("MPL-2.0", "mozilla 2", "subject to the terms of the Mozilla Public License, version 2.0"),
-    ("CC-BY-4.0", "cc by 4", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "cc by sa 4", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "cc by nc 4", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "mozilla 2 definitions", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("GPL-2.0", "gnu general 2 1991", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "gnu general 3 2007", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "gnu lesser 2 1 1999", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "gnu lesser 3 2007", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "gnu affero 3 2007", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    *(
+        notice
+        for licence, need, name, version in (
+            ("GPL-2.0", "gnu general 2", "General", "2"),
+            ("GPL-3.0", "gnu general 3", "General", "3"),
+            ("LGPL-2.1", "gnu lesser 2 1", "Lesser General", "2.1"),
+            ("LGPL-3.0", "gnu lesser 3", "Lesser General", "3"),
+            ("AGPL-3.0", "gnu affero 3", "Affero General", "3"),
+        )
+        for notice in (
+            (licence, need, f"licensed under the GNU {name} Public License, version {version}"),
+            (licence, need, f"""you can redistribute it and/or modify it under the terms of the GNU {name} Public License as
+                published by the Free Software Foundation, either version {version} of the License"""),
+        )
+    ),
+    *(
+        notice
+        for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"))
+        for notice in (
+            (f"CC-{code}-4.0", f"cc {code} 4", f"Licensed under CC {code} 4.0."),
+            (f"CC-{code}-4.0", f"commons {name} 4", f"licensed under a Creative Commons {name} 4.0 International License"),
+        )
+    ),
+    *(
+        (licence.removesuffix("-2-Clause").removesuffix("-3-Clause"), f"spdx {licence}", f"SPDX-License-Identifier: {licence}")
+        for licence in (
+            "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Zlib", "Unlicense", "BSL-1.0", "Apache-2.0", "MPL-2.0", "GPL-2.0",
+            "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0",
+        )
+    ),
 )
 STRETCH = 1.5  # a notice's words may lie this many times its length apart
 FOUND = "found array<struct<licence:string,coverage:double,start:int,end:int>>"
