@@ -6,7 +6,7 @@ import numpy as np
 from corpus import documents, odd_texts
 from pyspark.sql import functions as F
 
-from tomesearch.llm.brown import exchange, score
+from tomesearch.llm.brown import exchange, exchange_round, score
 
 
 def test_exchange_separates_alternating_words():
@@ -20,6 +20,33 @@ def test_exchange_separates_alternating_words():
     assert len({(k, c) for k, c in zip(kinds, classes)}) == 3
 
 
+def test_rounds_of_exchange_raise_the_likelihood_for_every_word():
+    r = np.random.default_rng(12)
+    n, width = 900, 5
+    kinds = r.integers(0, 3, n)
+    pairs = np.zeros((n, n))
+    for kind in range(3):
+        a, b = np.flatnonzero(kinds == kind), np.flatnonzero(kinds == (kind + 1) % 3)
+        np.add.at(pairs, (r.choice(a, 20_000), r.choice(b, 20_000)), 1)
+    np.add.at(pairs, (r.integers(0, n, 3000), r.integers(0, n, 3000)), 1)
+    classes = np.r_[0, 1, r.integers(2, width, n - 2)]
+
+    def likelihood():
+        member = np.eye(width)[classes]
+        grid = member.T @ pairs @ member
+        logs = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+        return logs(grid) - logs(grid.sum(0)) - logs(grid.sum(1))
+
+    found = [likelihood()]
+    for _ in range(6):
+        member, apart = np.eye(width)[classes], pairs * (1 - np.eye(n))
+        classes = exchange_round(np.c_[apart.T @ member, apart @ member, np.diag(pairs)], classes, 2)
+        found.append(likelihood())
+    assert found[-1] > found[0] and list(classes[:2]) == [0, 1] and classes[2:].min() == 2
+    largest = sum(np.bincount(classes[2:][kinds[2:] == k]).max() for k in range(3))
+    assert largest > 0.98 * n
+
+
 def test_counts_and_base_scores_match_their_definition(spark):
     texts = [*odd_texts(), "seen only here", "moon moon UNSEEN words"]
     held = lambda i: i % 5 == 1

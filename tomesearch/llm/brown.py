@@ -2,9 +2,10 @@
 
 Words are put into classes by the exchange method: a word moves to the class
 that makes the class bigrams most likely. The most frequent words are exchanged
-one by one until none moves; then every word of the vocabulary moves to the
-class that fits its neighbours in the whole corpus best, for some rounds. A
-text's probability is the product of class transitions and word emissions.
+first, one by one until none moves, and the others join the class that fits
+their neighbours best. Then the whole vocabulary is exchanged for some rounds,
+each with every word's neighbours counted anew in the whole corpus. A text's
+probability is the product of class transitions and word emissions.
 
 The vocabulary holds at most `vocabulary` words, so all that is sent to the
 driver or to every task has a bound set by parameters. Rarer words form one
@@ -102,6 +103,30 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
+def _best_classes(grid, old, before, behind, loop, first: int = 0) -> np.ndarray:
+    """For each of some words, the class from `first` on that makes the class bigrams `grid` most likely.
+
+    `before` and `behind` count each word's neighbours by class, `loop` the
+    word next to itself. A word stays in its class `old` unless another is better.
+    """
+    each, diagonal = np.arange(len(old)), lambda x: np.einsum("nii->ni", x)
+    rest = np.repeat(grid[None], len(old), axis=0)  # the bigrams without the word's own
+    rest[each, old] -= behind
+    rest[each, :, old] -= before
+    rest[each, old, old] -= loop
+    loop = loop[:, None]
+    now, corner = _xlogx(rest), diagonal(rest)
+    rows, columns = rest.sum(axis=2) + before, rest.sum(axis=1) + behind  # bigrams with others count whatever the word's class
+    right, left = _xlogx(rest + behind[:, None]) - now, _xlogx(rest + before[:, :, None]) - now
+    gain = right.sum(axis=2) - diagonal(right) + left.sum(axis=1) - diagonal(left)
+    gain += _xlogx(corner + behind + before + loop) - diagonal(now)
+    gain -= _xlogx(rows + behind.sum(axis=1, keepdims=True) + loop) - _xlogx(rows)
+    gain -= _xlogx(columns + before.sum(axis=1, keepdims=True) + loop) - _xlogx(columns)
+    gain[:, :first] = -np.inf
+    new = gain.argmax(axis=1)
+    return np.where(gain[each, new] > gain[each, old] + 1e-9, new, old)
+
+
 def exchange(pairs: np.ndarray, n_classes: int, sweeps: int = 10) -> np.ndarray:
     """Classes of words from their bigram counts: each in turn moves to its best class until none moves."""
     n = len(pairs)
@@ -114,29 +139,47 @@ def exchange(pairs: np.ndarray, n_classes: int, sweeps: int = 10) -> np.ndarray:
             old, loop = classes[w], pairs[w, w]
             member[w] = 0
             behind, before = pairs[w] @ member, pairs[:, w] @ member
-            grid[old] -= behind
-            grid[:, old] -= before
-            grid[old, old] -= loop
-            now, rows, columns = _xlogx(grid), grid.sum(axis=1), grid.sum(axis=0)
-            right, left = _xlogx(grid + behind) - now, _xlogx(grid + before[:, None]) - now
-            corner = np.diag(grid)
-            gain = right.sum(axis=1) - np.diag(right) + left.sum(axis=0) - np.diag(left)
-            gain += _xlogx(corner + behind + before + loop) - np.diag(now)
-            rows, columns = rows + before, columns + behind  # the word's bigrams with others count whatever its class
-            gain -= _xlogx(rows + behind.sum() + loop) - _xlogx(rows) + _xlogx(columns + before.sum() + loop) - _xlogx(columns)
-            new = int(gain.argmax())
-            if gain[new] <= gain[old] + 1e-9:
-                new = old
+            new = _best_classes(grid, classes[w : w + 1], before[None], behind[None], pairs[w : w + 1, w])[0]
             moved += new != old
             classes[w], member[w, new] = new, 1
-            grid[new] += behind
-            grid[:, new] += before
-            grid[new, new] += loop
+            for c, sign in ((old, -1), (new, 1)):
+                grid[c] += sign * behind
+                grid[:, c] += sign * before
+                grid[c, c] += sign * loop
         if not moved:
             break
     return classes
 
 
+def exchange_round(near: np.ndarray, classes: np.ndarray, first: int) -> np.ndarray:
+    """New classes of all words after one round of exchange, from counts of their neighbours by class.
+
+    A row of `near` counts a word's neighbours before it by class, those
+    behind it by class, and the word next to itself. Words come by falling
+    frequency, and the first `first` ones keep their classes, which no other
+    word joins. Words move in batches, each a small share of the words before it,
+    and each batch sees the class bigrams that the last one left.
+    """
+    width = near.shape[1] // 2
+    before, behind, loop = near[:, :width].astype(float), near[:, width:-1].astype(float), near[:, -1].astype(float)
+    classes, grid = classes.copy(), np.zeros((width, width))
+    np.add.at(grid.T, classes, before)
+    np.add.at(grid, (classes, classes), loop)
+    at = first
+    while at < len(near):
+        batch = np.arange(at, min(len(near), at + 1 + at // 64))
+        old = classes[batch]
+        new = _best_classes(grid, old, before[batch], behind[batch], loop[batch], first)
+        moving = new != old
+        for c, sign in ((old[moving], -1), (new[moving], 1)):
+            np.add.at(grid, c, sign * behind[batch[moving]])
+            np.add.at(grid.T, c, sign * before[batch[moving]])
+            np.add.at(grid, (c, c), sign * loop[batch[moving]])
+        classes[batch] = new
+        at = batch[-1] + 1
+    return classes
+
+
 def score(
     docs: DataFrame, held_out, n_classes: int = 32, vocabulary: int = 60_000, seeds: int = 500, rounds: int = 2,
     prior: float = 5.0,
@@ -194,23 +237,28 @@ def score(
         pairs = _summed(coded, seed_pairs, top * top).reshape(top, top).astype(float)
         classes[FIRST : FIRST + top] = exchange(pairs, n_classes) + FIRST
 
-    for _ in range(rounds if top else 0):
-        placed = classes.copy()
+    def near_words(placed):
+        """Each word's neighbours before and behind it by class, and the word next to itself; unplaced neighbours are left out."""
+        row = 2 * width + 1
 
         def neighbours(before, now):
-            a, b = placed[before], placed[now]
-            left = np.bincount((now * 2 * width + a)[a >= 0], minlength=size * 2 * width)
-            return left + np.bincount((before * 2 * width + width + b)[b >= 0], minlength=size * 2 * width)
+            a, b, apart = placed[before], placed[now], before != now
+            found = np.bincount((now * row + a)[apart & (a >= 0)], minlength=size * row)
+            found += np.bincount((before * row + width + b)[apart & (b >= 0)], minlength=size * row)
+            return found + np.bincount((now * row + row - 1)[~apart], minlength=size * row)
+
+        return _summed(coded, neighbours, size * row).reshape(size, row)
 
-        near = _summed(coded, neighbours, size * 2 * width).reshape(size, 2 * width)
-        known = placed >= 0
+    if size - FIRST > top:
+        near, known = near_words(classes)[:, :-1], classes >= 0
         fit = np.zeros((2 * width, width))
-        np.add.at(fit.T, placed[known], near[known])
+        np.add.at(fit.T, classes[known], near[known])
         fit = np.log((fit + 0.1) / (fit + 0.1).sum(axis=0))
-        best = (near[FIRST:] @ fit[:, FIRST:]).argmax(axis=1) + FIRST
-        classes[FIRST:] = best
+        classes = np.where(known, classes, (near @ fit[:, FIRST:]).argmax(axis=1) + FIRST)
+    for _ in range(rounds if top else 0):
+        classes = exchange_round(near_words(classes), classes, FIRST)
 
-    placed = np.maximum(classes, 0)
+    placed = classes
     moves = _summed(coded, lambda a, b: np.bincount(placed[a] * width + placed[b], minlength=width * width), width * width)
     moves = moves.reshape(width, width).astype(float)
     members = np.bincount(placed, weights=seen, minlength=width)
