@@ -1,24 +1,28 @@
 import random
 
+import pytest
 from corpus import documents, odd_texts
 
-from tomesearch.llm.repeats import _extend, find_repeats
+from tomesearch.llm.repeats import find_repeats
 
 
 def shared_words(texts, length):
-    """Places of the words inside `length`-word windows that another text has too."""
+    """Places of the words inside `length`-word windows that another text has too, and that an earlier one has."""
     split = [(t or "").encode().lower().split() for t in texts]
     holders = {}
     for n, w in enumerate(split):
         for i in range(len(w) - length + 1):
-            holders.setdefault(tuple(w[i : i + length]), set()).add(texts[n])
-    return [
-        {j for i in range(len(w) - length + 1) if len(holders[tuple(w[i : i + length])]) > 1 for j in range(i, i + length)}
-        for w in split
-    ]
+            holders.setdefault(tuple(w[i : i + length]), set()).add(n)
 
+    def inside(n, w, wanted):
+        starts = (i for i in range(len(w) - length + 1) if wanted(holders[tuple(w[i : i + length])], n))
+        return {j for i in starts for j in range(i, i + length)}
 
-def test_every_shared_passage_is_found_whole(spark):
+    return [(inside(n, w, lambda h, n: len(h) > 1), inside(n, w, lambda h, n: min(h) < n)) for n, w in enumerate(split)]
+
+
+@pytest.mark.parametrize("crowd", [20_000, 3])
+def test_passages_equal_a_comparison_of_all_windows(spark, crowd):
     r = random.Random(9)
     word = lambda: f"w{r.randint(0, 5000)}"
     common = [[word() for _ in range(r.choice([20, 21, 25, 40, 90]))] for _ in range(12)]
@@ -26,20 +30,24 @@ def test_every_shared_passage_is_found_whole(spark):
     for _ in range(150):
         parts = [[word() for _ in range(r.randint(0, 30))] for _ in range(3)]
         cut = [c[r.randint(0, 5) :][: r.randint(10, 90)] for c in r.sample(common, 2)]
-        texts.append(" ".join(sum([parts[0], cut[0], parts[1], cut[1], parts[2]], [])))
+        texts.append(" ".join(sum([parts[0], cut[0], parts[r.choice([1, 1, 1, 0])][:r.choice([0, 30])], cut[1], parts[2]], [])))
     twice = " ".join(word() for _ in range(30))
     texts += [f"{twice} and {twice}", *texts[:3], *odd_texts()[:12]]
-    got = {x.doc_id: x for x in find_repeats(documents(spark, texts), length=20, spacing=8).collect()}
-    must, may = shared_words([t if i not in range(151, 154) else t for i, t in enumerate(texts)], 20), shared_words(texts, 13)
-    for i, text in enumerate(texts):
-        found = {w for s in got[i].spans for w in range(s.start, s.end)}
-        assert must[i] <= found, i
-        if i not in range(3) and i < 151:
-            assert found <= may[i] and got[i].n_repeated == len(found)
-            assert bool(found) == bool(must[i]) or len(found) >= 20
+    got = {x.doc_id: x for x in find_repeats(documents(spark, texts), length=20, spacing=8, crowd=crowd).collect()}
+    for i, (every, earlier) in enumerate(shared_words(texts, 20)):
+        assert {w for s in got[i].spans for w in range(s.start, s.end)} == every, i
+        assert {w for s in got[i].extra for w in range(s.start, s.end)} == earlier, i
+        assert got[i].n_repeated == len(every)
     assert not got[150].spans  # repeats inside one document do not count
 
 
+def test_short_matches_with_different_documents_are_no_passage(spark):
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    x, y = run("x", 35), run("y", 35)
+    texts = [f"{x} {y}", f"{run('a', 40)} {x} {run('b', 40)}", f"{run('c', 40)} {y} {run('d', 40)}"]
+    assert all(not r.spans and not r.extra for r in find_repeats(documents(spark, texts)).collect())
+
+
 def test_copies_keep_the_smallest_id(spark):
     text = " ".join(f"x{i}" for i in range(80))
     docs = documents(spark, [text, text, text, f"new words {text}", None, text], [7, 3, 3, 9, None, 5])
@@ -56,23 +64,6 @@ def test_cut_words_stand_in_an_earlier_document(spark):
     assert sorted(len(got[None, n]) for n in (70, 71)) == [0, 1]  # one copy stays without ids too
 
 
-def test_extensions_match_a_comparison_of_all_pairs():
-    r = random.Random(4)
-    for _ in range(400):
-        ids = r.choices([None, *range(8)], k=10)
-        rows = sorted(
-            (0, r.randint(0, 1), b"".join(bytes([r.randint(0, 1)] * 4) for _ in range(4)), doc, ids[doc], place)
-            for place, doc in enumerate(r.choices(range(10), k=r.randint(1, 25)))
-        )
-        order = lambda x: (x[4] is None, x[3] if x[4] is None else x[4])
-        same = lambda a, b: next((n for n in range(4) if a[2][4 * n] != b[2][4 * n]), 4)
-        want = set()
-        for a in rows:
-            others = [b for b in rows if a[1] == b[1] and a[3] != b[3]]
-            want.add((a[3], a[5], 0, max((same(a, b) for b in others), default=0), max((same(a, b) for b in others if order(b) < order(a)), default=-1)))
-        assert set(_extend(iter(rows))) == want
-
-
 def test_long_and_no_rows(spark):
     long = " ".join(f"y{i % 70_001}" for i in range(150_000))
     got = {x.doc_id: x for x in find_repeats(documents(spark, [long, long + " more", "a"])).collect()}
