@@ -3,7 +3,8 @@
 A fetch attempt passes when it is within the retry budget, has status 200 and
 its text carries a start marker followed by an end marker. A book is
 downloaded if any attempt passes; the winner is the earliest passing attempt
-by fetched_at, then run_id, then attempt. Repeated rows (same run_id, book_id
+by fetched_at, then run_id, then attempt. The markers are those of fetched
+books unless others are given. Repeated rows (same run_id, book_id
 and attempt) are copies and count once.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomesearch.functions.ids import canonical_id
-from tomesearch.functions.markers import body_part, header_part, marker_check as marker_status
+from tomesearch.functions.markers import BOOK_MARKERS, Markers, body_part, header_part, marker_check as marker_status
 from tomesearch.functions.paths import ingest_date, ingest_hour, utc_hour
 from tomesearch.functions.text import strip
 
@@ -92,18 +93,18 @@ def ledger_summary(work: DataFrame, ledger: DataFrame) -> DataFrame:
     ).select(total.alias("total"), "downloaded", "failed")
 
 
-def marker_check(attempts: DataFrame) -> DataFrame:
+def marker_check(attempts: DataFrame, markers: Markers = BOOK_MARKERS) -> DataFrame:
     """(run_id, book_id, attempt, check) for every fetch attempt row."""
-    return attempts.select(*ATTEMPT_KEY, marker_status(F.col("raw_text")).alias("check"))
+    return attempts.select(*ATTEMPT_KEY, marker_status(F.col("raw_text"), markers).alias("check"))
 
 
-def split_books(attempts: DataFrame) -> DataFrame:
+def split_books(attempts: DataFrame, markers: Markers = BOOK_MARKERS) -> DataFrame:
     """Header and body of every attempt row whose text passes the marker check."""
-    ok = attempts.filter(marker_status(F.col("raw_text")) == "ok")
+    ok = attempts.filter(marker_status(F.col("raw_text"), markers) == "ok")
     return ok.select(
         *ATTEMPT_KEY,
-        header_part(F.col("raw_text")).alias("header"),
-        body_part(F.col("raw_text")).alias("body"),
+        header_part(F.col("raw_text"), markers).alias("header"),
+        body_part(F.col("raw_text"), markers).alias("body"),
     )
 
 
@@ -113,10 +114,10 @@ def ingest_partitions(attempts: DataFrame) -> DataFrame:
     return attempts.select(*ATTEMPT_KEY, ingest_date(ts).alias("ingest_date"), ingest_hour(ts).alias("ingest_hour"))
 
 
-def attempt_ok(retries: int | None = DEFAULT_RETRIES) -> Column:
+def attempt_ok(retries: int | None = DEFAULT_RETRIES, markers: Markers = BOOK_MARKERS) -> Column:
     """Status 200 and marker check 'ok' (and attempt <= retries when given)."""
     ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & (
-        marker_status(F.col("raw_text")) == "ok"
+        marker_status(F.col("raw_text"), markers) == "ok"
     )
     if retries is not None:
         ok = ok & (F.col("attempt") <= retries)
@@ -129,7 +130,8 @@ BY_ARRIVAL = ("logged_at", "fetched_at", "run_id", "attempt")
 
 
 def winning_attempts(
-    attempts: DataFrame, retries: int = DEFAULT_RETRIES, order: tuple[str, ...] = BY_FETCH, text: bool = True
+    attempts: DataFrame, retries: int = DEFAULT_RETRIES, order: tuple[str, ...] = BY_FETCH, text: bool = True,
+    markers: Markers = BOOK_MARKERS,
 ) -> DataFrame:
     """Per downloaded book, its first passing attempt in the given order, with the text unless told otherwise.
 
@@ -138,18 +140,18 @@ def winning_attempts(
     keeps failing (a hot key) never gathers its rows in one task.
     """
     kept = ["run_id", "attempt", "fetched_at"] + (["raw_text"] if text else [])
-    best = attempts.filter(attempt_ok(retries)).groupBy("book_id").agg(
+    best = attempts.filter(attempt_ok(retries, markers)).groupBy("book_id").agg(
         F.min_by(F.struct(*kept), F.struct(*order)).alias("w")
     )
     return best.select("book_id", "w.*")
 
 
-def ingest_outcomes(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
+def ingest_outcomes(attempts: DataFrame, retries: int = DEFAULT_RETRIES, markers: Markers = BOOK_MARKERS) -> DataFrame:
     """Per book: downloaded, the winning run_id, attempt and fetched_at, and distinct attempts."""
     per_book = attempts.groupBy("book_id").agg(
         F.count_distinct("run_id", "attempt").alias("attempts")
     )
-    win = winning_attempts(attempts, retries, text=False)
+    win = winning_attempts(attempts, retries, text=False, markers=markers)
     out = per_book.join(win, "book_id", "left")
     return out.select(
         "book_id",
@@ -162,57 +164,58 @@ def ingest_outcomes(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> Data
 
 
 def ingest_decisions(
-    pending: DataFrame, attempts: DataFrame, retries: int = DEFAULT_RETRIES, order: tuple[str, ...] = BY_FETCH
+    pending: DataFrame, attempts: DataFrame, retries: int = DEFAULT_RETRIES, order: tuple[str, ...] = BY_FETCH,
+    markers: Markers = BOOK_MARKERS,
 ) -> DataFrame:
     """One row per pending id: status, header, body and the UTC ingest_date and ingest_hour.
 
     Failed rows (no passing attempt, or no attempt at all) carry nulls. Only
     passing attempts meet the pending ids, so failed pages are never shuffled.
     """
-    passing = attempts.filter(attempt_ok(retries))
-    wins = winning_attempts(passing.join(pending, "book_id", "left_semi"), retries, order)
+    passing = attempts.filter(attempt_ok(retries, markers))
+    wins = winning_attempts(passing.join(pending, "book_id", "left_semi"), retries, order, markers=markers)
     j = pending.select("book_id").join(wins, "book_id", "left")
     won = F.col("run_id").isNotNull()
     ts = F.col("fetched_at")
     return j.select(
         "book_id",
         F.when(won, F.lit("downloaded")).otherwise(F.lit("failed")).alias("status"),
-        F.when(won, header_part(F.col("raw_text"))).alias("header"),
-        F.when(won, body_part(F.col("raw_text"))).alias("body"),
+        F.when(won, header_part(F.col("raw_text"), markers)).alias("header"),
+        F.when(won, body_part(F.col("raw_text"), markers)).alias("body"),
         F.when(won, ingest_date(ts)).alias("ingest_date"),
         F.when(won, ingest_hour(ts)).alias("ingest_hour"),
     )
 
 
-def attempt_reasons(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
+def attempt_reasons(attempts: DataFrame, retries: int = DEFAULT_RETRIES, markers: Markers = BOOK_MARKERS) -> DataFrame:
     """(book_id, reason, fetched_at, run_id, attempt) of the attempts within the budget, without their text."""
     reason = (
         F.when(F.col("http_status").isNull(), F.lit("no response"))
         .when(F.col("http_status") != 200, F.concat(F.lit("http "), F.col("http_status").cast("string")))
-        .otherwise(marker_status(F.col("raw_text")))
+        .otherwise(marker_status(F.col("raw_text"), markers))
     )
     return attempts.filter(F.col("attempt") <= retries).select("book_id", reason.alias("reason"), *BY_FETCH)
 
 
-def failure_reason(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
+def failure_reason(attempts: DataFrame, retries: int = DEFAULT_RETRIES, markers: Markers = BOOK_MARKERS) -> DataFrame:
     """A reason per book for the failed list, from its last attempt within the budget.
 
     It is reduced to one row per book before any join, so neither texts nor
     the many attempts of a hot book cross one.
     """
-    return attempt_reasons(attempts, retries).groupBy("book_id").agg(
+    return attempt_reasons(attempts, retries, markers).groupBy("book_id").agg(
         F.max_by("reason", F.struct(*BY_FETCH)).alias("reason")
     )
 
 
 def ledger_lines_for(decisions: DataFrame, work: DataFrame, attempts: DataFrame, retries: int = DEFAULT_RETRIES,
-                     ledger: DataFrame | None = None) -> DataFrame:
+                     ledger: DataFrame | None = None, markers: Markers = BOOK_MARKERS) -> DataFrame:
     """New ledger rows of a run: one per decision and one per distinct invalid line.
 
     Invalid lines already in the given ledger are not listed again, so a rerun
     adds nothing.
     """
-    d = decisions.select("book_id", "status").join(failure_reason(attempts, retries), "book_id", "left")
+    d = decisions.select("book_id", "status").join(failure_reason(attempts, retries, markers), "book_id", "left")
     outcome = d.select(
         F.col("book_id").cast("string").alias("raw_id"),
         "status",
@@ -225,10 +228,10 @@ def ledger_lines_for(decisions: DataFrame, work: DataFrame, attempts: DataFrame,
     return outcome.unionByName(bad)
 
 
-def crawler_run_report(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
+def crawler_run_report(attempts: DataFrame, retries: int = DEFAULT_RETRIES, markers: Markers = BOOK_MARKERS) -> DataFrame:
     """Per run: books tried, downloaded and failed, distinct attempts, first and last fetch."""
     per_book = attempts.groupBy("run_id", "book_id").agg(
-        F.bool_or(attempt_ok(retries)).alias("ok"),
+        F.bool_or(attempt_ok(retries, markers)).alias("ok"),
         F.count_distinct("attempt").alias("attempts"),
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
@@ -243,9 +246,9 @@ def crawler_run_report(attempts: DataFrame, retries: int = DEFAULT_RETRIES) -> D
     )
 
 
-def stuck_books(attempts: DataFrame, min_failures: int = 10) -> DataFrame:
+def stuck_books(attempts: DataFrame, min_failures: int = 10, markers: Markers = BOOK_MARKERS) -> DataFrame:
     """Books with at least min_failures distinct failed attempts, with runs, ever_ok and last failure."""
-    distinct_rows = fetch_status_rows(attempts).dropDuplicates(list(ATTEMPT_KEY))  # the text stays behind
+    distinct_rows = fetch_status_rows(attempts, markers).dropDuplicates(list(ATTEMPT_KEY))  # the text stays behind
     ok = F.col("ok")
     per_book = distinct_rows.groupBy("book_id").agg(
         F.count_if(~ok).alias("failures"),
@@ -256,14 +259,14 @@ def stuck_books(attempts: DataFrame, min_failures: int = 10) -> DataFrame:
     return per_book.filter(F.col("failures") >= min_failures)
 
 
-def fetch_status_rows(attempts: DataFrame) -> DataFrame:
+def fetch_status_rows(attempts: DataFrame, markers: Markers = BOOK_MARKERS) -> DataFrame:
     """Compact per-attempt status rows: key, hour of fetch and outcome flags."""
     status = F.col("http_status")
     return attempts.select(
         *ATTEMPT_KEY,
         "fetched_at",
         utc_hour(F.col("fetched_at")).alias("hour_start"),
-        attempt_ok(None).alias("ok"),
+        attempt_ok(None, markers).alias("ok"),
         (status.isNotNull() & (status != 200)).alias("http_error"),
         status.isNull().alias("no_response"),
     )

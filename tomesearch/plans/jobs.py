@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomesearch.functions.markers import BOOK_MARKERS, Markers
 from tomesearch.operators import catalog as cat
 from tomesearch.operators import index as ix
 from tomesearch.operators import ingest as ig
@@ -98,7 +99,7 @@ class IngestRun:
 
 
 def ingest_run(spark: SparkSession, work: DataFrame, ledger_root: str, attempts: DataFrame, lake_root: str,
-               retries: int = ig.DEFAULT_RETRIES) -> IngestRun:
+               retries: int = ig.DEFAULT_RETRIES, markers: Markers = BOOK_MARKERS) -> IngestRun:
     """Turn the work list into lake books and ledger lines, skipping ids already finished.
 
     Decisions are written to a staging snapshot first, so the lake and the
@@ -108,13 +109,13 @@ def ingest_run(spark: SparkSession, work: DataFrame, ledger_root: str, attempts:
     """
     ledger = ledger_store.read_ledger(spark, ledger_root)
     pending = ig.pending_ids(work, ledger)
-    decisions = ig.ingest_decisions(pending, attempts, retries)
+    decisions = ig.ingest_decisions(pending, attempts, retries, markers=markers)
     staged_root = f"{lake_root.rstrip('/')}_staging"
     staged = write_snapshot(decisions, staged_root)
     decided = spark.read.parquet(staged)
     downloads = decided.filter(F.col("status") == "downloaded")
     lake_store.append_lake(downloads, lake_root)
-    lines = ig.ledger_lines_for(decided, work, attempts, retries, ledger)
+    lines = ig.ledger_lines_for(decided, work, attempts, retries, ledger, markers)
     ledger_store.append_ledger(lines, ledger_root)
     return IngestRun(decided, lake_store.read_lake(spark, lake_root), ledger_store.read_ledger(spark, ledger_root))
 
@@ -156,7 +157,7 @@ class FullRefresh:
 
 def full_refresh(spark: SparkSession, lake_files: DataFrame, work: DataFrame, ledger_root: str, attempts: DataFrame,
                  lake_root: str, stored: DataFrame, out_root: str, as_of: dt.datetime,
-                 retries: int = ig.DEFAULT_RETRIES) -> FullRefresh:
+                 retries: int = ig.DEFAULT_RETRIES, markers: Markers = BOOK_MARKERS) -> FullRefresh:
     """Ingest pending books, then refresh the catalog and rebuild the index over old and new files alike.
 
     A book in the lake at `lake_root` replaces its files of the same hour in
@@ -164,7 +165,7 @@ def full_refresh(spark: SparkSession, lake_files: DataFrame, work: DataFrame, le
     whether this run downloaded it, its catalog fields, and its number of
     distinct terms and of their occurrences.
     """
-    run = ingest_run(spark, work, ledger_root, attempts, lake_root, retries)
+    run = ingest_run(spark, work, ledger_root, attempts, lake_root, retries, markers)
     hour = ["book_id", "ingest_date", "ingest_hour"]
     old = with_locator(lake_files.select("path", "content")).join(run.lake.select(*hour), hour, "left_anti")
     files = old.select("path", "content").unionByName(lake_store.as_listing(run.lake))

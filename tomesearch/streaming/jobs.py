@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomesearch.functions.markers import BOOK_MARKERS, Markers
 from tomesearch.functions.paths import utc_hour
 from tomesearch.operators import catalog as cat
 from tomesearch.operators import index as ix
@@ -109,7 +110,8 @@ def compact_ledger(spark: SparkSession, out_root: str) -> int | None:
 
 
 def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retries: int = ig.DEFAULT_RETRIES,
-                         publish: Callable[[DataFrame, int], None] | None = None, compact_every: int = COMPACT_EVERY):
+                         publish: Callable[[DataFrame, int], None] | None = None, compact_every: int = COMPACT_EVERY,
+                         markers: Markers = BOOK_MARKERS):
     """foreachBatch handler of streaming ingestion.
 
     Per batch: pending ids (valid work ids not in the starting ledger and not
@@ -137,7 +139,7 @@ def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retr
         downloaded = decided.filter(F.col("status") == "downloaded")
         tried = batch.select("book_id").distinct().join(wanted.filter(F.col("shelf").isin(shelves)), "book_id", "left_semi")
         pending = tried.join(downloaded, "book_id", "left_anti")
-        decisions = ig.ingest_decisions(pending, batch, retries, ig.BY_ARRIVAL)
+        decisions = ig.ingest_decisions(pending, batch, retries, ig.BY_ARRIVAL, markers)
         write_batch(
             decisions.filter(F.col("status") == "downloaded").drop("status"), lake_root, batch_id,
             partition_by=["ingest_date", "ingest_hour"],
@@ -147,7 +149,7 @@ def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retr
             publish(books, batch_id)
         wins = books.select("book_id")
         failed = pending.join(wins, "book_id", "left_anti").join(decided, "book_id", "left_anti")
-        reasons = failed.join(ig.failure_reason(batch, retries), "book_id", "left")
+        reasons = failed.join(ig.failure_reason(batch, retries, markers), "book_id", "left")
         lines = wins.select(
             F.col("book_id").cast("string").alias("raw_id"),
             F.lit(None).cast("string").alias("reason"),
@@ -168,14 +170,15 @@ def ingest_batch_handler(work: DataFrame, ledger: DataFrame, out_root: str, retr
 
 
 def incremental_ingest(spark: SparkSession, attempts_path: str, work: DataFrame, ledger: DataFrame, out_root: str,
-                       retries: int = ig.DEFAULT_RETRIES, max_files_per_trigger: int | None = None) -> DataFrame:
+                       retries: int = ig.DEFAULT_RETRIES, max_files_per_trigger: int | None = None,
+                       markers: Markers = BOOK_MARKERS) -> DataFrame:
     """Run streaming ingestion over the available attempt files and return its result.
 
     One row per pending id that has attempts: downloaded books with header,
     body and ingest keys, and books whose attempts so far all failed.
     """
     stream = read_stream(spark, attempts_path, ATTEMPTS_SCHEMA, max_files_per_trigger)
-    run_batches(stream, ingest_batch_handler(work, ledger, out_root, retries), f"{out_root}/_checkpoint")
+    run_batches(stream, ingest_batch_handler(work, ledger, out_root, retries, markers=markers), f"{out_root}/_checkpoint")
     return ingest_stream_result(spark, out_root)
 
 
@@ -211,7 +214,7 @@ def current_catalog(spark: SparkSession, stored: DataFrame, out_root: str) -> Da
 
 def incremental_catalog(spark: SparkSession, attempts_path: str, work: DataFrame, ledger: DataFrame, lake_files: DataFrame,
                         stored: DataFrame, out_root: str, as_of: dt.datetime, retries: int = ig.DEFAULT_RETRIES,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, markers: Markers = BOOK_MARKERS) -> DataFrame:
     """Run streaming ingestion that also catalogs every book it downloads, and return the catalog.
 
     The older lake is scanned once at the start of a run, not for each batch.
@@ -219,7 +222,8 @@ def incremental_catalog(spark: SparkSession, attempts_path: str, work: DataFrame
     headers = scan_headers(lake_files).join(ig.pending_ids(work, ledger), "book_id", "left_semi")
     known = write_once(cat.latest_per_book(cat.catalog_rows(headers, as_of)), "known_catalog")
     stream = read_stream(spark, attempts_path, ATTEMPTS_SCHEMA, max_files_per_trigger)
-    handler = ingest_batch_handler(work, ledger, out_root, retries, catalog_publisher(known, out_root, as_of))
+    publish = catalog_publisher(known, out_root, as_of)
+    handler = ingest_batch_handler(work, ledger, out_root, retries, publish, markers=markers)
     run_batches(stream, handler, f"{out_root}/_checkpoint")
     return current_catalog(spark, stored, out_root)
 
