@@ -61,6 +61,14 @@ def test_all_matches_equal_brute_force_however_they_are_read(world, monkeypatch,
     assert got == {(i, b, -s) for i, q, op in queries for s, b in brute_force(postings, q, op)}
 
 
+def test_only_the_best_matches_of_a_block_leave_its_task(spark):
+    table = spark.range(1000).selectExpr("explode(array('sea', 'harbor')) as term", "id as book_id", "1 + id % 7 as tf")
+    log = spark.createDataFrame([(1, "sea harbor", "and"), (2, "sea harbor", "or")], "query_id long, q string, op string")
+    terms = se.signature_terms(se.parse_queries(log))
+    got = [(r.score, r.book_id) for r in sc.signature_matches(terms, table, 5).collect()]  # all books fit in one block
+    assert sorted(got) == sorted(2 * [(14, b) for b in (6, 13, 20, 27, 34)])
+
+
 def test_common_query_reads_part_of_its_postings(spark):
     rows = [("sea", b, 1 + 200 // (1 + b)) for b in range(5000)] + [("harbor", b, 1 + 200 // (5000 - b)) for b in range(5000)]
     table = spark.createDataFrame(rows, "term string, book_id long, tf long")
