@@ -108,3 +108,13 @@ def test_substrings_of_every_length(spark):
     )
     want = [(p, v) for p in parts for v in values if p is not None and v is not None and p in v]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_matches_of_repeated_searches_leave_scoring_as_rows(spark, monkeypatch):
+    monkeypatch.setattr(sc, "BATCH_MATCHES", 7)
+    postings = spark.createDataFrame([("sea", b, b + 1) for b in range(5)], "term string, book_id long, tf long")
+    log = spark.createDataFrame([(i, "sea", "and", None, None) for i in range(20)], LOG)
+    found = se.search_matches(log, postings)
+    assert sorted(map(tuple, found.collect())) == [(i, b, b + 1) for i in range(20) for b in range(5)]
+    above = found._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+    assert "Generate" not in above  # no list is copied for each search
