@@ -9,11 +9,13 @@ from helpers import T0, listing, plan_steps
 from tomesearch.functions.markers import END_MARKER, START_MARKER
 from tomesearch.functions.text import UNICODE_TOKEN_PATTERN
 from tomesearch.operators import index as ix
+from tomesearch.operators import phrases
 from tomesearch.operators import search as se
 from tomesearch.operators.phrases import phrase_search
 from tomesearch.plans import jobs
 from tomesearch.sources import catalog_store, ledger_store
 from tomesearch.sources.lake import read_lake_files, scan_bodies
+from tomesearch.sources.storage import write_once
 
 LOG = "query_id long, q string, op string"
 
@@ -111,3 +113,17 @@ def test_relational_export_replaces_the_table_in_one_step(spark, scratch):
     tables = spark.read.format("jdbc").options(**login).option("url", url).option("dbtable", "SYS.SYSTABLES").load()
     assert [r.TABLENAME for r in tables.filter("TABLETYPE = 'T'").collect()] == ["BOOKS"]  # nothing else is left
     assert "CLOB" not in catalog_store.books_ddl("jdbc:postgresql://host/db")
+
+
+def test_phrases_store_only_the_positions_of_pairs(spark, monkeypatch):
+    stored = []
+
+    def keep(df, purpose):
+        stored.append(write_once(df, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(phrases, "write_once", keep)
+    bodies = spark.createDataFrame([("a", 1, "sea sea sea wind"), ("b", 2, "wind sea")], "path string, book_id long, body string")
+    log = spark.createDataFrame([(1, "sea"), (2, "Sea, wind"), (3, "sea sea wind sea")], "query_id long, q string")
+    assert sorted(map(tuple, phrase_search(log, bodies).collect())) == [(1, 1, 1, 3), (1, 2, 2, 1), (2, 1, 1, 1)]
+    assert stored[0].count() == 4 and "string" not in dict(stored[0].dtypes).values()
