@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -76,6 +78,15 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+def _to_python(values: pa.Array) -> list:
+    """`values.to_pylist()`, but faster for lists of numbers."""
+    if pa.types.is_list(values.type) and pa.types.is_integer(values.type.value_type) and not values.flatten().null_count:
+        flat, ends = values.flatten().to_numpy().tolist(), np.cumsum(values.value_lengths().fill_null(0).to_numpy()).tolist()
+        lists = [flat[start:end] for start, end in zip([0, *ends], ends)]
+        return [v if there else None for v, there in zip(lists, values.is_valid().to_pylist())] if values.null_count else lists
+    return values.to_pylist()
+
+
 def batch_function(make: Callable[[], Callable[[list], tuple]], schema: str, step: int = 64):
     """A column function that runs Python on `step` values at a time; it returns a struct of `schema`.
 
@@ -86,13 +97,12 @@ def batch_function(make: Callable[[], Callable[[list], tuple]], schema: str, ste
     fields = list(to_arrow_schema(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        gc.collect()  # the process may hold what an earlier task has loaded
         work = make()
         for batch in batches:
-            out = []
-            for at in range(0, len(batch), step):
-                columns = work(batch.slice(at, step).to_pylist())
-                out.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields))
-            yield pa.concat_arrays(out) if out else pa.array([], pa.struct(fields))
+            for at in range(0, len(batch), step):  # results leave at once, so that no whole batch of them is held
+                columns = work(_to_python(batch.slice(at, step)))
+                yield pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields)
 
     return F.arrow_udf(run, schema).asNondeterministic()  # else a filter on the result would run it twice
 
