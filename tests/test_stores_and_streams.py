@@ -224,3 +224,21 @@ def test_compaction_keeps_the_index_equal_to_a_rebuild(spark, scratch):
     assert sorted(got.collect()) == rebuild(want_lake)
     assert sj.compact_index(spark, out).first().through_batch == 4
     assert sorted(sj.current_index(spark, out).collect()) == rebuild(want_lake)
+
+
+def _books_of_hours(spark):
+    """Twenty books in each of four hours, in eight tasks."""
+    rows = [(i, "header", "body", "20260301", f"{i % 4:02d}") for i in range(80)]
+    return spark.createDataFrame(rows, "book_id long, header string, body string, ingest_date string, ingest_hour string").repartition(8)
+
+
+def test_each_hour_gets_one_file(spark, scratch):
+    lake_store.append_lake(_books_of_hours(spark), f"{scratch}/lake")
+    assert len(lake_store.read_lake(spark, f"{scratch}/lake").inputFiles()) == 4
+
+
+def test_widest_folders_hold_only_wanted_hours():
+    hours = ["r/v=1/d=1/h=1", "r/v=1/d=1/h=2", "r/v=1/d=2/h=1", "r/v=1/d=2/h=2", "r/v=2/d=1/h=2"]
+    assert lake_store.widest_folders(hours, hours) == ["r/v=1", "r/v=2"]
+    current = [h for h in hours if h != "r/v=1/d=1/h=2"]
+    assert lake_store.widest_folders(current, hours) == ["r/v=1/d=1/h=1", "r/v=1/d=2", "r/v=2"]

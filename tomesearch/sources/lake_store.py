@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomesearch.sources.storage import committed, glob_dirs, write_once, write_snapshot
+from tomesearch.sources.storage import committed, gather, glob_dirs, write_once, write_snapshot
 
 HOUR = ("ingest_date", "ingest_hour")
 LAKE_SCHEMA = "book_id long, header string, body string, path string, ingest_date string, ingest_hour string"
@@ -26,20 +26,31 @@ def lake_path(book_id, date, hour):
     return F.concat_ws("/", date, hour, F.concat(book_id.cast("string"), F.lit("_body.txt")))
 
 
-def _current_hours(spark: SparkSession, root: str) -> dict[str, str]:
+def _hours(spark: SparkSession, root: str) -> list[str]:
+    """The hour folders of all finished versions, those of the oldest version first."""
+    versions = sorted(v for v in glob_dirs(spark, f"{root}/v=*") if committed(spark, v))
+    return [hour for v in versions for hour in glob_dirs(spark, f"{v}/ingest_date=*/ingest_hour=*")]
+
+
+def _current(hours: list[str]) -> dict[str, str]:
     """{'ingest_date=<d>/ingest_hour=<h>': folder of its newest version}."""
-    newest = {}
-    for version in sorted(glob_dirs(spark, f"{root}/v=*")):
-        if committed(spark, version):
-            for folder in glob_dirs(spark, f"{version}/ingest_date=*/ingest_hour=*"):
-                newest["/".join(folder.rsplit("/", 2)[1:])] = folder
-    return newest
+    return {"/".join(folder.rsplit("/", 2)[1:]): folder for folder in hours}
+
+
+def widest_folders(wanted: list[str], hours: list[str]) -> list[str]:
+    """The wanted ones of all `hours`, as whole versions and whole days where no other hour is in them.
+
+    Spark starts a task for each folder that it is told to list.
+    """
+    others = set(hours) - set(wanted)
+    mixed = {folder.rsplit("/", up)[0] for folder in others for up in (1, 2)}
+    return sorted({next((p for up in (2, 1) if (p := folder.rsplit("/", up)[0]) not in mixed), folder) for folder in wanted})
 
 
-def _read(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
-    if not folders:
+def _read(spark: SparkSession, root: str, wanted: list[str], hours: list[str]) -> DataFrame:
+    if not wanted:
         return spark.createDataFrame([], LAKE_SCHEMA)
-    stored = spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(*folders)
+    stored = spark.read.schema(LAKE_SCHEMA).option("basePath", root).parquet(*widest_folders(wanted, hours))
     return stored.select(*LAKE_COLUMNS)
 
 
@@ -47,21 +58,22 @@ def append_lake(rows: DataFrame, root: str) -> None:
     """Add books (book_id, header, body, ingest_date, ingest_hour); each replaces its copy of the same hour."""
     spark, root = rows.sparkSession, root.rstrip("/")
     new = rows.select("book_id", "header", "body", lake_path(F.col("book_id"), *map(F.col, HOUR)).alias("path"), *HOUR)
-    current = _current_hours(spark, root)
+    hours = _hours(spark, root)
+    current = _current(hours)
     if current:
         new = write_once(new, "lake_rows")
         # One row for each touched hour reaches the driver, to choose the folders to read.
         touched = {f"ingest_date={r[0]}/ingest_hour={r[1]}" for r in new.select(*HOUR).distinct().collect()}
-        old = _read(spark, root, sorted(current[h] for h in touched & set(current)))
+        old = _read(spark, root, [current[h] for h in touched & set(current)], hours)
         new = new.unionByName(old.join(new.select("book_id", *HOUR), ["book_id", *HOUR], "left_anti"))
-    # Sorting by hour lets each task write one file per hour at a time.
-    write_snapshot(new.sortWithinPartitions(*HOUR), root, partition_by=list(HOUR))
+    write_snapshot(gather(new, list(HOUR)), root, partition_by=list(HOUR))
 
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
     """The current lake: one row per (book_id, ingest_date, ingest_hour); a missing lake is empty."""
     root = root.rstrip("/")
-    return _read(spark, root, sorted(_current_hours(spark, root).values()))
+    hours = _hours(spark, root)
+    return _read(spark, root, list(_current(hours).values()), hours)
 
 
 def as_listing(lake: DataFrame) -> DataFrame:

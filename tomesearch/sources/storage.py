@@ -13,6 +13,7 @@ finds its committed folder and writes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tomesearch.session import new_work_path, run_id
 
@@ -43,6 +44,14 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/{SUCCESS}")
 
 
+def gather(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The rows with those of each folder to write brought together, so that not every task adds a small file to every folder.
+
+    The rows of a large folder are still split over several tasks.
+    """
+    return df.hint("rebalance", *(F.col(c) for c in partition_by))
+
+
 def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> str:
     """Write df as a new version under root and return its folder."""
     path = f"{root.rstrip('/')}/v={run_id()}"
