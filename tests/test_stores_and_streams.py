@@ -237,6 +237,11 @@ def test_each_hour_gets_one_file(spark, scratch):
     assert len(lake_store.read_lake(spark, f"{scratch}/lake").inputFiles()) == 4
 
 
+def test_each_hour_of_a_stream_batch_gets_one_file(spark, scratch):
+    write_batch(_books_of_hours(spark), f"{scratch}/lake", 0, ["ingest_date", "ingest_hour"])
+    assert len(read_batches(spark, f"{scratch}/lake", sj.INGEST_LAKE_SCHEMA).inputFiles()) == 4
+
+
 def test_widest_folders_hold_only_wanted_hours():
     hours = ["r/v=1/d=1/h=1", "r/v=1/d=1/h=2", "r/v=1/d=2/h=1", "r/v=1/d=2/h=2", "r/v=2/d=1/h=2"]
     assert lake_store.widest_folders(hours, hours) == ["r/v=1", "r/v=2"]

@@ -101,10 +101,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     folder = _batch_folder(root, batch_id)
     if any(committed(spark, d) for d in glob_dirs(spark, f"{folder}/commit_id=*")):
         return False
-    w = df.write.mode("errorifexists").format("parquet")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(f"{folder}/commit_id={run_id()}")
+        w = gather(df, partition_by).write.partitionBy(*partition_by)
+    else:
+        w = df.write
+    w.mode("errorifexists").format("parquet").save(f"{folder}/commit_id={run_id()}")
     return True
 
 
