@@ -247,3 +247,14 @@ def test_widest_folders_hold_only_wanted_hours():
     assert lake_store.widest_folders(hours, hours) == ["r/v=1", "r/v=2"]
     current = [h for h in hours if h != "r/v=1/d=1/h=2"]
     assert lake_store.widest_folders(current, hours) == ["r/v=1/d=1/h=1", "r/v=1/d=2", "r/v=2"]
+
+
+def test_postings_are_not_joined_after_compaction(spark, scratch):
+    sj.incremental_index(spark, table_path(data_dir("sf0.001"), "lake_files") + "*", scratch)
+    before = sj.current_file_postings(spark, scratch)
+    want = sorted(before.collect())
+    assert not plan_steps(before, "Exchange")
+    sj.compact_index(spark, scratch)
+    after = sj.current_file_postings(spark, scratch)
+    assert not plan_steps(after, "Exchange")
+    assert sorted(after.collect()) == want

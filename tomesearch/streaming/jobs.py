@@ -256,15 +256,19 @@ def current_file_postings(spark: SparkSession, out_root: str) -> DataFrame:
     after it: a file delivered again replaces its compacted rows.
     """
     snapshot, through = latest_compaction(spark, f"{out_root}/compacted")
+    base = None if snapshot is None else spark.read.schema(FILE_POSTINGS_SCHEMA).parquet(snapshot)
+    complete = committed_batches(spark, f"{out_root}/files", after=through)
+    if base is not None and not complete:
+        return base
     files = read_batches(spark, f"{out_root}/files", FILES_SCHEMA, after=through)
-    latest = files.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
-    per_file = read_batches(spark, f"{out_root}/postings", FILE_POSTINGS_SCHEMA, after=through)
-    fresh = per_file.join(latest, ["path", "batch_id"], "left_semi").select("path", "book_id", "term", "tf")
-    if snapshot is None:
-        return fresh
-    base = spark.read.schema(FILE_POSTINGS_SCHEMA).parquet(snapshot)
-    kept = base.join(latest.select("path"), "path", "left_anti")
-    return kept.unionByName(fresh)
+    latest = files.groupBy("path").agg(F.max("batch_id").alias("batch_id"), F.min("batch_id").alias("first"))
+    fresh = read_batches(spark, f"{out_root}/postings", FILE_POSTINGS_SCHEMA, after=through)
+    fresh = fresh.filter(F.col("batch_id").isin(list(complete)))
+    # Postings are by far the largest table here, so they are joined only if a file came more than once.
+    if not latest.filter("first < batch_id").isEmpty():
+        fresh = fresh.join(latest, ["path", "batch_id"], "left_semi")
+    fresh = fresh.select("path", "book_id", "term", "tf")
+    return fresh if base is None else base.join(latest.select("path"), "path", "left_anti").unionByName(fresh)
 
 
 def current_index(spark: SparkSession, out_root: str) -> DataFrame:
