@@ -6,6 +6,7 @@ import os
 import pytest
 from compare import rows_of_spark
 from helpers import T0, listing, plan_steps
+from pyspark.sql import functions as F
 from tomesearch.functions.markers import END_MARKER, START_MARKER
 from tomesearch.functions.text import UNICODE_TOKEN_PATTERN
 from tomesearch.operators import index as ix
@@ -127,3 +128,14 @@ def test_phrases_store_only_the_positions_of_pairs(spark, monkeypatch):
     log = spark.createDataFrame([(1, "sea"), (2, "Sea, wind"), (3, "sea sea wind sea")], "query_id long, q string")
     assert sorted(map(tuple, phrase_search(log, bodies).collect())) == [(1, 1, 1, 3), (1, 2, 2, 1), (2, 1, 1, 1)]
     assert stored[0].count() == 4 and "string" not in dict(stored[0].dtypes).values()
+
+
+def test_small_files_share_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/lake/20260301/00")
+    for i in range(600):
+        with open(f"{scratch}/lake/20260301/00/{i}_body.txt", "w") as out:
+            out.write("sea" if i else "")
+    files = read_lake_files(spark, f"{scratch}/lake")
+    assert files.count() == 600 and files.filter("length = 0").count() == 1
+    tasks = files.filter("length > 0").select("content", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() <= spark.sparkContext.defaultParallelism

@@ -17,7 +17,9 @@ from tomesearch.operators import catalog as cat
 from tomesearch.operators import index as ix
 from tomesearch.operators import ingest as ig
 from tomesearch.sources import catalog_store, index_store, lake_store, ledger_store
-from tomesearch.sources.lake import lake_book_ids, read_lake_files, scan_bodies, scan_headers, with_locator
+from tomesearch.sources.lake import (
+    decode_utf8, file_kind, lake_book_ids, read_lake_files, scan_bodies, scan_headers, with_locator,
+)
 from tomesearch.sources.storage import read_latest, write_once, write_snapshot
 
 
@@ -126,12 +128,12 @@ def lake_from_listing(lake_files: DataFrame) -> DataFrame:
     Of several files of one kind ('7_body.txt', '07_body.txt') the one with the greatest path counts.
     """
     keys = ["book_id", "ingest_date", "ingest_hour"]
-    files = scan_bodies(lake_files).withColumnRenamed("body", "text").withColumn("kind", F.lit("body")).unionByName(
-        scan_headers(lake_files).withColumnRenamed("header", "text").withColumn("kind", F.lit("header"))
-    )
+    files = with_locator(lake_files.select("path", "content")).select(
+        *keys, "rel_path", file_kind(F.col("name")).alias("kind"), decode_utf8(F.col("content")).alias("text")
+    ).filter("kind is not null")
 
     def latest(kind: str):
-        return F.max_by("text", F.when(F.col("kind") == kind, F.col("path"))).alias(kind)
+        return F.max_by("text", F.when(F.col("kind") == kind, F.col("rel_path"))).alias(kind)
 
     return files.groupBy(*keys).agg(latest("header"), latest("body")).select(
         "book_id", "header", "body", "ingest_date", "ingest_hour"
