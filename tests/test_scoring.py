@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import plan_steps
 from pyspark.sql import functions as F
@@ -118,3 +120,13 @@ def test_matches_of_repeated_searches_leave_scoring_as_rows(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [(i, b, b + 1) for i in range(20) for b in range(5)]
     above = found._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
     assert "Generate" not in above  # no list is copied for each search
+
+
+def test_posting_lists_are_bytes_in_the_order_of_the_books():
+    rows = {"block": [1, 0, 1, 1], "name": ["sea", "sea", "sea", "ice"], "book_id": [9, 4, 3, 9], "tf": [2, 1, 5, 7]}
+    batch = pa.RecordBatch.from_pydict(rows)
+    got = {
+        (r["block"], r["name"]): [np.frombuffer(r[c], np.int64).tolist() for c in ("books", "tfs")]
+        for lists in sc._posting_lists(iter([batch.slice(0, 2), batch.slice(2)])) for r in lists.to_pylist()
+    }
+    assert got == {(0, "sea"): [[4], [1]], (1, "sea"): [[3, 9], [5, 2]], (1, "ice"): [[9], [7]]}
