@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from helpers import plan_steps
+from helpers import listing, plan_steps
 from tomesearch.operators import index as ix
 from tomesearch.operators import ingest as ig
 from tomesearch.plans import jobs
@@ -136,6 +136,19 @@ def test_incremental_index_with_restart_equals_rebuild(spark, scratch):
     assert ids == sorted(r.book_id for r in ix.indexed_ids(scan_bodies(read_table(spark, d, "lake_files"))).collect())
 
 
+def test_index_batch_counts_few_whole_files_in_each_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sj, "COUNT_BYTES", 100, raising=False)
+    texts = {f"20260301/07/{i}_body.txt": f"sea sea reef word{i} word{i + 1}" for i in range(40)}
+    files = listing(spark, texts | {"20260302/07/3_body.txt": "sea", "20260301/07/99_body.txt": ""})
+    sj.index_batch_handler(scratch)(files.unionByName(files.limit(1)), 0)  # one file comes twice
+    stored = read_batches(spark, f"{scratch}/postings", sj.FILE_POSTINGS_SCHEMA).select("path", F.input_file_name().alias("part"))
+    parts = [r.part for r in stored.distinct().collect()]
+    assert len(parts) == 41 and 5 < len(set(parts)) <= 15
+    got = sj.current_index(spark, scratch)
+    assert sorted(got.collect()) == sorted(ix.term_frequencies(scan_bodies(files.unionByName(files.limit(1)))).collect())
+    assert plan_steps(got, "Union")  # only books of several files are added up
+
+
 def test_incremental_ingest_with_restart_equals_batch(spark, scratch):
     d = data_dir("odd")
     files = _split_by(spark, d, "fetch_attempts", "logged_at", 3, f"{scratch}/src_all")

incremental_index: count terms in tasks sized by bytes and add up only books of several files

Symptom: A task held the term counts of all files in its part of a batch, and again all postings of its part when the index was read, so both spilled to disk as batches grew.
Evidence: Over 0.07 GB, 353 MB shuffled, 716 CPU seconds a GB, at most 201 MB in a task and no spill. With a heap of 1.3 GB for six tasks, Spark's event log shows 4,231 MB spilled from memory and 454 MB written to disk.
Fix: Whole files go to as many tasks as the batch's bytes need, which count them without a second shuffle. Postings of books with one body file are passed on; only those of books with several are grouped, for which the stored postings are read twice.
Effect: at 1 GB of input CPU 1125 -> 619 s, shuffle 4.12 -> 1.26 GB, spill 1.58 -> 0.00 GB, read 1.69 -> 2.34 GB, longest task 51 -> 6 s, peak JVM execution memory of a task 885 -> 185 MB; at 6 GB of input CPU 6723 -> 3011 s, shuffle 20.22 -> 7.65 GB, spill 13.77 -> 0.00 GB, read 10.28 -> 14.07 GB, longest task 72 -> 9 s, peak JVM execution memory of a task 1805 -> 302 MB; with hot keys, at 1 GB of input CPU 1075 -> 659 s, shuffle 4.12 -> 1.26 GB, spill 1.58 -> 0.00 GB, read 1.69 -> 2.34 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 885 -> 185 MB.

@@ -232,14 +232,21 @@ def incremental_catalog(spark: SparkSession, attempts_path: str, work: DataFrame
 
 FILE_POSTINGS_SCHEMA = "path string, book_id long, term string, tf long"
 FILES_SCHEMA = "path string, book_id long"
+COUNT_BYTES = 8 * 1024**2  # the text whose terms one task counts, about
 
 
 def index_batch_handler(out_root: str):
-    """foreachBatch handler of the incremental index: per-file postings and the file list."""
+    """foreachBatch handler of the incremental index: per-file postings and the file list.
+
+    A file's terms are all counted in one task. The number of tasks goes by
+    the bytes of the batch, so a larger batch doesn't make a task hold more.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bodies = scan_bodies(batch)
-        per_file = ix.corpus_terms(bodies).groupBy("path", "book_id", "term").agg(
+        size = batch.agg(F.sum("length")).first()[0] or 0
+        whole_files = bodies.repartition(size // COUNT_BYTES + 1, "path")
+        per_file = ix.corpus_terms(whole_files).groupBy("path", "book_id", "term").agg(
             F.count(F.lit(1)).alias("tf")
         )
         # The file list comes last and marks the batch as complete: readers and compaction go by it.
@@ -276,9 +283,14 @@ def current_index(spark: SparkSession, out_root: str) -> DataFrame:
 
     A body file delivered again counts once: each path keeps the rows of the
     latest batch that carried it, so a book touched by a batch is recomputed
-    over all its files.
+    over all its files. Only books with several body files need adding up; the
+    postings of all others are neither shuffled nor held.
     """
-    return current_file_postings(spark, out_root).groupBy("term", "book_id").agg(F.sum("tf").alias("tf"))
+    postings = current_file_postings(spark, out_root)
+    paths = read_batches(spark, f"{out_root}/files", FILES_SCHEMA).groupBy("book_id").agg(F.min("path").alias("first"), F.max("path").alias("last"))
+    several = write_once(paths.filter("first < last").select("book_id"), "books_of_several_files")
+    added = postings.join(several, "book_id", "left_semi").groupBy("term", "book_id").agg(F.sum("tf").alias("tf"))
+    return postings.join(several, "book_id", "left_anti").select("term", "book_id", "tf").unionByName(added)
 
 
 def compact_index(spark: SparkSession, out_root: str) -> DataFrame:
