@@ -5,8 +5,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 from corpus import documents, odd_texts
+from helpers import plan_steps
 
+from tomesearch.llm import collocations as collocations_module
 from tomesearch.llm.collocations import PhraseTrie, collocations, extended
+from tomesearch.llm.rows import saved
 
 
 def expected(rows, min_count, longest=4, top=2000):
@@ -65,6 +68,20 @@ def test_several_tries_count_the_same(spark):
     assert (0, "c", 6) in one and one <= many  # one trie leaves out what is followed by no known phrase
 
 
+def test_only_numbers_of_phrases_are_shuffled(spark, monkeypatch):
+    plans = []
+
+    def keep(df, purpose):
+        plans.append(plan_steps(df, "Exchange"))
+        return saved(df, purpose)
+
+    monkeypatch.setattr(collocations_module, "saved", keep)
+    docs = documents(spark, ["a b c a b, a b é", None, ""])
+    phrases = spark.createDataFrame([(7, "en", ["a"]), (8, "en", ["b"]), (9, "en", ["é"])], "id long, lang string, words array<string>")
+    assert sorted(map(tuple, extended(docs, phrases, 1, 100).collect())) == [(7, "b", 3), (8, "é", 1)]
+    assert plans[0] and not any("next" in step for step in plans[0])
+
+
 def test_many_different_words(spark):
     n = 60_000  # so many that the pairs of their numbers pass 32 bits
     docs = documents(spark, [" ".join(f"w{i}" for i in range(n))] * 2)

@@ -135,7 +135,9 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.St
 def _longer(trie, whole: bool):
     """Counts of each phrase of the trie with the word after it: id, next and n.
 
-    If the trie is `whole`, the phrase that begins one word later must be in it too.
+    If the trie is `whole`, the phrase that begins one word later must be in it
+    too. Then the trie knows both the phrase and the word, and they come as one
+    number, `pair`, which `_spelt` turns back.
     """
 
     def run(batches):
@@ -154,14 +156,31 @@ def _longer(trie, whole: bool):
                 state = t.step(state[:to], code[shift:])
                 state[piece[shift:] != piece[:to]] = 0
             alive = (state[:n] > 0) & (piece[t.depth :] == piece[:n])
-            if whole and t.depth:
+            if whole:
                 alive &= state[1 : n + 1] > 0
             found = np.flatnonzero(alive)
-            kinds = len(words.dictionary)
-            key, count = np.unique(t.phrase[state[found]].astype(np.int64) * kinds + word[found + t.depth], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(t.ids[key // kinds]), words.dictionary.take(pa.array(key % kinds)), pa.array(count)], names=["id", "next", "n"]
-            )
+            known, number = (t.words, code) if whole else (words.dictionary, word)
+            pair, count = np.unique(t.phrase[state[found]].astype(np.int64) * len(known) + number[found + t.depth], return_counts=True)
+            if whole:
+                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], names=["pair", "n"])
+            else:
+                yield _named(t, pair, known, pa.array(count))
+
+    return run
+
+
+def _named(t: PhraseTrie, pair: np.ndarray, words: pa.Array, count: pa.Array) -> pa.RecordBatch:
+    """id, next and n for numbers that join a phrase of the trie with one of `words`."""
+    phrase, word = np.divmod(pair, max(len(words), 1))
+    return pa.RecordBatch.from_arrays([pa.array(t.ids[phrase]), words.take(pa.array(word)), count], names=["id", "next", "n"])
+
+
+def _spelt(trie):
+    """The pairs of a whole trie as id, next and n."""
+
+    def run(batches):
+        for batch in batches:
+            yield _named(trie.value, batch.column(0).to_numpy(), trie.value.words, batch.column(1))
 
     return run
 
@@ -172,16 +191,30 @@ def extended(docs: DataFrame, phrases: DataFrame, min_count: int, most: int) ->
     `docs` has lang and text. Only counts of at least `min_count` are returned.
     A trie holds at most `most` phrases, about 50 bytes each, which bounds what
     is sent to the tasks; more phrases take several tries, each with a pass of
-    its own over the texts.
+    its own over the texts. With a single trie of phrases that have words, only
+    numbers are shuffled, and words are written out for the counts that stay.
     """
     spark, blocks = docs.sparkSession, -(-phrases.count() // most) or 1
-    counts, tries = spark.createDataFrame([], "id long, next string, n long"), []
+    texts, named = docs.select("lang", "text"), "id long, next string, n long"
+    counts, tries = spark.createDataFrame([], named), []
+
+    def enough(counts: DataFrame, *key: str) -> DataFrame:
+        return counts.groupBy(*key).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+
+    whole = False
     for b in range(blocks):
         block = phrases.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).select("id", "lang", "words").toArrow()
         if block.num_rows:
-            tries.append(spark.sparkContext.broadcast(PhraseTrie(block)))
-            counts = counts.union(docs.select("lang", "text").mapInArrow(_longer(tries[-1], blocks == 1), counts.schema))
-    found = saved(counts.groupBy("id", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrase-counts")
+            trie = PhraseTrie(block)
+            whole = blocks == 1 and trie.depth > 0
+            tries.append(spark.sparkContext.broadcast(trie))
+            if not whole:
+                counts = counts.union(texts.mapInArrow(_longer(tries[-1], False), named))
+    if whole:
+        pairs = texts.mapInArrow(_longer(tries[0], True), "pair long, n long")
+        found = saved(enough(pairs, "pair").mapInArrow(_spelt(tries[0]), named), "phrase-counts")
+    else:
+        found = saved(enough(counts, "id", "next"), "phrase-counts")
     for trie in tries:
         trie.destroy()
     return found
